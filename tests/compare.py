@@ -50,18 +50,23 @@ def _norm_value(v):
     return v
 
 
-def normalize(pdf: pd.DataFrame) -> list[tuple]:
-    rows = [tuple(_norm_value(x) for x in rec) for rec in pdf.itertuples(index=False, name=None)]
-    return sorted(rows, key=lambda r: tuple((x is None, type(x).__name__, x if x is not None else 0) for x in r))
+def normalize_rows(rows: list[tuple]) -> list[tuple]:
+    out = [tuple(_norm_value(x) for x in rec) for rec in rows]
+    return sorted(out, key=lambda r: tuple((x is None, type(x).__name__, x if x is not None else 0) for x in r))
+
+
+def _arrow_rows(table) -> list[tuple]:
+    cols = [table.column(i).to_pylist() for i in range(table.num_columns)]
+    return list(zip(*cols)) if cols else []
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
-    return df.columns, normalize(df.toPandas())
+    return df.columns, normalize_rows(_arrow_rows(df.toArrow()))
 
 
 def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
-    pdf = con.execute(sql).df()
-    return list(pdf.columns), normalize(pdf)
+    table = con.sql(sql).to_arrow_table()
+    return list(table.column_names), normalize_rows(_arrow_rows(table))
 
 
 def assert_same(df, con, sql: str, max_show: int = 5):
