@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,3 +58,41 @@ CSV_WORD_COUNT_SQL = f"""SELECT word, count(*)::BIGINT AS counts FROM (
 
 PLACE_LEVELS_SQL = """SELECT place_id, name, level::INTEGER AS level, [country, province, city][1:level] AS path
 FROM places, range(1, 4) t(level)"""
+
+
+def directory_word_count(spark: SparkSession, roots: list[str]) -> DataFrame:
+    """Space-separated token counts over every file below the given folders, subfolders included."""
+    from eventloom.sources.files import scan_tree
+    return token_counts(scan_tree(spark, roots), "value", " ")
+
+
+class NoResource:
+    """Placeholder per-partition resource: nothing to open or close."""
+
+    def __enter__(self):
+        return self
+
+    def __exit__(self, *exc):
+        return False
+
+
+def parse_user_lines(lines: DataFrame, resource=NoResource) -> tuple[DataFrame, DataFrame]:
+    """Parse ``id,name`` lines in per-partition batches: (users, quarantined lines).
+
+    ``resource`` is opened once per partition around the parsing, as a database
+    connection or client would be.
+    """
+    from eventloom.operators import partitions
+    from eventloom.operators.partitions import map_partitions, split_user_line
+    from eventloom.session import ship_by_value
+
+    ship_by_value(partitions)
+
+    def parse(_handle, batch):
+        parsed = split_user_line(batch["value"])
+        return pd.concat([batch[["value"]].reset_index(drop=True), parsed.reset_index(drop=True)], axis=1)
+
+    out = map_partitions(lines.select("value"), resource, parse,
+                         "value string, valid boolean, id string, name string")
+    return (out.filter("valid").select("id", "name"),
+            out.filter("not valid").select("value"))

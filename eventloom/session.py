@@ -41,3 +41,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return root.rstrip("/")
+
+
+def ship_by_value(*modules) -> None:
+    """Pickle the given modules' functions and classes by value.
+
+    Python code that runs on executors (pandas batches, data sources) then needs
+    no installed copy of this package on the workers.
+    """
+    from pyspark import cloudpickle
+
+    for module in modules:
+        cloudpickle.register_pickle_by_value(module)
