@@ -10,6 +10,16 @@ from pyspark.sql import DataFrame
 
 
 
+class NoResource:
+    """Per-partition resource with nothing to open or close."""
+
+    def __enter__(self):
+        return self
+
+    def __exit__(self, *exc):
+        return False
+
+
 def map_partitions(df: DataFrame, resource: Callable[[], AbstractContextManager],
                    fn: Callable[[object, pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
     """Apply ``fn(resource, batch)`` to Arrow batches of each partition.

@@ -66,27 +66,18 @@ def directory_word_count(spark: SparkSession, roots: list[str]) -> DataFrame:
     return token_counts(scan_tree(spark, roots), "value", " ")
 
 
-class NoResource:
-    """Placeholder per-partition resource: nothing to open or close."""
-
-    def __enter__(self):
-        return self
-
-    def __exit__(self, *exc):
-        return False
-
-
-def parse_user_lines(lines: DataFrame, resource=NoResource) -> tuple[DataFrame, DataFrame]:
+def parse_user_lines(lines: DataFrame, resource=None) -> tuple[DataFrame, DataFrame]:
     """Parse ``id,name`` lines in per-partition batches: (users, quarantined lines).
 
     ``resource`` is opened once per partition around the parsing, as a database
     connection or client would be.
     """
     from eventloom.operators import partitions
-    from eventloom.operators.partitions import map_partitions, split_user_line
+    from eventloom.operators.partitions import NoResource, map_partitions, split_user_line
     from eventloom.session import ship_by_value
 
     ship_by_value(partitions)
+    resource = resource or NoResource
 
     def parse(_handle, batch):
         parsed = split_user_line(batch["value"])
