@@ -31,9 +31,24 @@ GEO_FIELDS = 7
 REJECT_MARKER = "abort"
 
 
-def distinct_records(df: DataFrame, key: list[str] | None = None) -> DataFrame:
-    """One row per broker record; replayed copies of a record are identical."""
-    return df.dropDuplicates(key or RECORD_KEY)
+def distinct_records(df: DataFrame) -> DataFrame:
+    """One row per broker record; replayed copies of a record are identical.
+
+    Because copies are identical in every column, a hash ``distinct`` over the
+    projected columns (which include the record key) is the same as keeping one
+    row per key, and it aggregates map-side without sorting.
+    """
+    return df.distinct()
+
+
+def with_fields(df: DataFrame, text_col: str, sep: str, out: str = "_f") -> DataFrame:
+    """Add the split of ``text_col`` as an array column ``out``, computed once per row.
+
+    The one-element ``explode`` makes the split a real column that later filters
+    and projections read, instead of a shared expression the optimizer would
+    repeat inside every field test.
+    """
+    return df.select("*", F.explode(F.array(split_fields(text_col, sep))).alias(out))
 
 
 def parse_activity(log: DataFrame, topics: tuple[str, ...] | None = ACTIVITY_TOPICS,
@@ -48,7 +63,8 @@ def parse_activity(log: DataFrame, topics: tuple[str, ...] | None = ACTIVITY_TOP
     """
     if topics is not None:
         log = log.filter(F.col("topic").isin(list(topics)))
-    f = split_fields("line", ",")
+    log = with_fields(log, "line", ",")
+    f = F.col("_f")
     n = F.size(f)
     is_geo = ((F.col("topic") == GEO_TOPIC)
               | ((F.col("topic") == AUDIT_TOPIC) & (n >= GEO_FIELDS)))
@@ -61,7 +77,7 @@ def parse_activity(log: DataFrame, topics: tuple[str, ...] | None = ACTIVITY_TOP
     if require_time:
         valid = valid & event_time.isNotNull()
     return log.select(
-        "*",
+        *[c for c in log.columns if c != "_f"],
         F.when(is_geo, F.lit("geo")).otherwise(F.lit("prov")).alias("form"),
         F.coalesce(valid, F.lit(False)).alias("valid"),
         field(f, 1).alias("uid"),
@@ -96,7 +112,8 @@ def parse_traffic(lines: DataFrame, fields_required: int = 3) -> DataFrame:
     integers of an optional sign and digits. With ``fields_required=2`` the time
     field is optional and ignored for validity.
     """
-    f = split_fields("line", " ")
+    lines = with_fields(lines, "line", " ")
+    f = F.col("_f")
     n = F.size(f)
     car = strict_int(java_trim(field(f, 2)))
     ts_ms = strict_long(java_trim(field(f, 3)))
@@ -105,7 +122,7 @@ def parse_traffic(lines: DataFrame, fields_required: int = 3) -> DataFrame:
         valid = valid & (n >= 3) & ts_ms.isNotNull()
     valid = F.coalesce(valid, F.lit(False))
     return lines.select(
-        "*",
+        *[c for c in lines.columns if c != "_f"],
         valid.alias("valid"),
         F.when(valid, field(f, 1)).alias("sensor"),
         F.when(valid, car).alias("car_count"),
@@ -128,7 +145,8 @@ def parse_counter(lines: DataFrame, reject_marker: str | None = None) -> DataFra
     it is rejected first. Adds ``status`` (accepted or rejected), ``reason``
     (marker or format), ``word`` and ``n``.
     """
-    f = split_fields("line", " ")
+    lines = with_fields(lines, "line", " ")
+    f = F.col("_f")
     n = strict_int(field(f, 2))
     ok = F.coalesce((F.size(f) >= 2) & n.isNotNull(), F.lit(False))
     reason = F.when(~ok, F.lit("format"))
@@ -137,7 +155,7 @@ def parse_counter(lines: DataFrame, reject_marker: str | None = None) -> DataFra
         reason = F.when(marked, F.lit("marker")).otherwise(reason)
     accepted = reason.isNull()
     return lines.select(
-        "*",
+        *[c for c in lines.columns if c != "_f"],
         F.when(accepted, F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
         reason.alias("reason"),
         F.when(accepted, field(f, 1)).alias("word"),
@@ -160,10 +178,11 @@ def tokenize(df: DataFrame, text_col: str, sep: str = " ", token_col: str = "tok
 
 def parse_user_lines(lines: DataFrame, text_col: str = "value") -> DataFrame:
     """Parse ``id,name`` lines; a line needs at least two fields after the split."""
-    f = split_fields(text_col, ",")
+    lines = with_fields(lines, text_col, ",")
+    f = F.col("_f")
     ok = F.coalesce(F.size(f) >= 2, F.lit(False))
     return lines.select(
-        "*",
+        *[c for c in lines.columns if c != "_f"],
         ok.alias("valid"),
         F.when(ok, field(f, 1)).alias("id"),
         F.when(ok, field(f, 2)).alias("name"),

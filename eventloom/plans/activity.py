@@ -246,8 +246,8 @@ def activity_log_parse_quarantine(spark: SparkSession, folder: str) -> DataFrame
 
 def raw_records(log: DataFrame) -> DataFrame:
     """Broker records once each, unchanged, with the UTC date of the broker time."""
-    return records.distinct_records(log).select(
-        *RECORD_KEY, "kts", "msg_key", "line", F.to_date("kts").alias("event_date"))
+    return records.distinct_records(log.select(*RECORD_KEY, "kts", "msg_key", "line")) \
+        .withColumn("event_date", F.to_date("kts"))
 
 
 def activity_log_ingest(spark: SparkSession, folder: str) -> DataFrame:

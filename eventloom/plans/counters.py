@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventloom.functions.text import field, split_fields
+from eventloom.functions.text import field
 from eventloom.operators import records, windows
 from eventloom.operators.running import ROWS_PER_BUCKET, running_aggregate
 from eventloom.plans.sqlparts import int_sql, split_sql
@@ -113,8 +113,8 @@ def running_max_trace(spark: SparkSession, folder: str, rows_per_bucket: int = R
 
 def stateful_count_trace(spark: SparkSession, folder: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """With each message whose first field is non-empty, the running message count of that word."""
-    f = split_fields("line", " ")
-    m = _lines(spark, folder).select("seq", field(f, 1).alias("word")).filter(
+    lines = records.with_fields(_lines(spark, folder).select("seq", "line"), "line", " ")
+    m = lines.select("seq", field(F.col("_f"), 1).alias("word")).filter(
         F.col("word").isNotNull() & (F.col("word") != ""))
     return running_aggregate(m, ["word"], ["seq"], None, "count", "running_count",
                              rows_per_bucket=rows_per_bucket).select("seq", "word", "running_count")
@@ -174,9 +174,8 @@ def token_counts(lines: DataFrame, text_col: str = "line", sep: str = " ") -> Da
 
 
 def resumable_pattern_word_count(spark: SparkSession, folder: str, pattern: str = WORD_TOPIC_PATTERN) -> DataFrame:
-    """Token counts over every topic matching ``pattern``, each message once."""
-    lines = read_pattern(_lines(spark, folder), pattern).dropDuplicates(["seq"])
-    return token_counts(lines)
+    """Token counts over every topic matching ``pattern``; ``seq`` identifies a message once."""
+    return token_counts(read_pattern(_lines(spark, folder), pattern))
 
 
 def connect_streams(spark: SparkSession, folder: str) -> DataFrame:

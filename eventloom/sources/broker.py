@@ -32,8 +32,8 @@ def read_topics(records: DataFrame, topics: str | list[str]) -> DataFrame:
     as text and the key null when absent.
     """
     picked = records.filter(F.col("topic").isin(_topic_list(topics)))
-    return picked.dropDuplicates(["topic", "kpartition", "koffset"]).select(
-        "topic", "kpartition", "koffset", "kts", F.col("msg_key").alias("key"), F.col("line").alias("value"))
+    return picked.select("topic", "kpartition", "koffset", "kts", F.col("msg_key").alias("key"),
+                         F.col("line").alias("value")).distinct()
 
 
 def topic_pattern_filter(pattern: str) -> F.Column:
