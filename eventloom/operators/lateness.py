@@ -26,31 +26,20 @@ from eventloom.operators.enrich import bounded_broadcast
 
 
 def _index(t: Column, step: int, offset: int) -> Column:
-    """floor((t - offset) / step) for integer t."""
-    return F.floor((t - F.lit(offset)) / F.lit(step)).cast("long") if step == 1 else \
-        ((t - F.lit(offset) - F.pmod(t - F.lit(offset), F.lit(step))) / F.lit(step)).cast("long")
-
-
-def first_reaching(rows: DataFrame, t: str, order: Column, step: int, offset: int,
-                   queries: DataFrame) -> DataFrame:
-    """For every index ``j`` in ``queries`` (column ``_j``), the least ``order`` among
-    rows with ``t >= j * step + offset``. Returns columns ``_j`` and ``_reach``
-    (null when no row reaches the threshold).
-    """
-    cells = rows.groupBy(_index(F.col(t), step, offset).alias("_j")).agg(F.min(order).alias("_first"))
-    asked = queries.select("_j").distinct().withColumn("_first", F.lit(None).cast(cells.schema["_first"].dataType))
-    table = cells.unionByName(asked).groupBy("_j").agg(F.min("_first").alias("_first"))
-    suffix = Window.orderBy(F.desc("_j")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return table.select("_j", F.min("_first").over(suffix).alias("_reach"))
+    """floor((t - offset) / step) for integer t, exact for negative values too."""
+    shifted = t - F.lit(offset)
+    return ((shifted - F.pmod(shifted, F.lit(step))) / F.lit(step)).cast("long")
 
 
 def classify(rows: DataFrame, t: str, order: Column, size: int, delay: int, lateness: int,
              slide: int | None = None, status: str = "status") -> DataFrame:
-    """Add ``window_start``/``window_end`` (integer units) and the lateness ``status``.
+    """Add ``window_start``/``window_end`` (integer units), ``status`` and ``fire_order``.
 
     ``t`` is an integer event-time column; ``size``, ``slide``, ``delay`` and
     ``lateness`` share its unit. With ``slide`` a row gets one output row per
-    window it falls in, each classified separately.
+    window it falls in, each classified separately. ``fire_order`` is the order
+    value of the first row whose event time moves the watermark past the
+    window's last instant (null when that never happens).
     """
     step = slide or size
     ordered = rows.withColumn("_ord", order)
@@ -65,22 +54,47 @@ def classify(rows: DataFrame, t: str, order: Column, size: int, delay: int, late
         win = ordered.withColumn("window_start", F.col(t) - F.pmod(F.col(t), F.lit(size)))
     win = win.withColumn("window_end", F.col("window_start") + F.lit(size)) \
              .withColumn("_j", (F.col("window_end") / F.lit(step)).cast("long"))
-    # on time: no earlier row reaches end - 1 + delay  (index j on grid offset delay - 1)
-    # too late: some earlier row reaches end - 1 + delay + lateness
-    on_time = bounded_broadcast(first_reaching(ordered, t, F.col("_ord"), step, delay - 1, win)
-                                .withColumnRenamed("_reach", "_reach_on"))
-    late = bounded_broadcast(first_reaching(ordered, t, F.col("_ord"), step, delay - 1 + lateness, win)
-                             .withColumnRenamed("_reach", "_reach_late"))
-    out = win.join(on_time, "_j", "left").join(late, "_j", "left")
+
+    # A window ending at j * step is on time for a row while no earlier row has
+    # t >= j * step - 1 + delay: threshold index j on the grid with offset
+    # delay - 1 (kind 0). The lateness bound is index j + lateness / step on the
+    # same grid when lateness is a multiple of step, else index j on a second
+    # grid (kind 1).
+    ord_type = ordered.schema["_ord"].dataType
+    nothing = F.lit(None).cast(ord_type)
+
+    def piece(kind: int, k: Column, first: Column) -> Column:
+        return F.struct(F.lit(kind).alias("_kind"), k.alias("_k"), first.alias("_first"))
+
+    pieces = [piece(0, _index(F.col(t), step, delay - 1), F.col("_ord")), piece(0, F.col("_j"), nothing)]
+    if lateness == 0:
+        late_kind, late_key = 0, F.col("_j")
+    elif lateness % step == 0:
+        late_kind, late_key = 0, F.col("_j") + F.lit(lateness // step)
+        pieces.append(piece(0, late_key, nothing))
+    else:
+        late_kind, late_key = 1, F.col("_j")
+        pieces += [piece(1, _index(F.col(t), step, delay - 1 + lateness), F.col("_ord")),
+                   piece(1, F.col("_j"), nothing)]
+    cells = (win.select(F.explode(F.array(*pieces)).alias("_c")).select("_c.*")
+             .groupBy("_kind", "_k").agg(F.min("_first").alias("_first")))
+    suffix = Window.partitionBy("_kind").orderBy(F.desc("_k")) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    reach = bounded_broadcast(cells.select("_kind", "_k", F.min("_first").over(suffix).alias("_reach")))
+
+    on = reach.filter(F.col("_kind") == 0).select(F.col("_k").alias("_on_k"), F.col("_reach").alias("_reach_on"))
+    out = win.join(on, win["_j"] == on["_on_k"], "left")
+    if lateness == 0:
+        out = out.withColumn("_reach_late", F.col("_reach_on"))
+    else:
+        late = reach.filter(F.col("_kind") == late_kind).select(
+            F.col("_k").alias("_late_k"), F.col("_reach").alias("_reach_late"))
+        out = out.withColumn("_lk", late_key)
+        out = out.join(late, out["_lk"] == late["_late_k"], "left")
     before_on = F.col("_reach_on").isNull() | (F.col("_ord") <= F.col("_reach_on"))
     before_late = F.col("_reach_late").isNull() | (F.col("_ord") <= F.col("_reach_late"))
     label = (F.when(before_on, F.lit("on_time"))
              .when(before_late, F.lit("late"))
              .otherwise(F.lit("too_late")))
-    return out.withColumn(status, label).withColumn("fire_order", F.col("_reach_on")) \
-              .drop("_j", "_reach_on", "_reach_late")
-
-
-def firing_order(win: DataFrame) -> Column:
-    """Order value of the row after which the window's watermark firing happens."""
-    return F.col("fire_order")
+    drop = [c for c in ("_j", "_on_k", "_late_k", "_lk", "_reach_late") if c in out.columns]
+    return out.withColumn(status, label).withColumnRenamed("_reach_on", "fire_order").drop(*drop)
