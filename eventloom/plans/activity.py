@@ -83,6 +83,11 @@ def hash_entries(counts: DataFrame, key_cols: list[str], hash_name: str, value:
                          F.col(value).cast("string").alias("value"))
 
 
+def activity_hash_entries_from_counts(counts: DataFrame) -> DataFrame:
+    """Entries of hash ``act_count`` for counts per (aid, event_type, province)."""
+    return hash_entries(counts, ["aid", "event_type", "province"], ACTIVITY_COUNT_HASH)
+
+
 def activity_hash_entries(spark: SparkSession, folder: str) -> DataFrame:
     """Province-form counts as entries of hash ``act_count``."""
     counts = province_counts(prov_records(_log(spark, folder), ["aid", "event_type", "province"]))
