@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is shipped whole to every task. Beyond it the
-# join falls back to a shuffled join that adaptive execution may still turn into
-# a broadcast from runtime sizes.
-MAX_BROADCAST_ROWS = 2_000_000
+# Largest dimension, in rows, that is shipped whole to every task: at the order
+# of 100 bytes per row (keys, a name, a few numbers) that is about 50 MB. Beyond
+# it the join is a shuffled join, which adaptive execution may still turn into a
+# broadcast from measured sizes or split where a key is skewed.
+MAX_BROADCAST_ROWS = 500_000
 
 
 def bounded_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

@@ -311,6 +311,43 @@ def activity_lateness_report(spark: SparkSession, folder: str, delay_us: int = 2
     return out.select(*RECORD_KEY, "event_time", "status")
 
 
+def activity_late_hourly_counts(spark: SparkSession, folder: str, delay_us: int = 20 * MINUTE_US,
+                                lateness_us: int = HOUR_US) -> DataFrame:
+    """Final hourly counts per (aid, event_type) under a 20 min delay and 1 h allowed lateness.
+
+    Records are classified in broker order as in the lateness report; too-late
+    records are left out, on-time and late ones are counted.
+    """
+    recs = both_records(_log(spark, folder), ["kts", "aid", "event_type", "event_time"], require_time=True)
+    timed = recs.withColumn("_t", F.unix_micros("event_time"))
+    order = F.struct("kts", "topic", "kpartition", "koffset")
+    cls = lateness.classify(timed, "_t", order, HOUR_US, delay_us, lateness_us).filter(F.col("status") != "too_late")
+    counted = cls.groupBy("aid", "event_type", "window_start").agg(F.count(F.lit(1)).alias("counts"))
+    return counted.select("aid", "event_type", F.timestamp_micros("window_start").alias("window_start"),
+                          F.timestamp_micros(F.col("window_start") + F.lit(HOUR_US)).alias("window_end"), "counts")
+
+
+def geocode_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """How often bounding-box and service geocoding agree, per box province.
+
+    Per valid coordinate-form record: ``agree`` (both provinces equal), ``differ``,
+    ``box_only``, ``service_only`` or ``neither``. Records are counted per coordinate
+    pair first, so both lookups run once per distinct point.
+    """
+    recs = geo_records(_log(spark, folder), ["longitude", "latitude"])
+    per_point = recs.groupBy("longitude", "latitude").agg(F.count(F.lit(1)).alias("n"))
+    boxed = enrich.assign_box_province(per_point, read_table(spark, folder, "province_boxes"), out="box_province")
+    served = enrich.assign_service_province(
+        boxed, enrich.resolve_replies(read_table(spark, folder, "geo_replies")), out="service_province")
+    box, service = F.col("box_province"), F.col("service_province")
+    outcome = (F.when(box.isNotNull() & service.isNotNull() & (box == service), F.lit("agree"))
+               .when(box.isNotNull() & service.isNotNull(), F.lit("differ"))
+               .when(box.isNotNull(), F.lit("box_only"))
+               .when(service.isNotNull(), F.lit("service_only"))
+               .otherwise(F.lit("neither")))
+    return served.groupBy("box_province", outcome.alias("outcome")).agg(F.sum("n").cast("long").alias("records"))
+
+
 def user_activity_sessions(spark: SparkSession, folder: str, gap_us: int = 30 * MINUTE_US) -> DataFrame:
     """Event-time sessions per uid closed by more than 30 minutes without a record."""
     recs = both_records(_log(spark, folder), ["uid", "aid", "event_time"], require_time=True)
@@ -464,3 +501,24 @@ s AS (SELECT *, sum(brk) OVER (PARTITION BY uid ORDER BY event_time ROWS BETWEEN
 SELECT uid, min(event_time) AS session_start, max(event_time) + INTERVAL 30 MINUTE AS session_end,
        count(*)::BIGINT AS records, count(DISTINCT aid)::BIGINT AS activities
 FROM s GROUP BY uid, sid"""
+
+LATE_HOURLY_COUNTS_SQL = _with(ACTIVITY_PARSED_CTE) + """,
+v AS (SELECT topic, kpartition, koffset, kts, aid, event_type, epoch_us(event_time) AS t FROM act
+      WHERE valid AND event_time IS NOT NULL AND topic IN ('act.geo', 'act.prov')),
+m AS (SELECT *, max(t) OVER (ORDER BY kts, topic, kpartition, koffset
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 1200000000 AS wm,
+             t - (t % 3600000000) AS ws FROM v)
+SELECT aid, event_type, timezone('UTC', make_timestamp(ws)) AS window_start,
+       timezone('UTC', make_timestamp(ws + 3600000000)) AS window_end, count(*)::BIGINT AS counts
+FROM m WHERE wm IS NULL OR wm < ws + 3600000000 - 1 + 3600000000 GROUP BY aid, event_type, ws"""
+
+GEOCODE_AGREEMENT_SQL = _with(ACTIVITY_PARSED_CTE, REPLIES_RESOLVED_CTE, BOX_PROVINCE_CTE) + """
+SELECT b.box_province,
+       CASE WHEN b.box_province IS NOT NULL AND r.province IS NOT NULL AND b.box_province = r.province THEN 'agree'
+            WHEN b.box_province IS NOT NULL AND r.province IS NOT NULL THEN 'differ'
+            WHEN b.box_province IS NOT NULL THEN 'box_only'
+            WHEN r.province IS NOT NULL THEN 'service_only' ELSE 'neither' END AS outcome,
+       count(*)::BIGINT AS records
+FROM act a LEFT JOIN box_hit b ON a.lon = b.lon AND a.lat = b.lat
+           LEFT JOIN rep_resolved r ON a.lon = r.lon AND a.lat = r.lat
+WHERE a.valid AND a.topic = 'act.geo' GROUP BY ALL"""

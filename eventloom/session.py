@@ -16,6 +16,22 @@ DEFAULT_CONF = {
 }
 
 
+# Starting point for a large cluster (about 1000 executors, inputs of 100 TB):
+# many initial shuffle partitions that adaptive execution coalesces to ~256 MB
+# each, 256 MB input splits, skew splitting for joins, and RocksDB for stream
+# state that outgrows executor memory (deduplication keys, running totals).
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "16000",
+    "spark.sql.files.maxPartitionBytes": "268435456",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "268435456",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "536870912",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def build_session(app_name: str = "eventloom", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create or fetch a session with the library's defaults applied."""

@@ -34,6 +34,8 @@ CASES = [
     (activity, "user_activity_sessions", "USER_SESSIONS_SQL"),
     (activity, "user_name_lookup", "USER_NAME_LOOKUP_SQL"),
     (activity, "broker_topic_read", "TOPIC_READ_SQL"),
+    (activity, "activity_late_hourly_counts", "LATE_HOURLY_COUNTS_SQL"),
+    (activity, "geocode_agreement", "GEOCODE_AGREEMENT_SQL"),
     (traffic, "parse_traffic_records", "PARSE_TRAFFIC_SQL"),
     (traffic, "group_sum", "GROUP_SUM_SQL"),
     (traffic, "global_reduce", "GLOBAL_REDUCE_SQL"),
