@@ -20,7 +20,7 @@ from eventloom.operators import enrich, records
 from eventloom.operators.records import GEO_TOPIC, PROV_TOPIC, RECORD_KEY
 from eventloom.plans.activity import ACTIVITY_COUNT_HASH, enriched_records, hash_entries
 from eventloom.plans.counters import WORD_TOTAL_HASH
-from eventloom.streaming.sinks import ChangelogTable, KeyedStore, MergeTable, writer_name
+from eventloom.streaming.sinks import ChangelogTable, KeyedStore, MergeTable, path_exists, writer_name
 
 
 def _start(writer, checkpoint: str, available_now: bool, trigger_seconds: int | None = None) -> StreamingQuery:
@@ -72,6 +72,50 @@ def activity_geo_counts_stream(log: DataFrame, replies: DataFrame, store: KeyedS
     return _start(writer, checkpoint, available_now)
 
 
+def service_geocode_stream(log: DataFrame, resolver_factory, reply_store: str, out_path: str,
+                           checkpoint: str, pool_size: int = 10, available_now: bool = True) -> StreamingQuery:
+    """Coordinate-form records with a province from a live geocoding service.
+
+    Per micro-batch: the distinct coordinates without a stored reply are looked
+    up once each (bounded concurrency on executors), the replies are appended to
+    ``reply_store`` under the batch id (replaced if the batch is retried), and the
+    records are joined with the latest stored reply per point and appended to
+    ``out_path`` under the batch id. Reruns reuse stored replies, so they give the
+    same provinces.
+    """
+    from eventloom.operators import service
+    from eventloom.session import ship_by_value
+
+    ship_by_value(service)
+
+    def enrich_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        parsed = records.parse_activity(batch, (GEO_TOPIC,)).filter("valid")
+        recs = records.distinct_records(parsed.select(
+            *RECORD_KEY, "uid", "aid", "time_text", "event_type", "longitude", "latitude")).persist()
+        try:
+            points = recs.select(F.col("longitude").alias("lon"), F.col("latitude").alias("lat"))
+            if path_exists(spark, reply_store):
+                stored = spark.read.parquet(reply_store).filter(F.col("batch_id") != batch_id)
+                points = points.join(stored.select("lon", "lat").distinct(), ["lon", "lat"], "left_anti")
+            fresh = service.request_replies(points, resolver_factory, pool_size)
+            # One request per point and batch: the batch id orders replies of a point.
+            fresh = fresh.withColumn("request_id", F.lit(int(batch_id)).cast("long")) \
+                         .withColumn("batch_id", F.lit(int(batch_id)))
+            (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch_id").parquet(reply_store))
+            replies = spark.read.parquet(reply_store)
+            located = enrich.assign_service_province(recs, enrich.resolve_replies(replies))
+            (located.select(*RECORD_KEY, "uid", "aid", "time_text", "event_type", "province")
+             .withColumn("batch_id", F.lit(int(batch_id)))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch_id").parquet(out_path))
+        finally:
+            recs.unpersist()
+
+    return _start(log.writeStream.foreachBatch(enrich_batch), checkpoint, available_now)
+
+
 def activity_type_counts_stream(log: DataFrame, table: KeyedStore, checkpoint: str,
                                 available_now: bool = True) -> StreamingQuery:
     """Counts per (aid, event_type) kept current in a keyed table by replacing upserts."""

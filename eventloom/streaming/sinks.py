@@ -31,7 +31,8 @@ def writer_name(checkpoint: str) -> str:
     return hashlib.sha1(checkpoint.rstrip("/").encode("utf-8")).hexdigest()[:12]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the cluster file system."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -51,7 +52,7 @@ class KeyedStore:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Current content: the newest value per key."""
-        if not _exists(spark, self.path):
+        if not path_exists(spark, self.path):
             raise FileNotFoundError(self.path)
         stored = spark.read.parquet(self.path)
         values = [c for c in stored.columns if c not in self.key and c != BATCH_COLUMN]
@@ -81,7 +82,7 @@ class MergeTable:
     def merge_batch(self, rows: DataFrame, batch_id: int, writer: str = "batch") -> None:
         spark = rows.sparkSession
         fresh = rows.dropDuplicates(self.key)
-        if _exists(spark, self.path):
+        if path_exists(spark, self.path):
             dates = [r[0] for r in fresh.select(self.date_col).distinct().collect()]
             own = (F.col(WRITER_COLUMN) == writer) & (F.col(BATCH_COLUMN) == batch_id)
             others = (spark.read.parquet(self.path)

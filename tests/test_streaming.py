@@ -132,3 +132,53 @@ def test_word_totals_and_tokens_streams_equal_batch(spark, small, work):
     jobs.run_to_end(jobs.token_count_stream(stream, "line", " ", tokens, os.path.join(work, "c2")))
     from eventloom.plans import text as text_plans
     assert rows(tokens.read(spark)) == rows(text_plans.stream_token_count(spark, small))
+
+
+def fake_geocoder(folder):
+    """A made-up geocoding service for the test: replies depend only on the point.
+
+    Each call leaves a marker file, so the test can count lookups across processes.
+    """
+    def factory():
+        import json
+        import os as _os
+        import uuid as _uuid
+
+        def resolve(lon, lat):
+            with open(_os.path.join(folder, _uuid.uuid4().hex), "w") as f:
+                f.write(f"{lon},{lat}")
+            cell = int(lon) % 4
+            if cell == 0:
+                return 500, '{"status":"0"}'
+            if cell == 1:
+                raise OSError("connection reset")
+            return 200, json.dumps({"regeocode": {"addressComponent": {"province": f"P{int(lat)}"}}})
+        return resolve
+    return factory
+
+
+def expected_province(lon, lat):
+    if lon != lon or lat != lat or int(lon) % 4 in (0, 1):
+        return None
+    return f"P{int(lat)}"
+
+
+def test_live_geocoding_looks_up_each_point_once_and_keeps_replies(spark, small, work):
+    log = read_table(spark, small, "activity_log")
+    staged = os.path.join(work, "staged")
+    land_in_slices(log, staged, "kts", 3)
+    calls = os.path.join(work, "calls")
+    os.makedirs(calls)
+    stream = landed_stream(spark, staged + "/*", log.schema, max_files_per_trigger=1)
+    out, replies = os.path.join(work, "out"), os.path.join(work, "replies")
+    jobs.run_to_end(jobs.service_geocode_stream(stream, fake_geocoder(calls), replies, out,
+                                                os.path.join(work, "check"), pool_size=4))
+    got = spark.read.parquet(out)
+    want = activity.geo_records(log, ["uid", "aid", "time_text", "event_type", "longitude", "latitude"])
+    assert got.count() == want.count()
+    located = {(r.topic, r.kpartition, r.koffset): r.province for r in got.collect()}
+    for r in want.collect():
+        assert located[(r.topic, r.kpartition, r.koffset)] == expected_province(r.longitude, r.latitude)
+    distinct_points = want.select("longitude", "latitude").distinct().count()
+    assert len(os.listdir(calls)) == distinct_points
+    assert spark.read.parquet(replies).count() == distinct_points
