@@ -189,5 +189,48 @@ def parse_user_lines(lines: DataFrame, text_col: str = "value") -> DataFrame:
     )
 
 
+def parse_delimited(lines: DataFrame, text_col: str, sep: str, spec: list[tuple], min_fields: int,
+                    keep: list[str] | None = None) -> DataFrame:
+    """Schema-driven parse of delimited lines by field position.
+
+    ``spec`` lists ``(name, position, type, trim)``: 1-based position, a Spark
+    type name (``string``, ``int``, ``bigint``, ``double``) and whether to trim the
+    field first. Integers must be an optional sign and digits. A line is valid
+    when it has at least ``min_fields`` fields (after dropping trailing empty
+    ones) and every typed field parses; extra fields are ignored. Invalid lines
+    keep nulls in the parsed columns and ``valid = false``.
+    """
+    split = with_fields(lines, text_col, sep)
+    f = F.col("_f")
+    parsed, checks = [], [F.size(f) >= min_fields]
+    for name, position, typ, trim in spec:
+        raw = field(f, position)
+        raw = java_trim(raw) if trim else raw
+        if typ in ("int", "integer"):
+            value = strict_int(raw)
+        elif typ in ("bigint", "long"):
+            value = strict_long(raw)
+        elif typ == "double":
+            value = to_double(raw)
+        else:
+            value = raw
+        if typ != "string":
+            checks.append(value.isNotNull())
+        parsed.append((name, value))
+    valid = checks[0]
+    for c in checks[1:]:
+        valid = valid & c
+    valid = F.coalesce(valid, F.lit(False))
+    base = keep if keep is not None else [c for c in lines.columns]
+    return split.select(*base, valid.alias("valid"),
+                        *[F.when(valid, value).alias(name) for name, value in parsed])
+
+
+def fail_on_invalid(df: DataFrame, valid_col: str = "valid", message: str = "invalid record") -> DataFrame:
+    """Stop the job at the first invalid row, as a strict pipeline would, instead of quarantining it."""
+    return df.withColumn(valid_col, F.when(F.col(valid_col), F.lit(True))
+                         .otherwise(F.raise_error(F.lit(message)).cast("boolean")))
+
+
 def status_label(valid: Column, ok: str = "ok", bad: str = "invalid") -> Column:
     return F.when(valid, F.lit(ok)).otherwise(F.lit(bad))

@@ -1,4 +1,4 @@
-"""Readers for tables, text files, broker records and growing files."""
+"""Readers for tables, text files, broker records, growing files and literal rows."""
 
 from eventloom.sources.tables import read_table
 

@@ -239,3 +239,29 @@ def minute_totals_stream(readings: DataFrame, path: str, checkpoint: str, delay:
                         F.col("window.end").alias("window_end"), "total", "readings")
     return _start(out.writeStream.format("parquet").option("path", path).outputMode("append"),
                   checkpoint, available_now)
+
+
+def running_trace_stream(msgs: DataFrame, key: str, value: str | None, how: str, path: str, checkpoint: str,
+                         available_now: bool = True) -> StreamingQuery:
+    """Per-key running aggregate (sum, count or max), one output row per input row.
+
+    ``msgs`` needs ``seq`` (arrival order, rising per key across micro-batches),
+    ``key`` and ``value`` (ignored for ``count``). State is one number per key;
+    rows of a micro-batch are folded in ``seq`` order. Output rows
+    (seq, key, value) are appended to parquet at ``path`` exactly once.
+    """
+    cols = ["seq", key] + ([value] if value else [])
+    traced = msgs.select(*cols).groupBy(key).applyInPandasWithState(
+        running_trace_state(key, value, how), f"seq long, {key} string, value long", "agg long",
+        "append", GroupStateTimeout.NoTimeout)
+    return _start(traced.writeStream.format("parquet").option("path", path).outputMode("append"),
+                  checkpoint, available_now)
+
+
+def map_state_sum_stream(lines: DataFrame, store: KeyedStore, checkpoint: str,
+                         available_now: bool = True) -> StreamingQuery:
+    """Totals of word numbers per (topic, word), kept current in a keyed store."""
+    msgs = records.valid_counter(lines)
+    totals = msgs.groupBy("topic", "word").agg(F.sum(F.col("n").cast("long")).alias("total"))
+    return _start(totals.writeStream.outputMode("update").foreachBatch(store.foreach_batch()),
+                  checkpoint, available_now)

@@ -259,3 +259,13 @@ def test_sessions_stitched_across_cells_equal_single_scan(spark):
             prev = x
         want.append((key, start, prev + 6000, count))
     assert sorted((r.k, ms(r.session_start), ms(r.session_end), r.n) for r in got.collect()) == sorted(want)
+
+
+def test_schema_driven_parse_and_fail_fast(spark):
+    from eventloom.operators.records import fail_on_invalid, parse_delimited
+    lines = spark.createDataFrame([("a 1 5",), ("b x 5",), ("c 2",), ("d 3 7 extra",)], "line string")
+    spec = [("name", 1, "string", False), ("n", 2, "int", True), ("t", 3, "bigint", True)]
+    got = [tuple(r) for r in parse_delimited(lines, "line", " ", spec, 3, keep=[]).collect()]
+    assert got == [(True, "a", 1, 5), (False, None, None, None), (False, None, None, None), (True, "d", 3, 7)]
+    with pytest.raises(Exception):
+        fail_on_invalid(parse_delimited(lines, "line", " ", spec, 3)).collect()

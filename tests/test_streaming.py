@@ -182,3 +182,27 @@ def test_live_geocoding_looks_up_each_point_once_and_keeps_replies(spark, small,
     distinct_points = want.select("longitude", "latitude").distinct().count()
     assert len(os.listdir(calls)) == distinct_points
     assert spark.read.parquet(replies).count() == distinct_points
+
+
+def test_running_trace_stream_matches_batch_max(spark, small, work):
+    from eventloom.operators import records
+    lines = read_table(spark, small, "counter_lines")
+    staged = os.path.join(work, "staged")
+    land_in_slices(lines, staged, "seq", 3)
+    stream = landed_stream(spark, staged + "/*", lines.schema, max_files_per_trigger=1)
+    out = os.path.join(work, "trace")
+    jobs.run_to_end(jobs.running_trace_stream(records.valid_counter(stream), "word", "n", "max", out,
+                                              os.path.join(work, "check")))
+    got = spark.read.parquet(out).select("seq", "word", F.col("value").cast("int").alias("running_max"))
+    want = counters.running_max_trace(spark, small).select("seq", "word", "running_max")
+    assert rows(got) == rows(want)
+
+
+def test_map_state_stream_equals_batch(spark, small, work):
+    lines = read_table(spark, small, "counter_lines")
+    staged = os.path.join(work, "staged")
+    land_in_slices(lines, staged, "seq", 2)
+    stream = landed_stream(spark, staged + "/*", lines.schema, max_files_per_trigger=1)
+    store = KeyedStore(os.path.join(work, "map"), ["topic", "word"])
+    jobs.run_to_end(jobs.map_state_sum_stream(stream, store, os.path.join(work, "check")))
+    assert rows(store.read(spark)) == rows(counters.map_state_sum(spark, small))
