@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventloom.functions.timefmt import utc_date
 from eventloom.operators import enrich, lateness, records, windows
 from eventloom.operators.records import GEO_TOPIC, PROV_TOPIC, RECORD_KEY
 from eventloom.operators.running import ROWS_PER_BUCKET, running_aggregate
@@ -123,7 +124,7 @@ def top_activities_per_province(spark: SparkSession, folder: str, k: int = 3) ->
 def activity_daily_unique_users(spark: SparkSession, folder: str) -> DataFrame:
     """Exact distinct uids per (aid, UTC event day). Copies cannot change a distinct count."""
     recs = records.parse_activity(_log(spark, folder), records.ACTIVITY_TOPICS, require_time=True).filter("valid")
-    return (recs.groupBy("aid", F.to_date("event_time").alias("event_date"))
+    return (recs.groupBy("aid", utc_date(F.col("event_time")).alias("event_date"))
             .agg(F.count_distinct("uid").alias("users")))
 
 
@@ -214,7 +215,7 @@ def enriched_records(log: DataFrame, activities: DataFrame, boxes: DataFrame) ->
         "province", F.when(F.col("form") == "geo", F.col("_box_province")).otherwise(F.col("province")))
     named = enrich.lookup_join(located, enrich.current_versions(activities), "aid", {"name": "activity_name"})
     return named.select(*RECORD_KEY, "uid", "aid", "activity_name", "event_time", "event_type", "province",
-                        F.to_date("kts").alias("event_date"))
+                        utc_date(F.col("kts")).alias("event_date"))
 
 
 def activity_enriched_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -252,7 +253,7 @@ def activity_log_parse_quarantine(spark: SparkSession, folder: str) -> DataFrame
 def raw_records(log: DataFrame) -> DataFrame:
     """Broker records once each, unchanged, with the UTC date of the broker time."""
     return records.distinct_records(log.select(*RECORD_KEY, "kts", "msg_key", "line")) \
-        .withColumn("event_date", F.to_date("kts"))
+        .withColumn("event_date", utc_date(F.col("kts")))
 
 
 def activity_log_ingest(spark: SparkSession, folder: str) -> DataFrame:

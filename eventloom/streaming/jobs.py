@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from eventloom.functions.timefmt import utc_date
 from eventloom.operators import enrich, records
 from eventloom.operators.records import GEO_TOPIC, PROV_TOPIC, RECORD_KEY
 from eventloom.plans.activity import ACTIVITY_COUNT_HASH, enriched_records, hash_entries
@@ -137,7 +138,7 @@ def ingest_stream(log: DataFrame, table: MergeTable, checkpoint: str,
     def merge(batch: DataFrame, batch_id: int) -> None:
         raw = (batch.filter(F.col("topic").isin(list(topics)))
                .select(*RECORD_KEY, "kts", "msg_key", "line")
-               .withColumn("event_date", F.to_date("kts")))
+               .withColumn("event_date", utc_date(F.col("kts"))))
         table.merge_batch(raw, batch_id, writer)
 
     return _start(log.writeStream.foreachBatch(merge), checkpoint, available_now)

@@ -28,6 +28,8 @@ def spark(scratch):
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", "8")
+    # A non-UTC session zone checks that no result depends on it.
+    builder = builder.config("spark.sql.session.timeZone", os.environ.get("TEST_SESSION_TZ", "UTC"))
     builder = builder.config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
