@@ -7,6 +7,7 @@ so fact rows never multiply, and a miss gives nulls.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +19,18 @@ MAX_BROADCAST_ROWS = 500_000
 
 
 def bounded_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``dim`` for broadcast only when a count proves it small enough."""
-    return F.broadcast(dim) if dim.count() <= max_rows else dim
+    """Mark ``dim`` for broadcast only when a count proves it small enough.
+
+    The counted table is kept in the block manager, so the query that follows
+    reads it instead of computing it again; lineage is kept, so a lost executor
+    only means recomputing it. A table over the bound is released and joined by
+    shuffle instead.
+    """
+    dim = dim.persist(StorageLevel.MEMORY_AND_DISK)
+    if dim.count() <= max_rows:
+        return F.broadcast(dim)
+    dim.unpersist()
+    return dim
 
 
 def latest_by(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:

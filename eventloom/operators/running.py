@@ -31,17 +31,20 @@ def _lead_value(c: Column, kind: str) -> Column:
 
 
 def add_order_bucket(df: DataFrame, lead: str, rows_per_bucket: int = ROWS_PER_BUCKET,
-                     out: str = "_bucket") -> DataFrame:
+                     out: str = "_bucket", range_source: DataFrame | None = None) -> DataFrame:
     """Add a bucket number that never decreases as ``lead`` increases.
 
     Buckets are equal-width ranges of ``lead`` sized from one small aggregate
     (min, max, count), so every bucket holds about ``rows_per_bucket`` rows when
-    values are spread evenly. Only monotonicity matters for correctness.
+    values are spread evenly. Only monotonicity matters for correctness, so the
+    range may come from ``range_source``, any superset of the rows (such as the
+    raw table's column, a one-column scan), instead of the derived rows.
     """
     kind = "timestamp" if df.schema[lead].dataType.typeName() in ("timestamp", "timestamp_ntz") else "long"
     value = _lead_value(F.col(lead), kind)
-    stats = df.agg(F.min(value).alias("lo"), F.max(value).alias("hi"),
-                   F.count(F.lit(1)).alias("n")).first()
+    source = range_source.select(lead) if range_source is not None else df
+    stats = source.agg(F.min(value).alias("lo"), F.max(value).alias("hi"),
+                       F.count(F.lit(1)).alias("n")).first()
     if not stats or not stats["n"] or stats["lo"] is None:
         return df.withColumn(out, F.lit(0).cast("long"))
     buckets = max(1, math.ceil(stats["n"] / max(1, rows_per_bucket)))
@@ -69,7 +72,7 @@ def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str]) -> DataF
 
 def running_aggregate(df: DataFrame, keys: list[str], order: list[str], value: str | None,
                       how: str, out: str, inclusive: bool = True,
-                      rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                      rows_per_bucket: int = ROWS_PER_BUCKET, range_source: DataFrame | None = None) -> DataFrame:
     """Add ``out`` = ``how`` (sum, count, max, min) of ``value`` over rows of the same
     ``keys`` that come at or before (``inclusive``) or strictly before each row in
     ``order``. The first column of ``order`` defines the buckets; ``order`` must be
@@ -77,7 +80,7 @@ def running_aggregate(df: DataFrame, keys: list[str], order: list[str], value: s
     """
     row_fn, merge_fn = _AGG[how]
     val = F.lit(1) if value is None else F.col(value)
-    rows = add_order_bucket(df, order[0], rows_per_bucket)
+    rows = add_order_bucket(df, order[0], rows_per_bucket, range_source=range_source)
     part = keys + ["_bucket"]
     upto = Window.currentRow if inclusive else -1
     w_row = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, upto)
@@ -98,6 +101,6 @@ def running_aggregate(df: DataFrame, keys: list[str], order: list[str], value: s
 
 
 def number_rows(df: DataFrame, keys: list[str], order: list[str], out: str = "rn",
-                rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                rows_per_bucket: int = ROWS_PER_BUCKET, range_source: DataFrame | None = None) -> DataFrame:
     """1-based position of each row among the rows of its ``keys`` in ``order``."""
-    return running_aggregate(df, keys, order, None, "count", out, True, rows_per_bucket)
+    return running_aggregate(df, keys, order, None, "count", out, True, rows_per_bucket, range_source)

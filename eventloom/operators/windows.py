@@ -90,12 +90,12 @@ def session_summary(df: DataFrame, keys: list[str], ts: str, gap_us: int, aggs:
 
 
 def count_windows(df: DataFrame, keys: list[str], order: str, value: str, n: int,
-                  rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                  rows_per_bucket: int = ROWS_PER_BUCKET, range_source: DataFrame | None = None) -> DataFrame:
     """Sum of each run of ``n`` consecutive rows per key; incomplete runs dropped.
 
     Returns keys, window_no (from 0), total, first and last order values.
     """
-    numbered = number_rows(df, keys, [order], "_rn", rows_per_bucket)
+    numbered = number_rows(df, keys, [order], "_rn", rows_per_bucket, range_source)
     grouped = (numbered.withColumn("window_no", F.floor((F.col("_rn") - 1) / n).cast("long"))
                .groupBy(*keys, "window_no")
                .agg(F.sum(F.col(value).cast("long")).alias("total"),

@@ -100,7 +100,8 @@ def activity_counts_trace(spark: SparkSession, folder: str,
     """For each valid province-form record, the running count of its group in broker order."""
     recs = prov_records(_log(spark, folder), ["kts", "aid", "event_type", "province"])
     traced = running_aggregate(recs, ["aid", "event_type", "province"], ["kts", "kpartition", "koffset"],
-                               None, "count", "running_count", rows_per_bucket=rows_per_bucket)
+                               None, "count", "running_count", rows_per_bucket=rows_per_bucket,
+                               range_source=_log(spark, folder))
     return traced.select(*RECORD_KEY, "aid", "event_type", "province", "running_count")
 
 

@@ -93,7 +93,8 @@ def running_sum_trace(spark: SparkSession, folder: str, rows_per_bucket: int = R
     """With each valid message, the running total of its word's numbers."""
     m = messages(spark, folder).select("seq", "word", "n")
     return running_aggregate(m, ["word"], ["seq"], "n", "sum", "running_total",
-                             rows_per_bucket=rows_per_bucket).select("seq", "word", "n", "running_total")
+                             rows_per_bucket=rows_per_bucket,
+                             range_source=_lines(spark, folder)).select("seq", "word", "n", "running_total")
 
 
 def reject_marker_running_sum(spark: SparkSession, folder: str,
@@ -101,14 +102,16 @@ def reject_marker_running_sum(spark: SparkSession, folder: str,
     """Running total per word over accepted messages; marker and malformed lines are rejected."""
     m = messages(spark, folder, records.REJECT_MARKER).select("seq", "word", "n")
     return running_aggregate(m, ["word"], ["seq"], "n", "sum", "running_total",
-                             rows_per_bucket=rows_per_bucket).select("seq", "word", "n", "running_total")
+                             rows_per_bucket=rows_per_bucket,
+                             range_source=_lines(spark, folder)).select("seq", "word", "n", "running_total")
 
 
 def running_max_trace(spark: SparkSession, folder: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """With each valid message, the highest number its word has carried so far (negatives kept)."""
     m = messages(spark, folder).select("seq", "word", "n")
     return running_aggregate(m, ["word"], ["seq"], "n", "max", "running_max",
-                             rows_per_bucket=rows_per_bucket).select("seq", "word", "n", "running_max")
+                             rows_per_bucket=rows_per_bucket,
+                             range_source=_lines(spark, folder)).select("seq", "word", "n", "running_max")
 
 
 def stateful_count_trace(spark: SparkSession, folder: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
@@ -117,16 +120,18 @@ def stateful_count_trace(spark: SparkSession, folder: str, rows_per_bucket: int
     m = lines.select("seq", field(F.col("_f"), 1).alias("word")).filter(
         F.col("word").isNotNull() & (F.col("word") != ""))
     return running_aggregate(m, ["word"], ["seq"], None, "count", "running_count",
-                             rows_per_bucket=rows_per_bucket).select("seq", "word", "running_count")
+                             rows_per_bucket=rows_per_bucket,
+                             range_source=_lines(spark, folder)).select("seq", "word", "running_count")
 
 
 def running_reduce_trace(spark: SparkSession, folder: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Running fold per lower-cased word: the first-seen spelling and the running total."""
     m = messages(spark, folder).select("seq", "word", "n", F.lower("word").alias("_key"),
                                        F.struct("seq", "word").alias("_first"))
-    summed = running_aggregate(m, ["_key"], ["seq"], "n", "sum", "total", rows_per_bucket=rows_per_bucket)
+    summed = running_aggregate(m, ["_key"], ["seq"], "n", "sum", "total", rows_per_bucket=rows_per_bucket,
+                               range_source=_lines(spark, folder))
     firsts = running_aggregate(summed, ["_key"], ["seq"], "_first", "min", "_seen",
-                               rows_per_bucket=rows_per_bucket)
+                               rows_per_bucket=rows_per_bucket, range_source=_lines(spark, folder))
     return firsts.select("seq", F.col("_seen.word").alias("word"), "total")
 
 
@@ -137,7 +142,8 @@ def changelog_table(spark: SparkSession, folder: str, rows_per_bucket: int = ROW
     (``eventloom.streaming.jobs``) stamps the emitting micro-batch.
     """
     m = messages(spark, folder).select("seq", "word", "n")
-    traced = running_aggregate(m, ["word"], ["seq"], "n", "sum", "total", rows_per_bucket=rows_per_bucket)
+    traced = running_aggregate(m, ["word"], ["seq"], "n", "sum", "total", rows_per_bucket=rows_per_bucket,
+                               range_source=_lines(spark, folder))
     return traced.select(F.lit(WORD_TOTAL_LABEL).alias("label"), F.lit(0).cast("long").alias("batch_id"),
                          "seq", "word", "total")
 
@@ -148,14 +154,15 @@ def word_count_windows(spark: SparkSession, folder: str, n: int = 5,
                        rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Sum of each run of ``n`` consecutive messages of a word; incomplete runs dropped."""
     m = messages(spark, folder).select("seq", "word", "n")
-    return windows.count_windows(m, ["word"], "seq", "n", n, rows_per_bucket).select("word", "window_no", "total")
+    return windows.count_windows(m, ["word"], "seq", "n", n, rows_per_bucket, _lines(spark, folder)) \
+        .select("word", "window_no", "total")
 
 
 def global_count_windows(spark: SparkSession, folder: str, n: int = 5,
                          rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Sum of each run of ``n`` consecutive valid messages of the whole stream."""
     m = messages(spark, folder).select("seq", "n")
-    return windows.count_windows(m, [], "seq", "n", n, rows_per_bucket) \
+    return windows.count_windows(m, [], "seq", "n", n, rows_per_bucket, _lines(spark, folder)) \
         .select("window_no", "total", "first_seq", "last_seq")
 
 

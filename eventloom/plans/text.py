@@ -34,8 +34,13 @@ def batch_word_count_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_headerless_csv(df: DataFrame, path: str) -> None:
-    """Replace the folder ``path`` with headerless CSV files of ``df`` (one per task)."""
-    df.write.mode("overwrite").option("header", False).option("emptyValue", "").csv(path)
+    """Replace the folder ``path`` with headerless CSV files of ``df`` (one per task).
+
+    An empty token is written quoted (``""``) and a null as an empty field, so
+    both read back as they were.
+    """
+    from eventloom.sources.files import write_csv
+    write_csv(df, path)
 
 
 def expand_place_hierarchy(spark: SparkSession, folder: str) -> DataFrame:

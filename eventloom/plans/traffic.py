@@ -209,7 +209,7 @@ def sensor_event_sessions(spark: SparkSession, folder: str, gap_ms: int = 5 * SE
     """
     r = readings(spark, folder, 3)
     marked = running_aggregate(r, [], ["seq"], "ts_ms", "max", "_wm", inclusive=False,
-                               rows_per_bucket=rows_per_bucket)
+                               rows_per_bucket=rows_per_bucket, range_source=_lines(spark, folder))
     kept = marked.filter(F.col("_wm").isNull() | (F.col("_wm") < F.col("ts_ms") + F.lit(gap_ms - 1)))
     return windows.session_summary(
         kept, ["sensor"], "event_ts", gap_ms * 1000,

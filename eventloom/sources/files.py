@@ -42,9 +42,15 @@ def scan_gzip(spark: SparkSession, paths: str | list[str], partitions: int | Non
 
 
 def scan_csv_typed(spark: SparkSession, paths: str | list[str], schema: StructType | str) -> DataFrame:
-    """Headerless CSV rows typed by position; empty fields read as null, spaces kept."""
+    """Headerless CSV rows typed by position; empty fields read as null, spaces kept.
+
+    An unquoted empty field is null and a quoted empty field (``""``) is the empty
+    string: the null marker is set to a control character that text never holds,
+    so only truly empty fields become null.
+    """
     return (spark.read.schema(schema)
             .option("header", "false")
+            .option("nullValue", "\u0000")
             .option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false")
             .option("mode", "FAILFAST")

@@ -163,6 +163,24 @@ def enriched_table_stream(log: DataFrame, activities: DataFrame, boxes: DataFram
     return _start(log.writeStream.foreachBatch(merge), checkpoint, available_now)
 
 
+def user_name_stream(log: DataFrame, users_path: str, out_path: str, checkpoint: str,
+                     available_now: bool = True) -> StreamingQuery:
+    """Valid activity records with the user's name, the user table read fresh in every batch.
+
+    A stream-static join would keep the user table as it was when the query
+    started; reading it inside each micro-batch picks up profile changes.
+    """
+    def lookup(batch: DataFrame, batch_id: int) -> None:
+        recs = records.valid_activity(batch, records.ACTIVITY_TOPICS, columns=["uid"])
+        users = batch.sparkSession.read.parquet(users_path)
+        named = enrich.lookup_join(recs, users, "uid", {"name": "user_name"})
+        (named.select(*RECORD_KEY, "uid", "user_name").withColumn("batch_id", F.lit(int(batch_id)))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(out_path))
+
+    return _start(log.writeStream.foreachBatch(lookup), checkpoint, available_now)
+
+
 # --- word messages ------------------------------------------------------------------
 
 def word_totals_stream(lines: DataFrame, store: KeyedStore, checkpoint: str,

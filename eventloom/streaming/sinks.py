@@ -144,3 +144,17 @@ def hash_client_writer(client_factory, hash_col: str = "hash", field_col: str =
         batch.select(hash_col, field_col, value_col).foreachPartition(write_partition)
 
     return write
+
+
+def write_split(parsed: DataFrame, valid: str, good_cols: list[str], bad_cols: list[str],
+                good_path: str, bad_path: str) -> None:
+    """Write accepted rows and quarantined raw rows of one parsed input to two tables.
+
+    The input is persisted for the two writes, so it is parsed once.
+    """
+    parsed = parsed.persist()
+    try:
+        parsed.filter(F.col(valid)).select(*good_cols).write.mode("overwrite").parquet(good_path)
+        parsed.filter(~F.col(valid)).select(*bad_cols).write.mode("overwrite").parquet(bad_path)
+    finally:
+        parsed.unpersist()

@@ -269,3 +269,29 @@ def test_schema_driven_parse_and_fail_fast(spark):
     assert got == [(True, "a", 1, 5), (False, None, None, None), (False, None, None, None), (True, "d", 3, 7)]
     with pytest.raises(Exception):
         fail_on_invalid(parse_delimited(lines, "line", " ", spec, 3)).collect()
+
+
+def test_headerless_csv_round_trip_keeps_odd_tokens(spark, scratch):
+    from eventloom.plans.text import write_headerless_csv
+    from eventloom.sources.files import scan_csv_typed
+    counts = spark.createDataFrame([("", 3), (' a "quoted" b ', 2), ("x;y", 1), ("ü", 4)], "word string, counts long")
+    path = os.path.join(scratch, "csv-" + uuid.uuid4().hex[:8])
+    write_headerless_csv(counts, path)
+    assert not any(open(os.path.join(path, f)).read().startswith("word") for f in os.listdir(path)
+                   if f.endswith(".csv"))
+    back = scan_csv_typed(spark, path, "word string, counts long")
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, counts.collect()))
+    write_headerless_csv(counts.limit(1), path)
+    assert scan_csv_typed(spark, path, "word string, counts long").count() == 1
+
+
+def test_split_writer_separates_valid_and_quarantined_rows(spark, scratch):
+    from eventloom.operators.records import parse_traffic
+    from eventloom.streaming.sinks import write_split
+    lines = traffic_table(spark, [(1, "s", 3, 1000)]).unionByName(
+        spark.createDataFrame([(2, at(0), "s 7a 100")], "seq long, arrival_ts timestamp, line string"))
+    base = os.path.join(scratch, "split-" + uuid.uuid4().hex[:8])
+    write_split(parse_traffic(lines), "valid", ["seq", "sensor", "car_count", "ts_ms"], ["seq", "line"],
+                os.path.join(base, "ok"), os.path.join(base, "bad"))
+    assert [tuple(r) for r in spark.read.parquet(os.path.join(base, "ok")).collect()] == [(1, "s", 3, 1000)]
+    assert [tuple(r) for r in spark.read.parquet(os.path.join(base, "bad")).collect()] == [(2, "s 7a 100")]

@@ -206,3 +206,24 @@ def test_map_state_stream_equals_batch(spark, small, work):
     store = KeyedStore(os.path.join(work, "map"), ["topic", "word"])
     jobs.run_to_end(jobs.map_state_sum_stream(stream, store, os.path.join(work, "check")))
     assert rows(store.read(spark)) == rows(counters.map_state_sum(spark, small))
+
+
+def test_user_names_follow_table_changes_between_batches(spark, work):
+    log_schema = "topic string, kpartition int, koffset long, kts timestamp, msg_key string, line string"
+    users = os.path.join(work, "users")
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    ts = __import__("datetime").datetime(2026, 3, 1)
+    spark.createDataFrame([("u1", "first", ts)], "uid string, name string, updated_at timestamp") \
+        .write.parquet(users)
+    spark.createDataFrame([("act.prov", 0, 1, ts, None, "u1,A1,2026-03-01 00:00:00,1,P")], log_schema) \
+        .write.parquet(os.path.join(landing, "b1"))
+    out, check = os.path.join(work, "out"), os.path.join(work, "check")
+    jobs.run_to_end(jobs.user_name_stream(landed_stream(spark, landing + "/*", log_schema), users, out, check))
+    spark.createDataFrame([("u1", "renamed", ts)], "uid string, name string, updated_at timestamp") \
+        .write.mode("overwrite").parquet(users)
+    spark.createDataFrame([("act.prov", 0, 2, ts, None, "u1,A1,2026-03-01 00:00:00,1,P")], log_schema) \
+        .write.parquet(os.path.join(landing, "b2"))
+    jobs.run_to_end(jobs.user_name_stream(landed_stream(spark, landing + "/*", log_schema), users, out, check))
+    got = sorted((r.koffset, r.user_name) for r in spark.read.parquet(out).collect())
+    assert got == [(1, "first"), (2, "renamed")]
