@@ -18,14 +18,19 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 500_000
 
 
-def bounded_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def bounded_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
+                      bound_source: DataFrame | None = None) -> DataFrame:
     """Mark ``dim`` for broadcast only when a count proves it small enough.
 
-    The counted table is kept in the block manager, so the query that follows
-    reads it instead of computing it again; lineage is kept, so a lost executor
-    only means recomputing it. A table over the bound is released and joined by
-    shuffle instead.
+    With ``bound_source`` (a raw table that ``dim`` is reduced from, so never
+    smaller than it) only that table's rows are counted, a cheap scan without
+    columns. Otherwise ``dim`` itself is counted and kept in the block manager, so
+    the query that follows reads it instead of computing it again; lineage is
+    kept, so a lost executor only means recomputing it. A table over the bound
+    is joined by shuffle.
     """
+    if bound_source is not None:
+        return F.broadcast(dim) if bound_source.count() <= max_rows else dim
     dim = dim.persist(StorageLevel.MEMORY_AND_DISK)
     if dim.count() <= max_rows:
         return F.broadcast(dim)
@@ -52,11 +57,11 @@ def current_versions(dim: DataFrame, key: str = "aid", version: str = "version")
 
 
 def lookup_join(fact: DataFrame, dim: DataFrame, on: str | list[str], columns: dict[str, str],
-                max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                max_broadcast_rows: int = MAX_BROADCAST_ROWS, bound_source: DataFrame | None = None) -> DataFrame:
     """Left join ``columns`` (dimension name -> output name) of a one-row-per-key dimension."""
     keys = [on] if isinstance(on, str) else list(on)
     small = dim.select(*keys, *[F.col(src).alias(dst) for src, dst in columns.items()])
-    return fact.join(bounded_broadcast(small, max_broadcast_rows), keys, "left")
+    return fact.join(bounded_broadcast(small, max_broadcast_rows, bound_source), keys, "left")
 
 
 # --- bounding-box reverse geocoding -------------------------------------------------
@@ -147,12 +152,17 @@ def resolve_replies(replies: DataFrame) -> DataFrame:
 
 def assign_service_province(df: DataFrame, resolved: DataFrame, lon: str = "longitude",
                             lat: str = "latitude", out: str = "province",
-                            max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Attach the province of each row's coordinates from resolved replies (null if none)."""
+                            max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+                            bound_source: DataFrame | None = None) -> DataFrame:
+    """Attach the province of each row's coordinates from resolved replies (null if none).
+
+    ``bound_source`` is the raw reply table when available: it has at least as
+    many rows as the resolved one, so counting it bounds the broadcast.
+    """
     table = bounded_broadcast(
         resolved.select(F.col("lon").alias("_lon"), F.col("lat").alias("_lat"),
                         F.col("province").alias("_province")),
-        max_broadcast_rows)
+        max_broadcast_rows, bound_source)
     joined = df.join(table, (F.col(lon) == F.col("_lon")) & (F.col(lat) == F.col("_lat")), "left")
     cols = [c for c in df.columns if c != out]
     return joined.select(*cols, F.col("_province").alias(out))

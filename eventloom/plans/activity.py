@@ -49,7 +49,7 @@ def geo_service_counts(recs: DataFrame, replies: DataFrame) -> DataFrame:
     per (aid, event_type, point) instead of one per record.
     """
     per_point = recs.groupBy("aid", "event_type", "longitude", "latitude").agg(F.count(F.lit(1)).alias("n"))
-    located = enrich.assign_service_province(per_point, enrich.resolve_replies(replies))
+    located = enrich.assign_service_province(per_point, enrich.resolve_replies(replies), bound_source=replies)
     return located.groupBy("aid", "event_type", "province").agg(F.sum("n").cast("long").alias("counts"))
 
 
@@ -172,8 +172,9 @@ def current_activity_names(spark: SparkSession, folder: str) -> DataFrame:
 def activity_name_enrich(spark: SparkSession, folder: str) -> DataFrame:
     """Valid province-form records with the current activity name."""
     recs = prov_records(_log(spark, folder), ["uid", "aid", "time_text", "event_type", "province"])
-    names = enrich.current_versions(read_table(spark, folder, "activities"))
-    out = enrich.lookup_join(recs, names, "aid", {"name": "activity_name"})
+    activities = read_table(spark, folder, "activities")
+    names = enrich.current_versions(activities)
+    out = enrich.lookup_join(recs, names, "aid", {"name": "activity_name"}, bound_source=activities)
     return out.select(*RECORD_KEY, "uid", "aid", "activity_name", "time_text", "event_type", "province")
 
 
@@ -187,8 +188,8 @@ def activity_box_geocode(spark: SparkSession, folder: str) -> DataFrame:
 def activity_service_geocode(spark: SparkSession, folder: str) -> DataFrame:
     """Valid coordinate-form records with a province from recorded service replies."""
     recs = geo_records(_log(spark, folder), ["uid", "aid", "time_text", "event_type", "longitude", "latitude"])
-    resolved = enrich.resolve_replies(read_table(spark, folder, "geo_replies"))
-    out = enrich.assign_service_province(recs, resolved)
+    replies = read_table(spark, folder, "geo_replies")
+    out = enrich.assign_service_province(recs, enrich.resolve_replies(replies), bound_source=replies)
     return out.select(*RECORD_KEY, "uid", "aid", "time_text", "event_type", "province")
 
 
@@ -202,7 +203,7 @@ def user_name_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Valid activity records with the user's name (exact uid match)."""
     recs = both_records(_log(spark, folder), ["uid"])
     users = read_table(spark, folder, "app_users")
-    return enrich.lookup_join(recs, users, "uid", {"name": "user_name"}) \
+    return enrich.lookup_join(recs, users, "uid", {"name": "user_name"}, bound_source=users) \
         .select(*RECORD_KEY, "uid", "user_name")
 
 
@@ -214,7 +215,8 @@ def enriched_records(log: DataFrame, activities: DataFrame, boxes: DataFrame) ->
     boxed = enrich.assign_box_province(recs, boxes, out="_box_province")
     located = boxed.withColumn(
         "province", F.when(F.col("form") == "geo", F.col("_box_province")).otherwise(F.col("province")))
-    named = enrich.lookup_join(located, enrich.current_versions(activities), "aid", {"name": "activity_name"})
+    named = enrich.lookup_join(located, enrich.current_versions(activities), "aid", {"name": "activity_name"},
+                               bound_source=activities)
     return named.select(*RECORD_KEY, "uid", "aid", "activity_name", "event_time", "event_type", "province",
                         utc_date(F.col("kts")).alias("event_date"))
 
@@ -298,7 +300,8 @@ def province_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
     hourly = windows.with_window(recs, "event_time", "1 hour")
     per_point = hourly.groupBy("window_start", "window_end", "aid", "longitude", "latitude") \
         .agg(F.count(F.lit(1)).alias("n"))
-    located = enrich.assign_service_province(per_point, enrich.resolve_replies(read_table(spark, folder, "geo_replies")))
+    replies = read_table(spark, folder, "geo_replies")
+    located = enrich.assign_service_province(per_point, enrich.resolve_replies(replies), bound_source=replies)
     return located.groupBy("province", "window_start", "window_end").agg(
         F.sum("n").cast("long").alias("counts"), F.count_distinct("aid").alias("activities"))
 
@@ -339,8 +342,9 @@ def geocode_agreement(spark: SparkSession, folder: str) -> DataFrame:
     recs = geo_records(_log(spark, folder), ["longitude", "latitude"])
     per_point = recs.groupBy("longitude", "latitude").agg(F.count(F.lit(1)).alias("n"))
     boxed = enrich.assign_box_province(per_point, read_table(spark, folder, "province_boxes"), out="box_province")
-    served = enrich.assign_service_province(
-        boxed, enrich.resolve_replies(read_table(spark, folder, "geo_replies")), out="service_province")
+    replies = read_table(spark, folder, "geo_replies")
+    served = enrich.assign_service_province(boxed, enrich.resolve_replies(replies), out="service_province",
+                                            bound_source=replies)
     box, service = F.col("box_province"), F.col("service_province")
     outcome = (F.when(box.isNotNull() & service.isNotNull() & (box == service), F.lit("agree"))
                .when(box.isNotNull() & service.isNotNull(), F.lit("differ"))

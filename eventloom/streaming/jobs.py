@@ -64,7 +64,7 @@ def activity_geo_counts_stream(log: DataFrame, replies: DataFrame, store: KeyedS
     """
     parsed = records.parse_activity(log, (GEO_TOPIC,)).filter("valid")
     recs = parsed.select(*RECORD_KEY, "aid", "event_type", "longitude", "latitude").dropDuplicates(RECORD_KEY)
-    located = enrich.assign_service_province(recs, enrich.resolve_replies(replies))
+    located = enrich.assign_service_province(recs, enrich.resolve_replies(replies), bound_source=replies)
     counts = located.groupBy("aid", "event_type", "province").agg(F.count(F.lit(1)).alias("counts"))
     def render(batch: DataFrame) -> DataFrame:
         return hash_entries(batch, ["aid", "event_type", "province"], ACTIVITY_COUNT_HASH)
@@ -173,7 +173,7 @@ def user_name_stream(log: DataFrame, users_path: str, out_path: str, checkpoint:
     def lookup(batch: DataFrame, batch_id: int) -> None:
         recs = records.valid_activity(batch, records.ACTIVITY_TOPICS, columns=["uid"])
         users = batch.sparkSession.read.parquet(users_path)
-        named = enrich.lookup_join(recs, users, "uid", {"name": "user_name"})
+        named = enrich.lookup_join(recs, users, "uid", {"name": "user_name"}, bound_source=users)
         (named.select(*RECORD_KEY, "uid", "user_name").withColumn("batch_id", F.lit(int(batch_id)))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(out_path))
