@@ -43,6 +43,19 @@ def run_to_end(query: StreamingQuery, timeout_s: int = 600) -> None:
         raise query.exception()
 
 
+def dedupe_records(recs: DataFrame, redelivery_horizon: str | None) -> DataFrame:
+    """Drop redelivered broker records in state.
+
+    Without a horizon every record key stays in state (RocksDB holds it beyond
+    memory), because copies may come arbitrarily late. With a horizon such as
+    ``"7 days"`` keys expire once the broker time passed them by that much, so
+    state stays bounded; copies arriving later than that would count again.
+    """
+    if redelivery_horizon is None:
+        return recs.dropDuplicates(RECORD_KEY)
+    return recs.withWatermark("kts", redelivery_horizon).dropDuplicatesWithinWatermark(RECORD_KEY)
+
+
 def quarantine_query(parsed: DataFrame, ok_col: str, path: str, checkpoint: str,
                      available_now: bool = True, columns: list[str] | None = None) -> StreamingQuery:
     """Append the raw rows that failed parsing to a parquet quarantine table (exactly once)."""
@@ -54,7 +67,7 @@ def quarantine_query(parsed: DataFrame, ok_col: str, path: str, checkpoint: str,
 # --- activity counts into stores -------------------------------------------------
 
 def activity_geo_counts_stream(log: DataFrame, replies: DataFrame, store: KeyedStore, checkpoint: str,
-                               available_now: bool = True) -> StreamingQuery:
+                               available_now: bool = True, redelivery_horizon: str | None = None) -> StreamingQuery:
     """Flagship stream: coordinate-form records counted per (aid, event_type, province).
 
     Records are deduplicated on (topic, partition, offset) in state, provinces come
@@ -63,7 +76,8 @@ def activity_geo_counts_stream(log: DataFrame, replies: DataFrame, store: KeyedS
     changed keys as fields of hash ``act_count``.
     """
     parsed = records.parse_activity(log, (GEO_TOPIC,)).filter("valid")
-    recs = parsed.select(*RECORD_KEY, "aid", "event_type", "longitude", "latitude").dropDuplicates(RECORD_KEY)
+    recs = dedupe_records(parsed.select(*RECORD_KEY, "kts", "aid", "event_type", "longitude", "latitude"),
+                          redelivery_horizon)
     located = enrich.assign_service_province(recs, enrich.resolve_replies(replies), bound_source=replies)
     counts = located.groupBy("aid", "event_type", "province").agg(F.count(F.lit(1)).alias("counts"))
     def render(batch: DataFrame) -> DataFrame:
@@ -118,10 +132,10 @@ def service_geocode_stream(log: DataFrame, resolver_factory, reply_store: str, o
 
 
 def activity_type_counts_stream(log: DataFrame, table: KeyedStore, checkpoint: str,
-                                available_now: bool = True) -> StreamingQuery:
+                                available_now: bool = True, redelivery_horizon: str | None = None) -> StreamingQuery:
     """Counts per (aid, event_type) kept current in a keyed table by replacing upserts."""
     parsed = records.parse_activity(log, (GEO_TOPIC,)).filter("valid")
-    recs = parsed.select(*RECORD_KEY, "aid", "event_type").dropDuplicates(RECORD_KEY)
+    recs = dedupe_records(parsed.select(*RECORD_KEY, "kts", "aid", "event_type"), redelivery_horizon)
     counts = recs.groupBy("aid", "event_type").agg(F.count(F.lit(1)).alias("counts"))
     writer = counts.writeStream.outputMode("update").foreachBatch(table.foreach_batch())
     return _start(writer, checkpoint, available_now)
