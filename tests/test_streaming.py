@@ -227,3 +227,19 @@ def test_user_names_follow_table_changes_between_batches(spark, work):
     jobs.run_to_end(jobs.user_name_stream(landed_stream(spark, landing + "/*", log_schema), users, out, check))
     got = sorted((r.koffset, r.user_name) for r in spark.read.parquet(out).collect())
     assert got == [(1, "first"), (2, "renamed")]
+
+
+@pytest.mark.parametrize("slices", [1, 4])
+def test_exact_window_stream_equals_batch_however_cut(spark, small, work, slices):
+    from eventloom.plans import traffic
+    from eventloom.streaming.windows import exact_window_totals_stream, read_window_totals
+    lines = read_table(spark, small, "traffic_lines")
+    staged = os.path.join(work, "staged")
+    land_in_slices(lines, staged, "seq", slices)
+    stream = landed_stream(spark, staged + "/*", lines.schema, max_files_per_trigger=1)
+    out, state = os.path.join(work, "out"), os.path.join(work, "state")
+    jobs.run_to_end(exact_window_totals_stream(stream, out, state, os.path.join(work, "check")))
+    got = read_window_totals(spark, out, state)
+    assert rows(got) == rows(traffic.sensor_minute_stream_totals(spark, small))
+    emitted = spark.read.parquet(out)
+    assert emitted.count() == emitted.select("sensor", "window_start").distinct().count()
