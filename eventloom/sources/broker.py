@@ -47,13 +47,16 @@ def read_pattern(records: DataFrame, pattern: str) -> DataFrame:
     return records.filter(topic_pattern_filter(pattern))
 
 
-def kafka_stream(spark: SparkSession, bootstrap: str, topics: str | list[str] | None = None,
-                 pattern: str | None = None, starting: str = "earliest") -> DataFrame:
+def kafka_stream(spark: SparkSession, bootstrap: str, starting: str, topics: str | list[str] | None = None,
+                 pattern: str | None = None) -> DataFrame:
     """Kafka records as a stream of broker-record columns.
 
-    Exactly one of ``topics`` and ``pattern`` is required; offsets are kept in the
-    query's checkpoint, so a restarted query resumes where it stopped.
+    ``starting`` (``earliest``, ``latest`` or per-partition offsets as JSON) and
+    exactly one of ``topics`` and ``pattern`` are required; offsets are kept in
+    the query's checkpoint, so a restarted query resumes where it stopped.
     """
+    if not starting:
+        raise ValueError("a starting position is required")
     if (topics is None) == (pattern is None):
         raise ValueError("give either topics or pattern")
     reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", bootstrap)
