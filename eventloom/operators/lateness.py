@@ -31,6 +31,20 @@ def _index(t: Column, step: int, offset: int) -> Column:
     return ((shifted - F.pmod(shifted, F.lit(step))) / F.lit(step)).cast("long")
 
 
+def first_reaching(rows: DataFrame, t: str, order: Column, step: int, offset: int,
+                   queries: DataFrame) -> DataFrame:
+    """For each index ``_j`` of ``queries``: the least ``order`` among ``rows`` with
+    ``t >= _j * step + offset`` (column ``_reach``, null when no row reaches it).
+    """
+    ord_type = rows.select(order.alias("_o")).schema["_o"].dataType
+    cells = rows.select(_index(F.col(t), step, offset).alias("_k"), order.alias("_first"))
+    asked = queries.select(F.col("_j").alias("_k"), F.lit(None).cast(ord_type).alias("_first"))
+    table = cells.unionByName(asked).groupBy("_k").agg(F.min("_first").alias("_first"))
+    suffix = Window.orderBy(F.desc("_k")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    reach = table.select(F.col("_k").alias("_j"), F.min("_first").over(suffix).alias("_reach"))
+    return queries.join(reach, "_j", "left")
+
+
 def classify(rows: DataFrame, t: str, order: Column, size: int, delay: int, lateness: int,
              slide: int | None = None, status: str = "status") -> DataFrame:
     """Add ``window_start``/``window_end`` (integer units), ``status`` and ``fire_order``.

@@ -18,7 +18,7 @@ the same files and a restarted query continues from the last finished batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -105,3 +105,101 @@ def read_window_totals(spark: SparkSession, out_path: str, state_path: str | Non
     return emitted.select("sensor", epoch_millis_to_ts(F.col("window_start")).alias("window_start"),
                           epoch_millis_to_ts(F.col("window_start") + F.lit(size_ms)).alias("window_end"),
                           "total", "readings")
+
+
+def exact_lateness_stream(lines: DataFrame, emit_path: str, side_path: str, state_path: str, checkpoint: str,
+                          size_ms: int = 5_000, delay_ms: int = 2_000, lateness_ms: int = 5_000,
+                          available_now: bool = True) -> StreamingQuery:
+    """Window totals with allowed lateness on a stream, exact per row.
+
+    Emissions (sensor, window_start, emit_seq, total) are appended per batch:
+    one when the watermark first passes a window's last instant (the firing
+    row's seq) and one corrected total per late reading. Too-late readings go to
+    the side table. Window state (total so far, fired or not) is carried per
+    batch id and dropped once the watermark is past ``last + lateness``.
+    """
+    carry_path, wins_path = f"{state_path}/carry", f"{state_path}/windows"
+    keys = WINDOW_KEY
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = records.valid_traffic(batch, 3).select("seq", "sensor", "car_count", "ts_ms").persist()
+        try:
+            carry_row = _latest_before(spark, carry_path, batch_id)
+            high_prev = carry_row.first()["high"] if carry_row is not None else None
+            cls = lateness.classify(rows, "ts_ms", F.col("seq"), size_ms, delay_ms, lateness_ms)
+            last = F.col("window_end") - 1
+            if high_prev is None:
+                before_last, before_late = F.lit(True), F.lit(True)
+            else:
+                wm_prev = F.lit(high_prev - delay_ms)
+                before_last, before_late = wm_prev < last, wm_prev < last + F.lit(lateness_ms)
+            status = (F.when(before_last & (F.col("status") == "on_time"), F.lit("on_time"))
+                      .when(before_late & (F.col("status") != "too_late"), F.lit("late"))
+                      .otherwise(F.lit("too_late")))
+            cls = cls.withColumn("status", status).persist()
+            _write(cls.filter(F.col("status") == "too_late")
+                   .select("seq", "sensor", "car_count", "ts_ms", "window_start"), side_path, batch_id)
+
+            counted = cls.filter(F.col("status") != "too_late")
+            prev = _latest_before(spark, wins_path, batch_id)
+            if prev is None:
+                prev = spark.createDataFrame([], "sensor string, window_start long, total long, fired boolean")
+            per_window = counted.groupBy(*keys).agg(
+                F.sum(F.when(F.col("status") == "on_time", F.col("car_count"))).cast("long").alias("on_sum"),
+                F.sum(F.col("car_count").cast("long")).alias("batch_sum"),
+                F.max(F.col("status") == "late").alias("has_late"))
+            joined = prev.join(per_window, keys, "full_outer")
+            # Firing row in this batch for every window, also those with no rows here.
+            fire_any = lateness.first_reaching(
+                rows, "ts_ms", F.col("seq"), size_ms, delay_ms - 1,
+                joined.select(*keys).withColumn("_j", (F.col("window_start") / F.lit(size_ms)).cast("long") + 1))
+            fire_any = fire_any.select(*keys, F.col("_reach").alias("fire_seq"))
+            wins = (joined.join(fire_any, keys, "left")
+                    .withColumn("total_prev", F.coalesce("total", F.lit(0)))
+                    .withColumn("fired_prev", F.coalesce("fired", F.lit(False))))
+            # Windows that held counted rows when the watermark passed them fire once, at that row.
+            had_rows = (F.col("total").isNotNull()) | F.col("on_sum").isNotNull()
+            fires = wins.filter(~F.col("fired_prev") & had_rows & F.col("fire_seq").isNotNull()).select(
+                *keys, F.col("fire_seq").alias("emit_seq"),
+                (F.col("total_prev") + F.coalesce("on_sum", F.lit(0))).alias("total"))
+            w = Window.partitionBy(*keys).orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            late_rows = (counted.withColumn("_run", F.sum(F.col("car_count").cast("long")).over(w))
+                         .filter(F.col("status") == "late")
+                         .join(wins.select(*keys, "total_prev"), keys, "left")
+                         .select(*keys, F.col("seq").alias("emit_seq"),
+                                 (F.col("total_prev") + F.col("_run")).alias("total")))
+            _write(fires.unionByName(late_rows), emit_path, batch_id)
+
+            batch_high = rows.agg(F.max("ts_ms")).first()[0]
+            highs = [h for h in (high_prev, batch_high) if h is not None]
+            high = max(highs) if highs else None
+            fired_now = (F.col("fired_prev") | F.coalesce("has_late", F.lit(False))
+                         | (had_rows & F.col("fire_seq").isNotNull()))
+            state = wins.filter(F.col("total").isNotNull() | F.col("batch_sum").isNotNull()).select(
+                *keys, (F.col("total_prev") + F.coalesce("batch_sum", F.lit(0))).alias("total"),
+                fired_now.alias("fired"))
+            if high is not None:
+                state = state.filter(F.col("window_start") + F.lit(size_ms - 1 + lateness_ms) > F.lit(high - delay_ms))
+            _write(state, wins_path, batch_id)
+            _write(spark.createDataFrame([(high,)], "high long"), carry_path, batch_id)
+            cls.unpersist()
+        finally:
+            rows.unpersist()
+
+    writer = lines.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def read_lateness_emissions(spark: SparkSession, emit_path: str, state_path: str, size_ms: int = 5_000) -> DataFrame:
+    """All emissions, plus a final one (null emit_seq) for windows never fired when input ended."""
+    emitted = spark.read.parquet(emit_path).drop("batch_id")
+    state = _latest_before(spark, f"{state_path}/windows", 1 << 62)
+    if state is not None:
+        never = state.filter(~F.col("fired")).select(
+            *WINDOW_KEY, F.lit(None).cast("long").alias("emit_seq"), "total")
+        emitted = emitted.unionByName(never)
+    return emitted.select("sensor", epoch_millis_to_ts(F.col("window_start")).alias("window_start"),
+                          epoch_millis_to_ts(F.col("window_start") + F.lit(size_ms)).alias("window_end"),
+                          "emit_seq", "total")

@@ -243,3 +243,18 @@ def test_exact_window_stream_equals_batch_however_cut(spark, small, work, slices
     assert rows(got) == rows(traffic.sensor_minute_stream_totals(spark, small))
     emitted = spark.read.parquet(out)
     assert emitted.count() == emitted.select("sensor", "window_start").distinct().count()
+
+
+@pytest.mark.parametrize("slices", [1, 3])
+def test_exact_lateness_stream_equals_batch_however_cut(spark, small, work, slices):
+    from eventloom.plans import traffic
+    from eventloom.streaming.windows import exact_lateness_stream, read_lateness_emissions
+    lines = read_table(spark, small, "traffic_lines")
+    staged = os.path.join(work, "staged")
+    land_in_slices(lines, staged, "seq", slices)
+    stream = landed_stream(spark, staged + "/*", lines.schema, max_files_per_trigger=1)
+    emits, side, state = os.path.join(work, "emit"), os.path.join(work, "side"), os.path.join(work, "state")
+    jobs.run_to_end(exact_lateness_stream(stream, emits, side, state, os.path.join(work, "check")))
+    assert rows(read_lateness_emissions(spark, emits, state)) == rows(traffic.allowed_lateness_updates(spark, small))
+    got_side = spark.read.parquet(side).select("seq")
+    assert rows(got_side) == rows(traffic.late_side_output(spark, small).select("seq"))
