@@ -5,10 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Date-time text layout of activity messages.
-ACTIVITY_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-
-
 # Exact layout of ``yyyy-MM-dd HH:mm:ss`` text.
 _DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
@@ -40,13 +36,3 @@ def epoch_millis_to_ts(ms: Column) -> Column:
 def floor_to(value: Column, step: int, offset: int = 0) -> Column:
     """Largest ``offset + k * step`` not above ``value`` (integers, negatives included)."""
     return value - F.pmod(value - F.lit(offset), F.lit(step))
-
-
-def window_bounds_ms(ms: Column, size_ms: int) -> tuple[Column, Column]:
-    """Epoch-aligned half-open window ``[start, end)`` containing ``ms``, as epoch ms."""
-    start = floor_to(ms, size_ms)
-    return start, start + F.lit(size_ms)
-
-
-def micros(ts: Column) -> Column:
-    return F.unix_micros(ts)

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventloom.functions.timefmt import floor_to
 from eventloom.operators.running import ROWS_PER_BUCKET, number_rows
 
 
@@ -30,16 +29,6 @@ def windowed_sum(df: DataFrame, keys: list[str], ts: str, value: str, size: str,
             .agg(F.sum(F.col(value).cast("long")).alias(out)))
 
 
-def ms_windows(ms: Column, size_ms: int, slide_ms: int | None = None) -> Column:
-    """Array of epoch-ms window starts that contain ``ms`` (sliding when ``slide_ms``)."""
-    slide = slide_ms or size_ms
-    last_start = floor_to(ms, slide)
-    count = -(-size_ms // slide)
-    starts = F.transform(F.sequence(F.lit(0), F.lit(count - 1)),
-                         lambda i: last_start - i * F.lit(slide))
-    return F.filter(starts, lambda s: ms < s + F.lit(size_ms))
-
-
 def sessionize(df: DataFrame, keys: list[str], ts: str, gap_us: int,
                cell_us: int = 3_600_000_000) -> DataFrame:
     """Add ``session_start``: the first timestamp of each row's session.

@@ -14,9 +14,6 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-RECORD_COLUMNS = ["topic", "kpartition", "koffset", "kts", "msg_key", "line"]
-
-
 def _topic_list(topics: str | list[str]) -> list[str]:
     names = topics.split(",") if isinstance(topics, str) else list(topics)
     names = [t.strip() for t in names if t.strip()]

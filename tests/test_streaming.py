@@ -258,3 +258,90 @@ def test_exact_lateness_stream_equals_batch_however_cut(spark, small, work, slic
     assert rows(read_lateness_emissions(spark, emits, state)) == rows(traffic.allowed_lateness_updates(spark, small))
     got_side = spark.read.parquet(side).select("seq")
     assert rows(got_side) == rows(traffic.late_side_output(spark, small).select("seq"))
+
+
+def test_type_counts_and_enriched_merge_streams_equal_batch(spark, small, work):
+    log = read_table(spark, small, "activity_log")
+    staged = os.path.join(work, "staged")
+    land_in_slices(log, staged, "kts", 3)
+    stream = landed_stream(spark, staged + "/*", log.schema, max_files_per_trigger=1)
+    table = KeyedStore(os.path.join(work, "types"), ["aid", "event_type"])
+    jobs.run_to_end(jobs.activity_type_counts_stream(stream, table, os.path.join(work, "c1"),
+                                                     redelivery_horizon="40 days"))
+    assert rows(table.read(spark)) == rows(activity.activity_type_counts_upsert(spark, small))
+    facts = MergeTable(os.path.join(work, "facts"), ["topic", "kpartition", "koffset"])
+    stream = landed_stream(spark, staged + "/*", log.schema, max_files_per_trigger=1)
+    quarantine = os.path.join(work, "bad")
+    jobs.run_to_end(jobs.enriched_table_stream(stream, read_table(spark, small, "activities"),
+                                               read_table(spark, small, "province_boxes"), facts, quarantine,
+                                               os.path.join(work, "c2")))
+    want = activity.activity_enriched_table(spark, small)
+    assert rows(facts.read(spark).select(*want.columns)) == rows(want)
+    invalid = activity.activity_log_parse_quarantine(spark, small).filter(
+        (F.col("status") == "invalid") & F.col("topic").isin("act.geo", "act.prov"))
+    bad = spark.read.parquet(quarantine).select("topic", "kpartition", "koffset").distinct()
+    assert rows(bad) == rows(invalid.select("topic", "kpartition", "koffset"))
+
+
+def test_line_stream_token_counts_and_quarantine(spark, small, work):
+    from eventloom.operators import records
+    from eventloom.sources.literal import line_stream
+    landing = os.path.join(work, "lines")
+    os.makedirs(landing)
+    for i, text in enumerate(["a b  a\n", "b\n\n", " c,d a\n"]):
+        with open(os.path.join(landing, f"{i}.txt"), "w") as f:
+            f.write(text)
+    store = KeyedStore(os.path.join(work, "tok"), ["word"])
+    jobs.run_to_end(jobs.token_count_stream(line_stream(spark, landing, 1), "value", " ", store,
+                                            os.path.join(work, "c1")))
+    assert rows(store.read(spark)) == [("", 3), ("a", 3), ("b", 2), ("c,d", 1)]
+    lines = read_table(spark, small, "counter_lines")
+    staged = os.path.join(work, "staged")
+    land_in_slices(lines, staged, "seq", 2)
+    parsed = records.parse_counter(landed_stream(spark, staged + "/*", lines.schema), records.REJECT_MARKER)
+    parsed = parsed.withColumn("ok", F.col("status") == "accepted")
+    qpath = os.path.join(work, "quarantine")
+    jobs.run_to_end(jobs.quarantine_query(parsed, "ok", qpath, os.path.join(work, "c2"),
+                                          columns=["seq", "reason", "line"]))
+    want = counters.validate_counter_lines(spark, small).filter(F.col("status") == "rejected")
+    assert rows(spark.read.parquet(qpath).select("seq", "reason")) == rows(want.select("seq", "reason"))
+
+
+def test_native_watermark_stream_appends_closed_windows_once(spark, small, work):
+    from eventloom.operators import records
+    lines = read_table(spark, small, "traffic_lines")
+    staged = os.path.join(work, "staged")
+    land_in_slices(lines, staged, "seq", 3)
+    readings = records.valid_traffic(landed_stream(spark, staged + "/*", lines.schema, max_files_per_trigger=1), 3)
+    out = os.path.join(work, "minutes")
+    jobs.run_to_end(jobs.minute_totals_stream(readings, out, os.path.join(work, "check")))
+    got = spark.read.parquet(out)
+    assert got.count() == got.select("sensor", "window_start").distinct().count() > 0
+
+
+class FileHashClient:
+    """A made-up key-value client for the test: each set field becomes one line in a file."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def pipeline(self):
+        return self
+
+    def hset(self, name, key, value):
+        self.pending = getattr(self, "pending", []) + [f"{name}\t{key}\t{value}\n"]
+
+    def execute(self):
+        with open(os.path.join(self.folder, uuid.uuid4().hex), "w") as f:
+            f.writelines(getattr(self, "pending", []))
+        self.pending = []
+
+
+def test_hash_client_writer_sends_every_entry(spark, work):
+    from eventloom.streaming.sinks import hash_client_writer
+    folder = os.path.join(work, "kv")
+    os.makedirs(folder)
+    entries = spark.createDataFrame([("h", f"f{i}", str(i)) for i in range(25)], "hash string, field string, value string")
+    hash_client_writer(lambda: FileHashClient(folder), pipeline_size=4)(entries.repartition(3), 0)
+    written = sorted(line for name in os.listdir(folder) for line in open(os.path.join(folder, name)))
+    assert written == sorted(f"h\tf{i}\t{i}\n" for i in range(25))
