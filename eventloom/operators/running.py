@@ -58,16 +58,25 @@ def _sql_value(name: str, kind: str) -> str:
     return f"unix_micros({quoted})" if kind == "timestamp" else f"cast({quoted} as bigint)"
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
-    cond = None
-    renamed = right
-    for c in cols:
-        renamed = renamed.withColumnRenamed(c, "_r_" + c)
-    for c in cols:
-        term = left[c].eqNullSafe(renamed["_r_" + c])
-        cond = term if cond is None else cond & term
-    joined = left.join(renamed, cond, "left")
-    return joined.drop(*["_r_" + c for c in cols])
+def normalized_keys(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
+    """Replace each key by two plain columns (value with nulls filled, null flag).
+
+    Partitioning, aggregating and joining on these columns keeps null keys as a
+    group of their own, and lets the join reuse the rows' hash partitioning
+    (a null-safe join condition would be rewritten into expressions that do not).
+    """
+    cols = []
+    for i, key in enumerate(keys):
+        typ = df.schema[key].dataType.typeName()
+        if typ == "string":
+            filled = F.coalesce(F.col(key), F.lit(""))
+        elif typ in ("integer", "long", "short", "byte", "double", "float", "decimal"):
+            filled = F.coalesce(F.col(key), F.lit(0).cast(df.schema[key].dataType))
+        else:
+            filled = F.to_json(F.struct(F.col(key).alias("v")))
+        df = df.withColumn(f"_nk{i}", filled).withColumn(f"_nn{i}", F.col(key).isNull())
+        cols += [f"_nk{i}", f"_nn{i}"]
+    return df, cols
 
 
 def running_aggregate(df: DataFrame, keys: list[str], order: list[str], value: str | None,
@@ -81,15 +90,16 @@ def running_aggregate(df: DataFrame, keys: list[str], order: list[str], value: s
     row_fn, merge_fn = _AGG[how]
     val = F.lit(1) if value is None else F.col(value)
     rows = add_order_bucket(df, order[0], rows_per_bucket, range_source=range_source)
-    part = keys + ["_bucket"]
+    rows, norm = normalized_keys(rows, keys)
+    part = norm + ["_bucket"]
     upto = Window.currentRow if inclusive else -1
     w_row = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, upto)
     rows = rows.withColumn("_local", row_fn(val).over(w_row))
     totals = rows.groupBy(*part).agg(row_fn(val).alias("_t"))
-    w_prev = (Window.partitionBy(*keys) if keys else Window).orderBy("_bucket") \
+    w_prev = (Window.partitionBy(*norm) if norm else Window).orderBy("_bucket") \
         .rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(*part, merge_fn("_t").over(w_prev).alias("_carry"))
-    joined = _null_safe_join(rows, carry, part)
+    joined = rows.join(carry, part, "left").drop(*norm)
     if how in ("sum", "count"):
         combined = F.coalesce(F.col("_carry"), F.lit(0)) + F.coalesce(F.col("_local"), F.lit(0))
         if how == "count":

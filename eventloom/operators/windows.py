@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventloom.operators.running import ROWS_PER_BUCKET, number_rows
+from eventloom.operators.running import ROWS_PER_BUCKET, normalized_keys, number_rows
 
 
 def with_window(df: DataFrame, ts: str, size: str, slide: str | None = None) -> DataFrame:
@@ -40,6 +40,7 @@ def sessionize(df: DataFrame, keys: list[str], ts: str, gap_us: int,
     """
     t = F.unix_micros(F.col(ts))
     rows = df.withColumn("_t", t).withColumn("_cell", F.floor(F.col("_t") / F.lit(cell_us)).cast("long"))
+    rows, keys = normalized_keys(rows, keys)
     part = keys + ["_cell"]
     w = Window.partitionBy(*part).orderBy("_t")
     rows = rows.withColumn("_prev", F.lag("_t").over(w))
@@ -66,7 +67,7 @@ def sessionize(df: DataFrame, keys: list[str], ts: str, gap_us: int,
         rows.join(cells.select("_cell", "_first", "_carried_in"), "_cell", "left")
     start = F.when(F.col("_island") == F.col("_first"), F.col("_carried_in")).otherwise(F.col("_island"))
     return joined.withColumn("session_start", F.timestamp_micros(start)) \
-                 .drop("_t", "_cell", "_prev", "_new", "_island", "_first", "_carried_in")
+                 .drop("_t", "_cell", "_prev", "_new", "_island", "_first", "_carried_in", *keys)
 
 
 def session_summary(df: DataFrame, keys: list[str], ts: str, gap_us: int, aggs: list[Column],

@@ -295,3 +295,13 @@ def test_split_writer_separates_valid_and_quarantined_rows(spark, scratch):
                 os.path.join(base, "ok"), os.path.join(base, "bad"))
     assert [tuple(r) for r in spark.read.parquet(os.path.join(base, "ok")).collect()] == [(1, "s", 3, 1000)]
     assert [tuple(r) for r in spark.read.parquet(os.path.join(base, "bad")).collect()] == [(2, "s 7a 100")]
+
+
+def test_null_keys_form_their_own_group_in_traces_and_sessions(spark):
+    from eventloom.operators.windows import session_summary
+    df = spark.createDataFrame([(1, None, 5, at(0)), (2, "", 7, at(1000)), (3, None, 1, at(2000))],
+                               "seq long, k string, v int, ts timestamp")
+    got = sorted((r.seq, r.out) for r in running_aggregate(df, ["k"], ["seq"], "v", "sum", "out").collect())
+    assert got == [(1, 5), (2, 7), (3, 6)]
+    sessions = session_summary(df, ["k"], "ts", 5_000_000, [F.count(F.lit(1)).alias("n")]).collect()
+    assert {(r.k, r.n) for r in sessions} == {("", 1), (None, 2)}
