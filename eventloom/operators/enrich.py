@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 # it the join is a shuffled join, which adaptive execution may still turn into a
 # broadcast from measured sizes or split where a key is skewed.
 MAX_BROADCAST_ROWS = 500_000
+# Session setting that overrides the bound, e.g. for executors with more memory.
+MAX_BROADCAST_ROWS_CONF = "spark.eventloom.maxBroadcastRows"
 
 
-def bounded_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
+def bounded_broadcast(dim: DataFrame, max_rows: int | None = None,
                       bound_source: DataFrame | None = None) -> DataFrame:
     """Mark ``dim`` for broadcast only when a count proves it small enough.
 
@@ -27,8 +29,11 @@ def bounded_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
     columns. Otherwise ``dim`` itself is counted and kept in the block manager, so
     the query that follows reads it instead of computing it again; lineage is
     kept, so a lost executor only means recomputing it. A table over the bound
-    is joined by shuffle.
+    is joined by shuffle. The bound is ``max_rows``, else the session setting
+    ``spark.eventloom.maxBroadcastRows``, else ``MAX_BROADCAST_ROWS``.
     """
+    if max_rows is None:
+        max_rows = int(dim.sparkSession.conf.get(MAX_BROADCAST_ROWS_CONF, str(MAX_BROADCAST_ROWS)))
     if bound_source is not None:
         return F.broadcast(dim) if bound_source.count() <= max_rows else dim
     dim = dim.persist(StorageLevel.MEMORY_AND_DISK)
@@ -57,7 +62,7 @@ def current_versions(dim: DataFrame, key: str = "aid", version: str = "version")
 
 
 def lookup_join(fact: DataFrame, dim: DataFrame, on: str | list[str], columns: dict[str, str],
-                max_broadcast_rows: int = MAX_BROADCAST_ROWS, bound_source: DataFrame | None = None) -> DataFrame:
+                max_broadcast_rows: int | None = None, bound_source: DataFrame | None = None) -> DataFrame:
     """Left join ``columns`` (dimension name -> output name) of a one-row-per-key dimension."""
     keys = [on] if isinstance(on, str) else list(on)
     small = dim.select(*keys, *[F.col(src).alias(dst) for src, dst in columns.items()])
@@ -92,7 +97,7 @@ def box_grid(boxes: DataFrame, cell_deg: float = 1.0) -> DataFrame:
 
 def assign_box_province(df: DataFrame, boxes: DataFrame, lon: str = "longitude", lat: str = "latitude",
                         out: str = "province", cell_deg: float = 1.0,
-                        max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                        max_broadcast_rows: int | None = None) -> DataFrame:
     """Province of the box with ``min <= coordinate < max`` on both axes.
 
     The lowest ``region_id`` wins where boxes overlap; a point outside every box
@@ -152,7 +157,7 @@ def resolve_replies(replies: DataFrame) -> DataFrame:
 
 def assign_service_province(df: DataFrame, resolved: DataFrame, lon: str = "longitude",
                             lat: str = "latitude", out: str = "province",
-                            max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+                            max_broadcast_rows: int | None = None,
                             bound_source: DataFrame | None = None) -> DataFrame:
     """Attach the province of each row's coordinates from resolved replies (null if none).
 
