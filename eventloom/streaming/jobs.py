@@ -177,16 +177,22 @@ def enriched_table_stream(log: DataFrame, activities: DataFrame, boxes: DataFram
     return _start(log.writeStream.foreachBatch(merge), checkpoint, available_now)
 
 
-def user_name_stream(log: DataFrame, users_path: str, out_path: str, checkpoint: str,
+def user_name_stream(log: DataFrame, users, out_path: str, checkpoint: str,
                      available_now: bool = True) -> StreamingQuery:
     """Valid activity records with the user's name, the user table read fresh in every batch.
 
+    ``users`` is a parquet path or a loader function ``spark -> DataFrame`` (for
+    example ``eventloom.sources.jdbc.jdbc_table_loader`` for a database table).
     A stream-static join would keep the user table as it was when the query
     started; reading it inside each micro-batch picks up profile changes.
     """
+    from eventloom.sources.jdbc import parquet_table_loader
+
+    load = parquet_table_loader(users) if isinstance(users, str) else users
+
     def lookup(batch: DataFrame, batch_id: int) -> None:
         recs = records.valid_activity(batch, records.ACTIVITY_TOPICS, columns=["uid"])
-        users = batch.sparkSession.read.parquet(users_path)
+        users = load(batch.sparkSession)
         named = enrich.lookup_join(recs, users, "uid", {"name": "user_name"}, bound_source=users)
         (named.select(*RECORD_KEY, "uid", "user_name").withColumn("batch_id", F.lit(int(batch_id)))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
