@@ -234,3 +234,14 @@ def fail_on_invalid(df: DataFrame, valid_col: str = "valid", message: str = "inv
 
 def status_label(valid: Column, ok: str = "ok", bad: str = "invalid") -> Column:
     return F.when(valid, F.lit(ok)).otherwise(F.lit(bad))
+
+
+def number_file_lines(lines: DataFrame, rows_per_bucket: int | None = None) -> DataFrame:
+    """Add ``line_no`` (1-based) from each line's byte offset within its file.
+
+    A distributed ordered count per (folder, shard), so a large file is not one task.
+    """
+    from eventloom.operators.running import ROWS_PER_BUCKET, number_rows
+    numbered = number_rows(lines, ["folder", "shard"], ["byte_offset"], "line_no",
+                           rows_per_bucket or ROWS_PER_BUCKET)
+    return numbered.withColumn("line_no", F.col("line_no").cast("int"))

@@ -1,11 +1,16 @@
 """Follow growing text files as a stream, resuming from checkpointed byte offsets.
 
 Spark's file source reads a file once and ignores later appends, so files that
-keep growing (logs written by other programs) need a source of their own. This
-one keeps, per file, the byte offset and line count already delivered; each
-micro-batch reads the newly appended bytes of each file as one input partition
-on an executor. Offsets live in the query checkpoint, so a restarted query
-resumes every file exactly where the previous run stopped.
+keep growing (logs written by other programs) need a source of their own. Its
+offset is, per file, the size seen when the micro-batch was planned (listing
+metadata only; the driver reads no file content). Each micro-batch reads the
+newly appended byte range of each file as one input partition on an executor
+and delivers the lines whose newline falls in that range; a line that started
+in an earlier range is read back from its start. Offsets live in the query
+checkpoint, so a restarted query resumes every file exactly where the previous
+run stopped, and every line is delivered once, tagged with its byte offset
+(``eventloom.operators.records.number_file_lines`` turns offsets into line
+numbers with a distributed ordered count).
 
 Only newline-terminated lines are delivered while the input is open; a final
 line without a newline is delivered once the input is declared complete (a
@@ -24,7 +29,7 @@ import posixpath
 from dataclasses import dataclass
 
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 COMPLETE_MARKER = "_COMPLETE"
 # Bytes read at a time when searching appended bytes for line ends.
@@ -33,9 +38,8 @@ CHUNK = 1 << 20
 SCHEMA = StructType([
     StructField("folder", StringType()),
     StructField("shard", StringType()),
-    StructField("line_no", IntegerType()),
-    StructField("line", StringType()),
     StructField("byte_offset", LongType()),
+    StructField("line", StringType()),
 ])
 
 
@@ -57,24 +61,17 @@ def _list_files(filesystem, base: str, suffix: str) -> dict[str, int]:
     return out
 
 
-def _scan_new_bytes(filesystem, path: str, start: int, size: int, complete: bool) -> tuple[int, int]:
-    """(end offset, lines) of the appended bytes [start, size) that form whole lines."""
-    lines = 0
-    last_end = start
-    with filesystem.open_input_file(path) as f:
-        pos = start
-        while pos < size:
-            chunk = f.read_at(min(CHUNK, size - pos), pos)
-            if not chunk:
-                break
-            count = chunk.count(b"\n")
-            if count:
-                lines += count
-                last_end = pos + chunk.rfind(b"\n") + 1
-            pos += len(chunk)
-    if complete and last_end < size:
-        return size, lines + 1
-    return last_end, lines
+def _line_start(f, pos: int) -> int:
+    """Start of the line that contains byte ``pos`` (just after the previous newline)."""
+    cursor = pos
+    while cursor > 0:
+        step = min(CHUNK, cursor)
+        chunk = f.read_at(step, cursor - step)
+        nl = chunk.rfind(b"\n")
+        if nl >= 0:
+            return cursor - step + nl + 1
+        cursor -= step
+    return 0
 
 
 @dataclass
@@ -82,18 +79,16 @@ class FileRange(InputPartition):
     rel: str
     start: int
     end: int
-    first_line: int
+    emit_tail: bool
 
 
 class GrowingTextReader(DataSourceStreamReader):
-    """Offsets are ``{relative path: [delivered bytes, delivered lines]}``."""
+    """Offsets are ``{relative path: [size, complete flag]}``."""
 
     def __init__(self, options: dict[str, str]):
         self.root = options["path"]
         self.suffix = options.get("suffix", ".txt")
         self.force_complete = options.get("complete", "false").lower() == "true"
-        # Offset last reported; after a restart it starts empty and the first scan
-        # counts from the start of each file, which yields the same offsets.
         self._last: dict = {}
 
     def initialOffset(self) -> dict:
@@ -103,27 +98,23 @@ class GrowingTextReader(DataSourceStreamReader):
         filesystem, base = _filesystem(self.root)
         complete = self.force_complete or filesystem.get_file_info(
             base + "/" + COMPLETE_MARKER).type.name == "File"
-        sizes = _list_files(filesystem, base, self.suffix)
         out = dict(self._last)
-        for rel, size in sizes.items():
-            done_bytes, done_lines = out.get(rel, (0, 0))
-            if size < done_bytes:
-                raise RuntimeError(f"file {rel} was truncated: {size} bytes < {done_bytes} delivered")
-            if size == done_bytes:
-                continue
-            end, lines = _scan_new_bytes(filesystem, base + "/" + rel, done_bytes, size, complete)
-            out[rel] = [end, done_lines + lines]
+        for rel, size in _list_files(filesystem, base, self.suffix).items():
+            seen = out.get(rel, (0, 0))[0]
+            if size < seen:
+                raise RuntimeError(f"file {rel} was truncated: {size} bytes < {seen} delivered")
+            out[rel] = [size, int(complete)]
         self._last = out
         return out
 
     def partitions(self, start: dict, end: dict):
         parts = []
-        for rel, (end_bytes, _) in sorted(end.items()):
-            start_bytes, start_lines = start.get(rel, (0, 0))
+        for rel, (end_bytes, end_complete) in sorted(end.items()):
+            start_bytes, start_complete = start.get(rel, (0, 0))
             if end_bytes < start_bytes:
                 raise RuntimeError(f"file {rel} was truncated below its checkpointed offset")
-            if end_bytes > start_bytes:
-                parts.append(FileRange(rel, start_bytes, end_bytes, start_lines + 1))
+            if end_bytes > start_bytes or (end_complete and not start_complete):
+                parts.append(FileRange(rel, start_bytes, end_bytes, bool(end_complete)))
         return parts
 
     def read(self, partition: FileRange):
@@ -131,15 +122,17 @@ class GrowingTextReader(DataSourceStreamReader):
         folder, name = posixpath.split(partition.rel)
         shard = name[: -len(self.suffix)] if name.endswith(self.suffix) else name
         with filesystem.open_input_file(base + "/" + partition.rel) as f:
-            data = f.read_at(partition.end - partition.start, partition.start)
+            begin = _line_start(f, partition.start) if partition.start > 0 else 0
+            data = f.read_at(partition.end - begin, begin)
         pos = 0
-        line_no = partition.first_line
-        while pos < len(data):
+        while True:
             nl = data.find(b"\n", pos)
-            stop = len(data) if nl < 0 else nl
-            yield (folder, shard, line_no, data[pos:stop].decode("utf-8"), partition.start + pos)
-            line_no += 1
-            pos = stop + 1
+            if nl < 0:
+                break
+            yield (folder, shard, begin + pos, data[pos:nl].decode("utf-8"))
+            pos = nl + 1
+        if partition.emit_tail and pos < len(data):
+            yield (folder, shard, begin + pos, data[pos:].decode("utf-8"))
 
     def commit(self, end: dict) -> None:
         return None

@@ -6,6 +6,7 @@ import uuid
 
 import pytest
 
+from eventloom.operators.records import number_file_lines
 from eventloom.sources.files import scan_gzip, scan_tree
 from eventloom.sources.tail import COMPLETE_MARKER, register_growing_text
 from eventloom.streaming.jobs import run_to_end
@@ -27,7 +28,8 @@ def follow(spark, data, out, check):
 
 
 def lines_of(spark, out):
-    return sorted((r.folder, r.shard, r.line_no, r.line) for r in spark.read.parquet(out).collect())
+    numbered = number_file_lines(spark.read.parquet(out), rows_per_bucket=2)
+    return sorted((r.folder, r.shard, r.line_no, r.line) for r in numbered.collect())
 
 
 def append(path, data: bytes):
@@ -54,6 +56,8 @@ def test_growing_files_hold_partial_lines_and_resume(spark, folder):
     got = lines_of(spark, out)
     assert ("tail", "1", 2, "last") in got
     assert len(got) == len(set((f, s, n) for f, s, n, _ in got)) == 6
+    offsets = [r.byte_offset for r in spark.read.parquet(out).filter("shard = '0'").orderBy("byte_offset").collect()]
+    assert offsets == [0, 6, 23, 33]
 
 
 def test_truncated_file_fails_the_stream(spark, folder):
