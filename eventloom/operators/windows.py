@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventloom.operators.running import ROWS_PER_BUCKET, normalized_keys, number_rows
+from eventloom.operators.running import ROWS_PER_BUCKET, add_order_bucket, normalized_keys, number_rows
 
 
 def with_window(df: DataFrame, ts: str, size: str, slide: str | None = None) -> DataFrame:
@@ -30,16 +30,22 @@ def windowed_sum(df: DataFrame, keys: list[str], ts: str, value: str, size: str,
 
 
 def sessionize(df: DataFrame, keys: list[str], ts: str, gap_us: int,
-               cell_us: int = 3_600_000_000) -> DataFrame:
+               cell_us: int | None = 3_600_000_000, rows_per_cell: int = ROWS_PER_BUCKET) -> DataFrame:
     """Add ``session_start``: the first timestamp of each row's session.
 
     A session of a key ends when the next row is more than ``gap_us`` later. Rows
     are scanned per (key, time cell), so a key with a large share of the rows
     is split by time; sessions that run across cell borders are stitched through
-    a per-(key, cell) summary that has one row per cell.
+    a per-(key, cell) summary that has one row per cell. With ``cell_us=None`` the
+    cells are sized from the data (about ``rows_per_cell`` rows of all keys per
+    cell, one small aggregate), for inputs where fixed cells would be too large.
     """
     t = F.unix_micros(F.col(ts))
-    rows = df.withColumn("_t", t).withColumn("_cell", F.floor(F.col("_t") / F.lit(cell_us)).cast("long"))
+    rows = df.withColumn("_t", t)
+    if cell_us is None:
+        rows = add_order_bucket(rows, "_t", rows_per_cell, out="_cell")
+    else:
+        rows = rows.withColumn("_cell", F.floor(F.col("_t") / F.lit(cell_us)).cast("long"))
     rows, keys = normalized_keys(rows, keys)
     part = keys + ["_cell"]
     w = Window.partitionBy(*part).orderBy("_t")
@@ -71,9 +77,9 @@ def sessionize(df: DataFrame, keys: list[str], ts: str, gap_us: int,
 
 
 def session_summary(df: DataFrame, keys: list[str], ts: str, gap_us: int, aggs: list[Column],
-                    cell_us: int = 3_600_000_000) -> DataFrame:
+                    cell_us: int | None = 3_600_000_000, rows_per_cell: int = ROWS_PER_BUCKET) -> DataFrame:
     """One row per session: keys, session_start, session_end (last + gap) and ``aggs``."""
-    tagged = sessionize(df, keys, ts, gap_us, cell_us)
+    tagged = sessionize(df, keys, ts, gap_us, cell_us, rows_per_cell)
     return (tagged.groupBy(*keys, "session_start")
             .agg(F.timestamp_micros(F.max(F.unix_micros(F.col(ts))) + F.lit(gap_us)).alias("session_end"),
                  *aggs))

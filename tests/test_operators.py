@@ -246,6 +246,8 @@ def test_sessions_stitched_across_cells_equal_single_scan(spark):
         rows.append((rng.choice(["u", "u", "u", "v"]), at(t * 1000)))
     df = spark.createDataFrame(rows, "k string, ts timestamp")
     got = session_summary(df, ["k"], "ts", 6_000_000, [F.count(F.lit(1)).alias("n")], cell_us=20_000_000)
+    adaptive = session_summary(df, ["k"], "ts", 6_000_000, [F.count(F.lit(1)).alias("n")], cell_us=None,
+                               rows_per_cell=9)
     want = []
     for key in ("u", "v"):
         times = sorted(ms(ts) for k, ts in rows if k == key)
@@ -259,6 +261,7 @@ def test_sessions_stitched_across_cells_equal_single_scan(spark):
             prev = x
         want.append((key, start, prev + 6000, count))
     assert sorted((r.k, ms(r.session_start), ms(r.session_end), r.n) for r in got.collect()) == sorted(want)
+    assert sorted((r.k, ms(r.session_start), ms(r.session_end), r.n) for r in adaptive.collect()) == sorted(want)
 
 
 def test_schema_driven_parse_and_fail_fast(spark):
