@@ -129,13 +129,21 @@ def activity_daily_unique_users(spark: SparkSession, folder: str) -> DataFrame:
             .agg(F.count_distinct("uid").alias("users")))
 
 
-def approx_unique_users_per_activity(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct uids per aid (relative error ``rsd``).
-
-    Sketches merge map-side, so no task ever holds one activity's users.
+def approx_unique_users_per_activity(spark: SparkSession, folder: str, rsd: float = 0.01,
+                                     exact_below: int = 5000) -> DataFrame:
+    """Estimated distinct uids per aid: HyperLogLog++ sketches, exact for small activities.
+
+    Sketches merge map-side, so no task ever holds one activity's users. Their
+    relative error grows at very small cardinalities (a dozen users can be off
+    by one), so activities estimated below ``exact_below`` users are counted
+    exactly; those have few distinct users, which bounds that second pass.
     """
-    recs = records.parse_activity(_log(spark, folder), records.ACTIVITY_TOPICS).filter("valid")
-    return recs.groupBy("aid").agg(F.approx_count_distinct("uid", rsd).cast("double").alias("users_est"))
+    recs = records.parse_activity(_log(spark, folder), records.ACTIVITY_TOPICS).filter("valid").select("aid", "uid")
+    est = recs.groupBy("aid").agg(F.approx_count_distinct("uid", rsd).alias("est"))
+    small = enrich.bounded_broadcast(est.filter(F.col("est") < exact_below).select("aid"))
+    exact = recs.join(small, "aid", "left_semi").groupBy("aid").agg(F.count_distinct("uid").alias("exact"))
+    return est.join(exact, "aid", "left").select(
+        "aid", F.coalesce(F.col("exact"), F.col("est")).cast("double").alias("users_est"))
 
 
 def user_activity_profile(spark: SparkSession, folder: str) -> DataFrame:

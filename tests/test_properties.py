@@ -81,3 +81,26 @@ def test_lookups_never_change_row_counts(spark, data_root):
         assert activity.user_name_lookup(spark, folder).count() == both
         assert activity.activity_service_geocode(spark, folder).count() == geo
         assert activity.activity_box_geocode(spark, folder).count() == geo
+
+
+def test_estimates_stay_within_their_bounds(spark, data_root):
+    from eventloom.operators import records
+    from eventloom.plans import traffic
+    for name in ("sf0.01", "odd"):
+        folder = os.path.join(data_root, name)
+        log = spark.read.parquet(os.path.join(folder, "activity_log.parquet"))
+        exact = dict(records.parse_activity(log, records.ACTIVITY_TOPICS).filter("valid")
+                     .groupBy("aid").agg(F.count_distinct("uid")).collect())
+        got = {r.aid: r.users_est for r in activity.approx_unique_users_per_activity(spark, folder).collect()}
+        assert set(got) == set(exact)
+        assert all(abs(got[a] - exact[a]) <= 0.05 * exact[a] for a in exact)
+        lines = spark.read.parquet(os.path.join(folder, "traffic_lines.parquet"))
+        values = {r.sensor: r.v for r in records.valid_traffic(lines, 2).groupBy("sensor")
+                  .agg(F.collect_list("car_count").alias("v")).collect()}
+        for r in traffic.approx_sensor_count_quantiles(spark, folder).collect():
+            vals = values[r.sensor]
+            n = len(vals)
+            assert r.readings == n
+            for q, v in ((0.5, r.p50), (0.95, r.p95)):
+                slack = max(1, 0.01 * n)
+                assert sum(x < v for x in vals) - slack <= q * n <= sum(x <= v for x in vals) + slack
