@@ -304,3 +304,29 @@ def map_state_sum_stream(lines: DataFrame, store: KeyedStore, checkpoint: str,
     totals = msgs.groupBy("topic", "word").agg(F.sum(F.col("n").cast("long")).alias("total"))
     return _start(totals.writeStream.outputMode("update").foreachBatch(store.foreach_batch()),
                   checkpoint, available_now)
+
+
+def fold_stream(msgs: DataFrame, key: str, fold, initial, state_schema: str, output_schema: str,
+                path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Per-key running fold with user logic, one output row per input row, in ``seq`` order.
+
+    ``fold(state, row) -> (state, output)`` takes the state tuple and a row (a
+    named tuple of ``msgs``' columns) and returns the new state and a dict for
+    ``output_schema``; ``initial(key)`` gives the state of a new key. This runs
+    Python per row, so it is for folds no built-in aggregate expresses; running
+    sums, counts and maxima use ``running_trace_stream``.
+    """
+    def run(keys, batches, state: GroupState):
+        frame = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
+        acc = tuple(state.get) if state.exists else initial(keys[0])
+        out = []
+        for row in frame.itertuples(index=False):
+            acc, emitted = fold(acc, row)
+            out.append(emitted)
+        state.update(tuple(acc))
+        yield pd.DataFrame(out)
+
+    folded = msgs.groupBy(key).applyInPandasWithState(run, output_schema, state_schema, "append",
+                                                      GroupStateTimeout.NoTimeout)
+    return _start(folded.writeStream.format("parquet").option("path", path).outputMode("append"),
+                  checkpoint, available_now)

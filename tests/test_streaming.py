@@ -345,3 +345,25 @@ def test_hash_client_writer_sends_every_entry(spark, work):
     hash_client_writer(lambda: FileHashClient(folder), pipeline_size=4)(entries.repartition(3), 0)
     written = sorted(line for name in os.listdir(folder) for line in open(os.path.join(folder, name)))
     assert written == sorted(f"h\tf{i}\t{i}\n" for i in range(25))
+
+
+def first_spelling_fold(state, row):
+    """Keep the first spelling of a case-insensitive word and add up its numbers."""
+    word, total = state
+    word = row.word if word is None else word
+    total += row.n
+    return (word, total), {"seq": row.seq, "word": word, "total": total}
+
+
+def test_user_fold_stream_reproduces_running_reduce(spark, small, work):
+    from eventloom.operators import records
+    lines = read_table(spark, small, "counter_lines")
+    staged = os.path.join(work, "staged")
+    land_in_slices(lines, staged, "seq", 3)
+    msgs = records.valid_counter(landed_stream(spark, staged + "/*", lines.schema, max_files_per_trigger=1)) \
+        .select("seq", "word", "n", F.lower("word").alias("key"))
+    out = os.path.join(work, "fold")
+    jobs.run_to_end(jobs.fold_stream(msgs, "key", first_spelling_fold, lambda key: (None, 0),
+                                     "word string, total long", "seq long, word string, total long",
+                                     out, os.path.join(work, "check")))
+    assert rows(spark.read.parquet(out)) == rows(counters.running_reduce_trace(spark, small))
