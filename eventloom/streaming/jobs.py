@@ -330,3 +330,19 @@ def fold_stream(msgs: DataFrame, key: str, fold, initial, state_schema: str, out
                                                       GroupStateTimeout.NoTimeout)
     return _start(folded.writeStream.format("parquet").option("path", path).outputMode("append"),
                   checkpoint, available_now)
+
+
+def event_sessions_stream(readings: DataFrame, path: str, checkpoint: str, gap: str = "5 seconds",
+                          delay: str = "0 seconds", available_now: bool = True) -> StreamingQuery:
+    """Per-sensor event-time sessions appended once the watermark closes them.
+
+    Spark's ``session_window`` merges readings at most ``gap`` apart per sensor;
+    late readings for closed sessions are dropped by the watermark (``delay``).
+    """
+    sessions = (readings.withWatermark("event_ts", delay)
+                .groupBy("sensor", F.session_window("event_ts", gap))
+                .agg(F.sum(F.col("car_count").cast("long")).alias("total"), F.count(F.lit(1)).alias("lines")))
+    out = sessions.select("sensor", F.col("session_window.start").alias("session_start"),
+                          F.col("session_window.end").alias("session_end"), "total", "lines")
+    return _start(out.writeStream.format("parquet").option("path", path).outputMode("append"),
+                  checkpoint, available_now)

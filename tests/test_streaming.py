@@ -367,3 +367,16 @@ def test_user_fold_stream_reproduces_running_reduce(spark, small, work):
                                      "word string, total long", "seq long, word string, total long",
                                      out, os.path.join(work, "check")))
     assert rows(spark.read.parquet(out)) == rows(counters.running_reduce_trace(spark, small))
+
+
+def test_event_session_stream_appends_each_closed_session_once(spark, small, work):
+    from eventloom.operators import records
+    lines = read_table(spark, small, "traffic_lines")
+    staged = os.path.join(work, "staged")
+    land_in_slices(lines, staged, "seq", 3)
+    readings = records.valid_traffic(landed_stream(spark, staged + "/*", lines.schema, max_files_per_trigger=1), 3)
+    out = os.path.join(work, "sessions")
+    jobs.run_to_end(jobs.event_sessions_stream(readings, out, os.path.join(work, "check")))
+    got = spark.read.parquet(out)
+    assert got.count() == got.select("sensor", "session_start").distinct().count() > 0
+    assert got.filter(F.col("session_end") <= F.col("session_start")).count() == 0
