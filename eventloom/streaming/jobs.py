@@ -346,3 +346,18 @@ def event_sessions_stream(readings: DataFrame, path: str, checkpoint: str, gap:
                           F.col("session_window.end").alias("session_end"), "total", "lines")
     return _start(out.writeStream.format("parquet").option("path", path).outputMode("append"),
                   checkpoint, available_now)
+
+
+def processing_window_stream(readings: DataFrame, keys: list[str], store: KeyedStore, checkpoint: str,
+                             size: str = "5 seconds", slide: str | None = None, time_col: str = "arrival_ts",
+                             available_now: bool = True) -> StreamingQuery:
+    """Car totals per key and arrival-time window, kept current in a keyed store.
+
+    ``time_col`` is the recorded arrival time; for live sockets stamp
+    ``current_timestamp()`` on arrival instead. Each micro-batch upserts the
+    absolute totals of the windows it changed.
+    """
+    w = F.window(time_col, size, slide) if slide else F.window(time_col, size)
+    totals = readings.groupBy(*keys, w.alias("w")).agg(F.sum(F.col("car_count").cast("long")).alias("total"))
+    out = totals.select(*keys, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "total")
+    return _start(out.writeStream.outputMode("update").foreachBatch(store.foreach_batch()), checkpoint, available_now)

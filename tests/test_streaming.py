@@ -380,3 +380,19 @@ def test_event_session_stream_appends_each_closed_session_once(spark, small, wor
     got = spark.read.parquet(out)
     assert got.count() == got.select("sensor", "session_start").distinct().count() > 0
     assert got.filter(F.col("session_end") <= F.col("session_start")).count() == 0
+
+
+def test_processing_window_streams_equal_batch(spark, small, work):
+    from eventloom.operators import records
+    from eventloom.plans import traffic
+    lines = read_table(spark, small, "traffic_lines")
+    staged = os.path.join(work, "staged")
+    land_in_slices(lines, staged, "seq", 3)
+    for keys, slide, batch in ((["sensor"], None, traffic.sensor_tumbling_sum), ([], "5 seconds", traffic.global_sliding_sum)):
+        readings = records.valid_traffic(landed_stream(spark, staged + "/*", lines.schema, max_files_per_trigger=1), 2)
+        store = KeyedStore(os.path.join(work, f"w{len(keys)}"), keys + ["window_start"])
+        size = "10 seconds" if slide else "5 seconds"
+        jobs.run_to_end(jobs.processing_window_stream(readings, keys, store, os.path.join(work, f"c{len(keys)}"),
+                                                      size, slide))
+        want = batch(spark, small)
+        assert rows(store.read(spark).select(*want.columns)) == rows(want)
