@@ -68,7 +68,7 @@ def forward(p: dict[str, np.ndarray], x: np.ndarray, doc: np.ndarray, docs: int)
 
 
 def fit(x: np.ndarray, doc: np.ndarray, y: np.ndarray, steps: int = 300, rate: float = 0.04, seed: int = 1) -> dict:
-    """Fit encoder, gated attention and classifier together by full-batch Adam; both labels weigh the same."""
+    """Fit encoder, gated attention and classifier together by full-batch Adam, so that scores are chances at the labels' own rates."""
     random = np.random.default_rng(seed)
     mean, spread = x.mean(axis=0), x.std(axis=0) + 0.02
     x = (x - mean) / spread
@@ -76,12 +76,11 @@ def fit(x: np.ndarray, doc: np.ndarray, y: np.ndarray, steps: int = 300, rate: f
               "c": (HIDDEN,), "d": ()}
     p = {k: random.normal(0, 0.3, s).astype(np.float32) if s else np.float32(0) for k, s in shapes.items()}
     first, second = {k: np.zeros(s) for k, s in shapes.items()}, {k: np.zeros(s) for k, s in shapes.items()}
-    balance = np.where(y == 1, 0.5 / max(y.mean(), 1e-9), 0.5 / max(1 - y.mean(), 1e-9)) / len(y)
-    y, balance = y.astype(np.float32), balance.astype(np.float32)
+    y = y.astype(np.float32)
     starts = np.searchsorted(doc, np.arange(len(y)))
     for step in range(1, steps + 1):
         f = forward(p, x, doc, len(y))
-        error = (f["score"] - y) * balance
+        error = (f["score"] - y) / np.float32(len(y))
         to_z = error[:, None] * p["c"]
         through = (to_z[doc] * f["h"]).sum(axis=1)
         to_logit = f["attention"] * (through - np.add.reduceat(f["attention"] * through, starts)[doc])
