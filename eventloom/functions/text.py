@@ -24,7 +24,7 @@ def _quote(sep: str) -> str:
 
 
 def split_fields(c: ColumnOrName, sep: str) -> Column:
-    """Split on a literal separator and drop trailing empty fields.
+    """Split on a one-character separator and drop trailing empty fields.
 
     An empty text gives one empty field, a text of separators only gives none,
     leading and inner empty fields are kept: ``" a  b  "`` split on a space gives
@@ -32,7 +32,7 @@ def split_fields(c: ColumnOrName, sep: str) -> Column:
     """
     s = _col(c)
     q = _quote(sep)
-    stripped = F.regexp_replace(s, "(?:" + q + ")+$", "")
+    stripped = F.rtrim(s, F.lit(sep))
     return (F.when(s == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))
             .otherwise(F.split(stripped, q, -1)))

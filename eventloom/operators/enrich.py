@@ -2,47 +2,16 @@
 
 Per-row lookups of the source jobs (a database query, a geocoding request per
 message) become left joins: the dimension is first reduced to one row per key,
-so fact rows never multiply, and a miss gives nulls.
+so fact rows never multiply, and a miss gives nulls. The joins are lazy and carry no
+hints: adaptive execution broadcasts a side by its measured size, and every run
+reads the tables as they are then.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is shipped whole to every task: at the order
-# of 100 bytes per row (keys, a name, a few numbers) that is about 50 MB. Beyond
-# it the join is a shuffled join, which adaptive execution may still turn into a
-# broadcast from measured sizes or split where a key is skewed.
-MAX_BROADCAST_ROWS = 500_000
-# Session setting that overrides the bound, e.g. for executors with more memory.
-MAX_BROADCAST_ROWS_CONF = "spark.eventloom.maxBroadcastRows"
-
-
-def bounded_broadcast(dim: DataFrame, max_rows: int | None = None,
-                      bound_source: DataFrame | None = None) -> DataFrame:
-    """Mark ``dim`` for broadcast only when a count proves it small enough.
-
-    With ``bound_source`` (a raw table that ``dim`` is reduced from, so never
-    smaller than it) only that table's rows are counted, a cheap scan without
-    columns. Otherwise ``dim`` itself is counted and kept in the block manager, so
-    the query that follows reads it instead of computing it again; lineage is
-    kept, so a lost executor only means recomputing it. A table over the bound
-    is joined by shuffle. The bound is ``max_rows``, else the session setting
-    ``spark.eventloom.maxBroadcastRows``, else ``MAX_BROADCAST_ROWS``.
-    """
-    if max_rows is None:
-        max_rows = int(dim.sparkSession.conf.get(MAX_BROADCAST_ROWS_CONF, str(MAX_BROADCAST_ROWS)))
-    if bound_source is not None:
-        return F.broadcast(dim) if bound_source.count() <= max_rows else dim
-    dim = dim.persist(StorageLevel.MEMORY_AND_DISK)
-    if dim.count() <= max_rows:
-        return F.broadcast(dim)
-    dim.unpersist()
-    return dim
-
-
 def latest_by(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
     """One row per ``key``: the row with the greatest ``order`` tuple.
 
@@ -61,12 +30,11 @@ def current_versions(dim: DataFrame, key: str = "aid", version: str = "version")
     return latest_by(dim, [key], [version])
 
 
-def lookup_join(fact: DataFrame, dim: DataFrame, on: str | list[str], columns: dict[str, str],
-                max_broadcast_rows: int | None = None, bound_source: DataFrame | None = None) -> DataFrame:
+def lookup_join(fact: DataFrame, dim: DataFrame, on: str | list[str], columns: dict[str, str]) -> DataFrame:
     """Left join ``columns`` (dimension name -> output name) of a one-row-per-key dimension."""
     keys = [on] if isinstance(on, str) else list(on)
     small = dim.select(*keys, *[F.col(src).alias(dst) for src, dst in columns.items()])
-    return fact.join(bounded_broadcast(small, max_broadcast_rows, bound_source), keys, "left")
+    return fact.join(small, keys, "left")
 
 
 # --- bounding-box reverse geocoding -------------------------------------------------
@@ -96,15 +64,14 @@ def box_grid(boxes: DataFrame, cell_deg: float = 1.0) -> DataFrame:
 
 
 def assign_box_province(df: DataFrame, boxes: DataFrame, lon: str = "longitude", lat: str = "latitude",
-                        out: str = "province", cell_deg: float = 1.0,
-                        max_broadcast_rows: int | None = None) -> DataFrame:
+                        out: str = "province", cell_deg: float = 1.0) -> DataFrame:
     """Province of the box with ``min <= coordinate < max`` on both axes.
 
     The lowest ``region_id`` wins where boxes overlap; a point outside every box
     or with a NaN coordinate gets null. Fact rows are neither multiplied nor
-    shuffled when the grid index is broadcast.
+    shuffled where adaptive execution finds the grid small enough to broadcast.
     """
-    grid = bounded_broadcast(box_grid(boxes, cell_deg), max_broadcast_rows)
+    grid = box_grid(boxes, cell_deg)
     x, y = F.col(lon), F.col(lat)
     keyed = df.withColumn("_cx", F.when(~F.isnan(x), _cell(x, cell_deg))) \
               .withColumn("_cy", F.when(~F.isnan(y), _cell(y, cell_deg)))
@@ -117,6 +84,7 @@ def assign_box_province(df: DataFrame, boxes: DataFrame, lon: str = "longitude",
 
 # --- recorded geocoding-service replies ---------------------------------------------
 
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 PROVINCE_PATH = "$.regeocode.addressComponent.province"
 
 
@@ -127,13 +95,20 @@ def reply_outcome(status: Column, body: Column) -> tuple[Column, Column]:
     (body not JSON), ``province`` (a non-empty JSON string at the province path),
     otherwise ``empty``. The province is returned only for outcome ``province``.
     """
+    # The value ends where both brackets close, so text after it fits at most one of these.
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", STRICT_JSON)
+    named = F.from_json(F.concat(F.lit('{"v":'), body, F.lit("}")), "v string", STRICT_JSON)["v"]
+    is_json = (F.size(listed) == 1) & (named.isNotNull() | (F.trim(body) == "null"))
     doc = F.try_parse_json(body)
     value = F.try_variant_get(doc, PROVINCE_PATH, "variant")
     text = F.try_variant_get(doc, PROVINCE_PATH, "string")
-    is_text = (F.schema_of_variant(value) == F.lit("STRING")) & (F.length(text) > 0)
+    # Objects that name a key twice have no variant form; the text at the path decides there.
+    plain = F.get_json_object(body, PROVINCE_PATH)
+    text = F.when(doc.isNotNull(), text).when(~plain.rlike(r"^[\[{]"), plain)
+    is_text = (doc.isNull() | (F.schema_of_variant(value) == F.lit("STRING"))) & (F.length(text) > 0)
     outcome = (F.when(status.isNull(), F.lit("timeout"))
                .when(status != 200, F.lit("http_error"))
-               .when(doc.isNull(), F.lit("bad_json"))
+               .when(~F.coalesce(is_json, F.lit(False)), F.lit("bad_json"))
                .when(F.coalesce(is_text, F.lit(False)), F.lit("province"))
                .otherwise(F.lit("empty")))
     return outcome, F.when(outcome == "province", text)
@@ -156,18 +131,10 @@ def resolve_replies(replies: DataFrame) -> DataFrame:
 
 
 def assign_service_province(df: DataFrame, resolved: DataFrame, lon: str = "longitude",
-                            lat: str = "latitude", out: str = "province",
-                            max_broadcast_rows: int | None = None,
-                            bound_source: DataFrame | None = None) -> DataFrame:
-    """Attach the province of each row's coordinates from resolved replies (null if none).
-
-    ``bound_source`` is the raw reply table when available: it has at least as
-    many rows as the resolved one, so counting it bounds the broadcast.
-    """
-    table = bounded_broadcast(
-        resolved.select(F.col("lon").alias("_lon"), F.col("lat").alias("_lat"),
-                        F.col("province").alias("_province")),
-        max_broadcast_rows, bound_source)
+                            lat: str = "latitude", out: str = "province") -> DataFrame:
+    """Attach the province of each row's coordinates from resolved replies (null if none)."""
+    table = resolved.select(F.col("lon").alias("_lon"), F.col("lat").alias("_lat"),
+                            F.col("province").alias("_province"))
     joined = df.join(table, (F.col(lon) == F.col("_lon")) & (F.col(lat) == F.col("_lat")), "left")
     cols = [c for c in df.columns if c != out]
     return joined.select(*cols, F.col("_province").alias(out))

@@ -22,8 +22,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventloom.operators.enrich import bounded_broadcast
-
 
 def _index(t: Column, step: int, offset: int) -> Column:
     """floor((t - offset) / step) for integer t, exact for negative values too."""
@@ -94,7 +92,7 @@ def classify(rows: DataFrame, t: str, order: Column, size: int, delay: int, late
              .groupBy("_kind", "_k").agg(F.min("_first").alias("_first")))
     suffix = Window.partitionBy("_kind").orderBy(F.desc("_k")) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    reach = bounded_broadcast(cells.select("_kind", "_k", F.min("_first").over(suffix).alias("_reach")))
+    reach = cells.select("_kind", "_k", F.min("_first").over(suffix).alias("_reach"))
 
     on = reach.filter(F.col("_kind") == 0).select(F.col("_k").alias("_on_k"), F.col("_reach").alias("_reach_on"))
     out = win.join(on, win["_j"] == on["_on_k"], "left")

@@ -49,7 +49,7 @@ def geo_service_counts(recs: DataFrame, replies: DataFrame) -> DataFrame:
     per (aid, event_type, point) instead of one per record.
     """
     per_point = recs.groupBy("aid", "event_type", "longitude", "latitude").agg(F.count(F.lit(1)).alias("n"))
-    located = enrich.assign_service_province(per_point, enrich.resolve_replies(replies), bound_source=replies)
+    located = enrich.assign_service_province(per_point, enrich.resolve_replies(replies))
     return located.groupBy("aid", "event_type", "province").agg(F.sum("n").cast("long").alias("counts"))
 
 
@@ -129,21 +129,14 @@ def activity_daily_unique_users(spark: SparkSession, folder: str) -> DataFrame:
             .agg(F.count_distinct("uid").alias("users")))
 
 
-def approx_unique_users_per_activity(spark: SparkSession, folder: str, rsd: float = 0.01,
-                                     exact_below: int = 5000) -> DataFrame:
-    """Estimated distinct uids per aid: HyperLogLog++ sketches, exact for small activities.
+def approx_unique_users_per_activity(spark: SparkSession, folder: str, log2_size: int = 14) -> DataFrame:
+    """Estimated distinct uids per aid from one sketch each, exact for small activities and about 1% off for large ones.
 
-    Sketches merge map-side, so no task ever holds one activity's users. Their
-    relative error grows at very small cardinalities (a dozen users can be off
-    by one), so activities estimated below ``exact_below`` users are counted
-    exactly; those have few distinct users, which bounds that second pass.
+    Sketches merge map-side, so no task ever holds one activity's users.
     """
     recs = records.parse_activity(_log(spark, folder), records.ACTIVITY_TOPICS).filter("valid").select("aid", "uid")
-    est = recs.groupBy("aid").agg(F.approx_count_distinct("uid", rsd).alias("est"))
-    small = enrich.bounded_broadcast(est.filter(F.col("est") < exact_below).select("aid"))
-    exact = recs.join(small, "aid", "left_semi").groupBy("aid").agg(F.count_distinct("uid").alias("exact"))
-    return est.join(exact, "aid", "left").select(
-        "aid", F.coalesce(F.col("exact"), F.col("est")).cast("double").alias("users_est"))
+    sketched = recs.groupBy("aid").agg(F.hll_sketch_agg("uid", log2_size).alias("sketch"))
+    return sketched.select("aid", F.hll_sketch_estimate("sketch").cast("double").alias("users_est"))
 
 
 def user_activity_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -182,7 +175,7 @@ def activity_name_enrich(spark: SparkSession, folder: str) -> DataFrame:
     recs = prov_records(_log(spark, folder), ["uid", "aid", "time_text", "event_type", "province"])
     activities = read_table(spark, folder, "activities")
     names = enrich.current_versions(activities)
-    out = enrich.lookup_join(recs, names, "aid", {"name": "activity_name"}, bound_source=activities)
+    out = enrich.lookup_join(recs, names, "aid", {"name": "activity_name"})
     return out.select(*RECORD_KEY, "uid", "aid", "activity_name", "time_text", "event_type", "province")
 
 
@@ -197,7 +190,7 @@ def activity_service_geocode(spark: SparkSession, folder: str) -> DataFrame:
     """Valid coordinate-form records with a province from recorded service replies."""
     recs = geo_records(_log(spark, folder), ["uid", "aid", "time_text", "event_type", "longitude", "latitude"])
     replies = read_table(spark, folder, "geo_replies")
-    out = enrich.assign_service_province(recs, enrich.resolve_replies(replies), bound_source=replies)
+    out = enrich.assign_service_province(recs, enrich.resolve_replies(replies))
     return out.select(*RECORD_KEY, "uid", "aid", "time_text", "event_type", "province")
 
 
@@ -211,7 +204,7 @@ def user_name_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Valid activity records with the user's name (exact uid match)."""
     recs = both_records(_log(spark, folder), ["uid"])
     users = read_table(spark, folder, "app_users")
-    return enrich.lookup_join(recs, users, "uid", {"name": "user_name"}, bound_source=users) \
+    return enrich.lookup_join(recs, users, "uid", {"name": "user_name"}) \
         .select(*RECORD_KEY, "uid", "user_name")
 
 
@@ -223,8 +216,7 @@ def enriched_records(log: DataFrame, activities: DataFrame, boxes: DataFrame) ->
     boxed = enrich.assign_box_province(recs, boxes, out="_box_province")
     located = boxed.withColumn(
         "province", F.when(F.col("form") == "geo", F.col("_box_province")).otherwise(F.col("province")))
-    named = enrich.lookup_join(located, enrich.current_versions(activities), "aid", {"name": "activity_name"},
-                               bound_source=activities)
+    named = enrich.lookup_join(located, enrich.current_versions(activities), "aid", {"name": "activity_name"})
     return named.select(*RECORD_KEY, "uid", "aid", "activity_name", "event_time", "event_type", "province",
                         utc_date(F.col("kts")).alias("event_date"))
 
@@ -309,7 +301,7 @@ def province_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
     per_point = hourly.groupBy("window_start", "window_end", "aid", "longitude", "latitude") \
         .agg(F.count(F.lit(1)).alias("n"))
     replies = read_table(spark, folder, "geo_replies")
-    located = enrich.assign_service_province(per_point, enrich.resolve_replies(replies), bound_source=replies)
+    located = enrich.assign_service_province(per_point, enrich.resolve_replies(replies))
     return located.groupBy("province", "window_start", "window_end").agg(
         F.sum("n").cast("long").alias("counts"), F.count_distinct("aid").alias("activities"))
 
@@ -351,8 +343,7 @@ def geocode_agreement(spark: SparkSession, folder: str) -> DataFrame:
     per_point = recs.groupBy("longitude", "latitude").agg(F.count(F.lit(1)).alias("n"))
     boxed = enrich.assign_box_province(per_point, read_table(spark, folder, "province_boxes"), out="box_province")
     replies = read_table(spark, folder, "geo_replies")
-    served = enrich.assign_service_province(boxed, enrich.resolve_replies(replies), out="service_province",
-                                            bound_source=replies)
+    served = enrich.assign_service_province(boxed, enrich.resolve_replies(replies), out="service_province")
     box, service = F.col("box_province"), F.col("service_province")
     outcome = (F.when(box.isNotNull() & service.isNotNull() & (box == service), F.lit("agree"))
                .when(box.isNotNull() & service.isNotNull(), F.lit("differ"))

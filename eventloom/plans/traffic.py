@@ -27,6 +27,15 @@ def readings(spark: SparkSession, folder: str, fields_required: int = 3) -> Data
     return records.valid_traffic(_lines(spark, folder), fields_required)
 
 
+def timed_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid readings whose event time lies in the years 1 to 9999.
+
+    A reading outside them has no window, and counting its time would close every
+    other window for good.
+    """
+    return readings(spark, folder, 3).filter(F.col("ts_ms").between(-62_135_596_800_000, 253_402_300_799_999))
+
+
 def _ts(col: str) -> F.Column:
     return epoch_millis_to_ts(F.col(col))
 
@@ -113,7 +122,7 @@ def sensor_processing_sessions(spark: SparkSession, folder: str, gap_us: int = 5
 def classified(spark: SparkSession, folder: str, size_ms: int, delay_ms: int, lateness_ms: int,
                slide_ms: int | None = None) -> DataFrame:
     """Valid readings with their event window (ms) and lateness status in seq order."""
-    r = readings(spark, folder, 3)
+    r = timed_readings(spark, folder)
     return lateness.classify(r, "ts_ms", F.col("seq"), size_ms, delay_ms, lateness_ms, slide_ms)
 
 
@@ -192,7 +201,7 @@ def allowed_lateness_updates(spark: SparkSession, folder: str) -> DataFrame:
 
 def window_apply_last_ts(spark: SparkSession, folder: str) -> DataFrame:
     """Per (sensor, 5 s event window): total, readings and event time of the last-arrived reading."""
-    r = readings(spark, folder, 3).withColumn("window_start", F.col("ts_ms") - F.pmod("ts_ms", F.lit(5000))) \
+    r = timed_readings(spark, folder).withColumn("window_start", F.col("ts_ms") - F.pmod("ts_ms", F.lit(5000))) \
         .withColumn("window_end", F.col("window_start") + F.lit(5000))
     out = kept_window_totals(r, [F.count(F.lit(1)).alias("readings"), F.max_by("ts_ms", "seq").alias("_last")])
     return out.select("sensor", "window_start", "window_end", "total", "readings", _ts("_last").alias("last_ts"))
@@ -207,7 +216,7 @@ def sensor_event_sessions(spark: SparkSession, folder: str, gap_ms: int = 5 * SE
     (``ts + gap - 1``). Kept readings form sessions; readings exactly one gap apart
     share a session.
     """
-    r = readings(spark, folder, 3)
+    r = timed_readings(spark, folder)
     marked = running_aggregate(r, [], ["seq"], "ts_ms", "max", "_wm", inclusive=False,
                                rows_per_bucket=rows_per_bucket, range_source=_lines(spark, folder))
     kept = marked.filter(F.col("_wm").isNull() | (F.col("_wm") < F.col("ts_ms") + F.lit(gap_ms - 1)))

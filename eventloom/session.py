@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job here relies on: UTC for all timestamp arithmetic, adaptive
@@ -49,13 +52,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Lineage is cut and stream state is kept only there, never in a machine-local
-    temporary folder. A session without the setting is a configuration error.
+    temporary folder. On a cluster, a session without the setting is a configuration error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        # One machine runs everything in local mode, so a temporary folder is shared by all there.
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="eventloom-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 

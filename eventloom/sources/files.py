@@ -41,9 +41,13 @@ def scan_gzip(spark: SparkSession, paths: str | list[str], partitions: int | Non
     return lines.repartition(n)
 
 
-def scan_csv_typed(spark: SparkSession, paths: str | list[str], schema: StructType | str) -> DataFrame:
+def scan_csv_typed(spark: SparkSession, paths: str | list[str], schema: StructType | str,
+                   multi_line: bool = False) -> DataFrame:
     """Headerless CSV rows typed by position; empty fields read as null, spaces kept.
 
+    Only a newline ends a row, so a carriage return is text. With ``multi_line`` quoted
+    texts may hold newlines too; each file is then read by one task.
+
     An unquoted empty field is null and a quoted empty field (``""``) is the empty
     string: the null marker is set to a control character that text never holds,
     so only truly empty fields become null.
@@ -53,7 +57,7 @@ def scan_csv_typed(spark: SparkSession, paths: str | list[str], schema: StructTy
             .option("nullValue", "\u0000")
             .option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false")
-            .option("mode", "FAILFAST")
+            .option("mode", "FAILFAST").option("lineSep", "\n").option("multiLine", multi_line)
             .csv(paths if isinstance(paths, str) else list(paths)))
 
 

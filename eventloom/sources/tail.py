@@ -56,7 +56,7 @@ def _list_files(filesystem, base: str, suffix: str) -> dict[str, int]:
     for info in infos:
         if info.type == fs.FileType.File and info.path.endswith(suffix):
             rel = info.path[len(base) + 1:]
-            if not any(p.startswith(("_", ".")) for p in rel.split("/")):
+            if posixpath.basename(rel) != COMPLETE_MARKER:
                 out[rel] = info.size
     return out
 

@@ -21,7 +21,7 @@ from eventloom.operators import enrich, records
 from eventloom.operators.records import GEO_TOPIC, PROV_TOPIC, RECORD_KEY
 from eventloom.plans.activity import ACTIVITY_COUNT_HASH, enriched_records, hash_entries
 from eventloom.plans.counters import WORD_TOTAL_HASH
-from eventloom.streaming.sinks import ChangelogTable, KeyedStore, MergeTable, path_exists, writer_name
+from eventloom.streaming.sinks import ChangelogTable, KeyedStore, MergeTable, stored_table, writer_name
 
 
 def _start(writer, checkpoint: str, available_now: bool, trigger_seconds: int | None = None) -> StreamingQuery:
@@ -33,10 +33,10 @@ def _start(writer, checkpoint: str, available_now: bool, trigger_seconds: int |
     return writer.start()
 
 
-def run_to_end(query: StreamingQuery, timeout_s: int = 600) -> None:
-    """Wait for an ``availableNow`` query to finish; stop it if it overruns."""
+def run_to_end(query: StreamingQuery, timeout_s: int | None = None) -> None:
+    """Wait for an ``availableNow`` query to finish; with ``timeout_s``, stop it if it overruns."""
     finished = query.awaitTermination(timeout_s)
-    if not finished:
+    if finished is False:
         query.stop()
         raise TimeoutError(f"query {query.name or query.id} did not finish in {timeout_s} s")
     if query.exception():
@@ -78,7 +78,7 @@ def activity_geo_counts_stream(log: DataFrame, replies: DataFrame, store: KeyedS
     parsed = records.parse_activity(log, (GEO_TOPIC,)).filter("valid")
     recs = dedupe_records(parsed.select(*RECORD_KEY, "kts", "aid", "event_type", "longitude", "latitude"),
                           redelivery_horizon)
-    located = enrich.assign_service_province(recs, enrich.resolve_replies(replies), bound_source=replies)
+    located = enrich.assign_service_province(recs, enrich.resolve_replies(replies))
     counts = located.groupBy("aid", "event_type", "province").agg(F.count(F.lit(1)).alias("counts"))
     def render(batch: DataFrame) -> DataFrame:
         return hash_entries(batch, ["aid", "event_type", "province"], ACTIVITY_COUNT_HASH)
@@ -110,15 +110,16 @@ def service_geocode_stream(log: DataFrame, resolver_factory, reply_store: str, o
             *RECORD_KEY, "uid", "aid", "time_text", "event_type", "longitude", "latitude")).persist()
         try:
             points = recs.select(F.col("longitude").alias("lon"), F.col("latitude").alias("lat"))
-            if path_exists(spark, reply_store):
-                stored = spark.read.parquet(reply_store).filter(F.col("batch_id") != batch_id)
+            earlier = stored_table(spark, reply_store)
+            if earlier is not None:
+                # Failed lookups are asked again, so an outage leaves no point without its province.
+                stored = earlier.filter((F.col("batch_id") != batch_id) & (F.col("status") == 200) & F.col("body").isNotNull())
                 points = points.join(stored.select("lon", "lat").distinct(), ["lon", "lat"], "left_anti")
             fresh = service.request_replies(points, resolver_factory, pool_size)
             # One request per point and batch: the batch id orders replies of a point.
             fresh = fresh.withColumn("request_id", F.lit(int(batch_id)).cast("long")) \
                          .withColumn("batch_id", F.lit(int(batch_id)))
-            (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(reply_store))
+            fresh.drop("batch_id").write.mode("overwrite").parquet(f"{reply_store.rstrip('/')}/batch_id={int(batch_id)}")
             replies = spark.read.parquet(reply_store)
             located = enrich.assign_service_province(recs, enrich.resolve_replies(replies))
             (located.select(*RECORD_KEY, "uid", "aid", "time_text", "event_type", "province")
@@ -193,7 +194,7 @@ def user_name_stream(log: DataFrame, users, out_path: str, checkpoint: str,
     def lookup(batch: DataFrame, batch_id: int) -> None:
         recs = records.valid_activity(batch, records.ACTIVITY_TOPICS, columns=["uid"])
         users = load(batch.sparkSession)
-        named = enrich.lookup_join(recs, users, "uid", {"name": "user_name"}, bound_source=users)
+        named = enrich.lookup_join(recs, users, "uid", {"name": "user_name"})
         (named.select(*RECORD_KEY, "uid", "user_name").withColumn("batch_id", F.lit(int(batch_id)))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(out_path))

@@ -15,12 +15,14 @@ adds only rows whose key no earlier batch holds.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventloom.operators.enrich import latest_by
 
 BATCH_COLUMN = "batch_id"
+RUN_COLUMN = "run_id"
 WRITER_COLUMN = "writer"
 
 
@@ -39,24 +41,51 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table under ``path``, or None while no batch has written a row."""
+    if not path_exists(spark, path):
+        return None
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return None
+
+
 class KeyedStore:
-    """Last-write-wins store of rows keyed by ``key``, written once per micro-batch."""
+    """Last-write-wins store of rows keyed by ``key``, written once per micro-batch.
+
+    Micro-batch numbers start again with a new checkpoint, so each store object that
+    writes counts as a new run, whose values win over those of all runs before it.
+    """
 
     def __init__(self, path: str, key: list[str]):
         self.path = path.rstrip("/")
         self.key = list(key)
+        self.run: int | None = None
+
+    def _next_run(self, spark: SparkSession) -> int:
+        if not path_exists(spark, self.path):
+            return 0
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
+        found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+        names = [status.getPath().getName() for status in found]
+        return 1 + max((int(n.split("=")[1]) for n in names if n.startswith(RUN_COLUMN + "=")), default=-1)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Write absolute values for the keys in ``rows``; one write per key per batch."""
-        rows.write.mode("overwrite").parquet(f"{self.path}/{BATCH_COLUMN}={int(batch_id)}")
+        if self.run is None:
+            self.run = self._next_run(rows.sparkSession)
+        rows.write.mode("overwrite").parquet(f"{self.path}/{RUN_COLUMN}={self.run}/{BATCH_COLUMN}={int(batch_id)}")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Current content: the newest value per key."""
         if not path_exists(spark, self.path):
             raise FileNotFoundError(self.path)
         stored = spark.read.parquet(self.path)
-        values = [c for c in stored.columns if c not in self.key and c != BATCH_COLUMN]
-        return latest_by(stored, self.key, [BATCH_COLUMN]).select(*self.key, *values)
+        values = [c for c in stored.columns if c not in self.key and c not in (RUN_COLUMN, BATCH_COLUMN)]
+        return latest_by(stored, self.key, [RUN_COLUMN, BATCH_COLUMN]).select(*self.key, *values)
 
     def foreach_batch(self, render=None):
         """A ``foreachBatch`` function writing (optionally rendered) update rows."""
@@ -82,11 +111,11 @@ class MergeTable:
     def merge_batch(self, rows: DataFrame, batch_id: int, writer: str = "batch") -> None:
         spark = rows.sparkSession
         fresh = rows.dropDuplicates(self.key)
-        if path_exists(spark, self.path):
+        stored = stored_table(spark, self.path)
+        if stored is not None:
             dates = [r[0] for r in fresh.select(self.date_col).distinct().collect()]
             own = (F.col(WRITER_COLUMN) == writer) & (F.col(BATCH_COLUMN) == batch_id)
-            others = (spark.read.parquet(self.path)
-                      .filter(~own & F.col(self.date_col).isin(dates))
+            others = (stored.filter(~own & F.col(self.date_col).isin(dates))
                       .select(*self.key, self.date_col))
             fresh = fresh.join(others, self.key + [self.date_col], "left_anti")
         (fresh.withColumn(WRITER_COLUMN, F.lit(writer)).withColumn(BATCH_COLUMN, F.lit(int(batch_id)))

@@ -24,25 +24,25 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventloom.functions.timefmt import epoch_millis_to_ts
 from eventloom.operators import lateness, records
-from eventloom.streaming.sinks import path_exists
+from eventloom.streaming.sinks import stored_table
 
 WINDOW_KEY = ["sensor", "window_start"]
 
 
-def _latest_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """Rows of the newest batch folder below ``batch_id`` under ``path``."""
-    if not path_exists(spark, path):
-        return None
-    stored = spark.read.parquet(path).filter(F.col("batch_id") < batch_id)
-    newest = stored.agg(F.max("batch_id")).first()[0]
-    if newest is None:
-        return None
-    return stored.filter(F.col("batch_id") == newest).drop("batch_id")
+def _latest_before(spark: SparkSession, path: str, batch_id: int, batches: str) -> DataFrame | None:
+    """Rows under ``path`` of the newest batch below ``batch_id`` that ``batches`` lists as finished.
+
+    ``batches`` has a row for every finished batch, so a batch that left no row under
+    ``path`` gives an empty table, not the rows of an older batch.
+    """
+    finished = stored_table(spark, batches)
+    newest = finished.filter(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0] if finished is not None else None
+    return None if newest is None else spark.read.parquet(path).filter(F.col("batch_id") == newest).drop("batch_id")
 
 
 def _write(df: DataFrame, path: str, batch_id: int) -> None:
-    (df.withColumn("batch_id", F.lit(int(batch_id))).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+    """Replace the batch's rows; its folder has a file with the columns even without rows."""
+    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={int(batch_id)}")
 
 
 def exact_window_totals_stream(lines: DataFrame, out_path: str, state_path: str, checkpoint: str,
@@ -60,7 +60,7 @@ def exact_window_totals_stream(lines: DataFrame, out_path: str, state_path: str,
         spark = batch.sparkSession
         rows = records.valid_traffic(batch, 3).select("seq", "sensor", "car_count", "ts_ms").persist()
         try:
-            carry_row = _latest_before(spark, carry_path, batch_id)
+            carry_row = _latest_before(spark, carry_path, batch_id, carry_path)
             carry = carry_row.first()["high"] if carry_row is not None else None
             cls = lateness.classify(rows, "ts_ms", F.col("seq"), size_ms, delay_ms, 0)
             kept = cls.filter(F.col("status") == "on_time")
@@ -68,7 +68,7 @@ def exact_window_totals_stream(lines: DataFrame, out_path: str, state_path: str,
                 kept = kept.filter(F.lit(carry - delay_ms) < F.col("window_end") - 1)
             added = kept.groupBy("sensor", "window_start").agg(
                 F.sum(F.col("car_count").cast("long")).alias("total"), F.count(F.lit(1)).alias("readings"))
-            previous = _latest_before(spark, open_path, batch_id)
+            previous = _latest_before(spark, open_path, batch_id, carry_path)
             merged = added if previous is None else previous.unionByName(added)
             merged = merged.groupBy(*WINDOW_KEY).agg(F.sum("total").alias("total"),
                                                      F.sum("readings").alias("readings"))
@@ -97,9 +97,10 @@ def exact_window_totals_stream(lines: DataFrame, out_path: str, state_path: str,
 def read_window_totals(spark: SparkSession, out_path: str, state_path: str | None = None,
                        size_ms: int = 60_000) -> DataFrame:
     """Emitted windows; with ``state_path``, windows still open at the end are added (input declared complete)."""
-    emitted = spark.read.parquet(out_path).drop("batch_id") if path_exists(spark, out_path) else None
+    emitted = stored_table(spark, out_path)
+    emitted = emitted.drop("batch_id") if emitted is not None else None
     if state_path is not None:
-        newest = _latest_before(spark, f"{state_path}/open", 1 << 62)
+        newest = _latest_before(spark, f"{state_path}/open", 1 << 62, f"{state_path}/carry")
         if newest is not None:
             emitted = newest if emitted is None else emitted.unionByName(newest)
     return emitted.select("sensor", epoch_millis_to_ts(F.col("window_start")).alias("window_start"),
@@ -125,7 +126,7 @@ def exact_lateness_stream(lines: DataFrame, emit_path: str, side_path: str, stat
         spark = batch.sparkSession
         rows = records.valid_traffic(batch, 3).select("seq", "sensor", "car_count", "ts_ms").persist()
         try:
-            carry_row = _latest_before(spark, carry_path, batch_id)
+            carry_row = _latest_before(spark, carry_path, batch_id, carry_path)
             high_prev = carry_row.first()["high"] if carry_row is not None else None
             cls = lateness.classify(rows, "ts_ms", F.col("seq"), size_ms, delay_ms, lateness_ms)
             last = F.col("window_end") - 1
@@ -142,7 +143,7 @@ def exact_lateness_stream(lines: DataFrame, emit_path: str, side_path: str, stat
                    .select("seq", "sensor", "car_count", "ts_ms", "window_start"), side_path, batch_id)
 
             counted = cls.filter(F.col("status") != "too_late")
-            prev = _latest_before(spark, wins_path, batch_id)
+            prev = _latest_before(spark, wins_path, batch_id, carry_path)
             if prev is None:
                 prev = spark.createDataFrame([], "sensor string, window_start long, total long, fired boolean")
             per_window = counted.groupBy(*keys).agg(
@@ -195,7 +196,7 @@ def exact_lateness_stream(lines: DataFrame, emit_path: str, side_path: str, stat
 def read_lateness_emissions(spark: SparkSession, emit_path: str, state_path: str, size_ms: int = 5_000) -> DataFrame:
     """All emissions, plus a final one (null emit_seq) for windows never fired when input ended."""
     emitted = spark.read.parquet(emit_path).drop("batch_id")
-    state = _latest_before(spark, f"{state_path}/windows", 1 << 62)
+    state = _latest_before(spark, f"{state_path}/windows", 1 << 62, f"{state_path}/carry")
     if state is not None:
         never = state.filter(~F.col("fired")).select(
             *WINDOW_KEY, F.lit(None).cast("long").alias("emit_seq"), "total")

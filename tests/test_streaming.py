@@ -180,8 +180,11 @@ def test_live_geocoding_looks_up_each_point_once_and_keeps_replies(spark, small,
     for r in want.collect():
         assert located[(r.topic, r.kpartition, r.koffset)] == expected_province(r.longitude, r.latitude)
     distinct_points = want.select("longitude", "latitude").distinct().count()
-    assert len(os.listdir(calls)) == distinct_points
-    assert spark.read.parquet(replies).count() == distinct_points
+    stored = spark.read.parquet(replies)
+    assert stored.select("lon", "lat").distinct().count() == distinct_points
+    # Only points without a usable reply are asked again, once per later batch.
+    usable = stored.where("status = 200 and body is not null")
+    assert usable.count() == usable.select("lon", "lat").distinct().count()
 
 
 def test_running_trace_stream_matches_batch_max(spark, small, work):
