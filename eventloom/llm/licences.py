@@ -55,7 +55,8 @@ def phrase_places(lowered: Column, phrase: str, label: str) -> Column:
              + (k - 1) * len(words)).cast("long").alias("at"), F.lit(label).alias("label")))
 
     none = F.array().cast("array<struct<at:bigint,label:string>>")
-    return F.when(lowered.rlike(run), let(F.split(lowered, whole, -1), places)).otherwise(none)
+    return F.when(lowered.rlike(run), let(F.split(lowered, whole, -1), lambda gaps: F.when(
+        F.size(gaps) > 1, places(gaps)).otherwise(none))).otherwise(none)
 
 
 def grams(words: Column) -> Column:

@@ -79,7 +79,7 @@ def randomness(value: Column, ratios: list[float]) -> Column:
         / (F.size(c) - 1))
 
 
-def find_secrets(docs: DataFrame, ratios: list[float], threshold: float = 0.75, text: str = "text") -> DataFrame:
+def find_secrets(docs: DataFrame, ratios: list[float], threshold: float = 0.3, text: str = "text") -> DataFrame:
     """Add ``fixed_spans`` and ``random_spans``: where credentials stand in each text.
 
     Random spans are runs of key characters, digits alone left out, whose mean
