@@ -52,14 +52,15 @@ def with_fields(df: DataFrame, text_col: str, sep: str, out: str = "_f") -> Data
 
 
 def parse_activity(log: DataFrame, topics: tuple[str, ...] | None = ACTIVITY_TOPICS,
-                   require_time: bool = False) -> DataFrame:
+                   require_time: bool = False, require_point: bool = True) -> DataFrame:
     """Parse activity messages into typed columns plus a ``valid`` flag.
 
     The line form follows the topic: ``act.geo`` is the 7-field form, ``act.prov``
     the 5-field form, and ``act.audit`` the 7-field form when the line has at least
     seven fields. Text fields are kept verbatim. ``event_time`` is field 3 read as
     UTC, null when it is not a real date-time; with ``require_time`` such a line is
-    invalid. Rows are not deduplicated here.
+    invalid. Coordinates that are no numbers make a line invalid unless
+    ``require_point`` is false. Rows are not deduplicated here.
     """
     if topics is not None:
         log = log.filter(F.col("topic").isin(list(topics)))
@@ -72,7 +73,8 @@ def parse_activity(log: DataFrame, topics: tuple[str, ...] | None = ACTIVITY_TOP
     lon = to_double(field(f, 6))
     lat = to_double(field(f, 7))
     event_time = parse_datetime(field(f, 3))
-    valid = (F.when(is_geo, (n >= GEO_FIELDS) & lon.isNotNull() & lat.isNotNull())
+    placed = lon.isNotNull() & lat.isNotNull() if require_point else F.lit(True)
+    valid = (F.when(is_geo, (n >= GEO_FIELDS) & placed)
              .otherwise(n >= PROV_FIELDS)) & event_type.isNotNull()
     if require_time:
         valid = valid & event_time.isNotNull()
@@ -93,13 +95,13 @@ def parse_activity(log: DataFrame, topics: tuple[str, ...] | None = ACTIVITY_TOP
 
 def valid_activity(log: DataFrame, topics: tuple[str, ...] | None = ACTIVITY_TOPICS,
                    require_time: bool = False, columns: list[str] | None = None,
-                   dedupe: bool = True) -> DataFrame:
+                   dedupe: bool = True, require_point: bool = True) -> DataFrame:
     """Valid activity records, one per broker record, projected to ``columns``.
 
     The projection happens before deduplication so the shuffle carries only the
     columns the caller needs; copies are identical, so filtering first is safe.
     """
-    parsed = parse_activity(log, topics, require_time).filter("valid")
+    parsed = parse_activity(log, topics, require_time, require_point).filter("valid")
     cols = RECORD_KEY + [c for c in (columns or []) if c not in RECORD_KEY]
     out = parsed.select(*cols)
     return distinct_records(out) if dedupe else out

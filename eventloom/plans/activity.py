@@ -36,8 +36,9 @@ def prov_records(log: DataFrame, columns: list[str], require_time: bool = False)
     return records.valid_activity(log, (PROV_TOPIC,), require_time, columns)
 
 
-def both_records(log: DataFrame, columns: list[str], require_time: bool = False) -> DataFrame:
-    return records.valid_activity(log, records.ACTIVITY_TOPICS, require_time, columns)
+def both_records(log: DataFrame, columns: list[str], require_time: bool = False, dedupe: bool = True) -> DataFrame:
+    """Valid records of both line forms for jobs that read no coordinates, which may then be anything."""
+    return records.valid_activity(log, records.ACTIVITY_TOPICS, require_time, columns, dedupe, require_point=False)
 
 
 # --- counts ------------------------------------------------------------------------
@@ -124,7 +125,7 @@ def top_activities_per_province(spark: SparkSession, folder: str, k: int = 3) ->
 
 def activity_daily_unique_users(spark: SparkSession, folder: str) -> DataFrame:
     """Exact distinct uids per (aid, UTC event day). Copies cannot change a distinct count."""
-    recs = records.parse_activity(_log(spark, folder), records.ACTIVITY_TOPICS, require_time=True).filter("valid")
+    recs = both_records(_log(spark, folder), ["uid", "aid", "event_time"], require_time=True, dedupe=False)
     return (recs.groupBy("aid", utc_date(F.col("event_time")).alias("event_date"))
             .agg(F.count_distinct("uid").alias("users")))
 
@@ -134,7 +135,7 @@ def approx_unique_users_per_activity(spark: SparkSession, folder: str, log2_size
 
     Sketches merge map-side, so no task ever holds one activity's users.
     """
-    recs = records.parse_activity(_log(spark, folder), records.ACTIVITY_TOPICS).filter("valid").select("aid", "uid")
+    recs = both_records(_log(spark, folder), ["aid", "uid"], dedupe=False)
     sketched = recs.groupBy("aid").agg(F.hll_sketch_agg("uid", log2_size).alias("sketch"))
     return sketched.select("aid", F.hll_sketch_estimate("sketch").cast("double").alias("users_est"))
 
@@ -406,13 +407,13 @@ SELECT province, rank, aid, counts FROM r WHERE rank <= 3"""
 
 DAILY_UNIQUE_USERS_SQL = _with(ACTIVITY_PARSED_CTE) + """
 SELECT aid, CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS event_date, count(DISTINCT uid)::BIGINT AS users
-FROM act WHERE valid AND event_time IS NOT NULL AND topic IN ('act.geo', 'act.prov') GROUP BY ALL"""
+FROM act WHERE complete AND event_time IS NOT NULL AND topic IN ('act.geo', 'act.prov') GROUP BY ALL"""
 
 USER_PROFILE_SQL = _with(ACTIVITY_PARSED_CTE) + """,
 p AS (SELECT uid, count(*)::BIGINT AS records, count(DISTINCT aid)::BIGINT AS activities,
              count(*) FILTER (WHERE topic = 'act.geo')::BIGINT AS geo_records,
              min(kts) AS first_kts, max(kts) AS last_kts
-      FROM act WHERE valid AND topic IN ('act.geo', 'act.prov') GROUP BY uid)
+      FROM act WHERE complete AND topic IN ('act.geo', 'act.prov') GROUP BY uid)
 SELECT p.uid, u.name AS user_name, records, activities, geo_records, first_kts, last_kts
 FROM p LEFT JOIN app_users u ON p.uid = u.uid"""
 
@@ -441,7 +442,7 @@ SELECT lon, lat, replies::BIGINT AS replies, outcome, province FROM rep_resolved
 
 USER_NAME_LOOKUP_SQL = _with(ACTIVITY_PARSED_CTE) + """
 SELECT a.topic, a.kpartition, a.koffset, a.uid, u.name AS user_name
-FROM act a LEFT JOIN app_users u ON a.uid = u.uid WHERE a.valid AND a.topic IN ('act.geo', 'act.prov')"""
+FROM act a LEFT JOIN app_users u ON a.uid = u.uid WHERE a.complete AND a.topic IN ('act.geo', 'act.prov')"""
 
 ENRICHED_TABLE_SQL = _with(ACTIVITY_PARSED_CTE, CURRENT_NAMES_CTE, BOX_PROVINCE_CTE) + """
 SELECT a.topic, a.kpartition, a.koffset, a.uid, a.aid, n.name AS activity_name, a.event_time, a.event_type,
@@ -469,12 +470,12 @@ FROM activity_log WHERE topic IN ('act.geo', 'act.prov')"""
 HOURLY_COUNTS_SQL = _with(ACTIVITY_PARSED_CTE) + """
 SELECT aid, event_type, """ + bucket_sql("event_time", 3_600_000_000) + """ AS window_start,
        """ + bucket_sql("event_time", 3_600_000_000) + """ + INTERVAL 1 HOUR AS window_end, count(*)::BIGINT AS counts
-FROM act WHERE valid AND event_time IS NOT NULL AND topic IN ('act.geo', 'act.prov') GROUP BY ALL"""
+FROM act WHERE complete AND event_time IS NOT NULL AND topic IN ('act.geo', 'act.prov') GROUP BY ALL"""
 
 SLIDING_COUNTS_SQL = _with(ACTIVITY_PARSED_CTE) + """,
 w AS (SELECT uid, event_type, """ + bucket_sql("event_time", 7_200_000_000, "k") + """ AS window_start
       FROM act, range(3) t(k)
-      WHERE valid AND event_time IS NOT NULL AND topic IN ('act.geo', 'act.prov'))
+      WHERE complete AND event_time IS NOT NULL AND topic IN ('act.geo', 'act.prov'))
 SELECT event_type, window_start, window_start + INTERVAL 6 HOUR AS window_end,
        count(*)::BIGINT AS counts, count(DISTINCT uid)::BIGINT AS users
 FROM w GROUP BY ALL"""
@@ -488,7 +489,7 @@ WHERE a.valid AND a.event_time IS NOT NULL AND a.topic = 'act.geo' GROUP BY ALL"
 
 LATENESS_REPORT_SQL = _with(ACTIVITY_PARSED_CTE) + """,
 v AS (SELECT topic, kpartition, koffset, kts, event_time, epoch_us(event_time) AS t FROM act
-      WHERE valid AND event_time IS NOT NULL AND topic IN ('act.geo', 'act.prov')),
+      WHERE complete AND event_time IS NOT NULL AND topic IN ('act.geo', 'act.prov')),
 m AS (SELECT *, max(t) OVER (ORDER BY kts, topic, kpartition, koffset
                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 1200000000 AS wm,
              t - (t % 3600000000) + 3600000000 - 1 AS last FROM v)
@@ -498,7 +499,7 @@ SELECT topic, kpartition, koffset, event_time,
 FROM m"""
 
 USER_SESSIONS_SQL = _with(ACTIVITY_PARSED_CTE) + """,
-v AS (SELECT uid, aid, event_time FROM act WHERE valid AND event_time IS NOT NULL AND topic IN ('act.geo', 'act.prov')),
+v AS (SELECT uid, aid, event_time FROM act WHERE complete AND event_time IS NOT NULL AND topic IN ('act.geo', 'act.prov')),
 g AS (SELECT *, CASE WHEN lag(event_time) OVER (PARTITION BY uid ORDER BY event_time) IS NULL
                       OR event_time - lag(event_time) OVER (PARTITION BY uid ORDER BY event_time) > INTERVAL 30 MINUTE
                  THEN 1 ELSE 0 END AS brk FROM v),
@@ -509,7 +510,7 @@ FROM s GROUP BY uid, sid"""
 
 LATE_HOURLY_COUNTS_SQL = _with(ACTIVITY_PARSED_CTE) + """,
 v AS (SELECT topic, kpartition, koffset, kts, aid, event_type, epoch_us(event_time) AS t FROM act
-      WHERE valid AND event_time IS NOT NULL AND topic IN ('act.geo', 'act.prov')),
+      WHERE complete AND event_time IS NOT NULL AND topic IN ('act.geo', 'act.prov')),
 m AS (SELECT *, max(t) OVER (ORDER BY kts, topic, kpartition, koffset
                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 1200000000 AS wm,
              t - (t % 3600000000) AS ws FROM v)

@@ -39,6 +39,8 @@ act_raw AS (
   SELECT *,
          coalesce(event_type IS NOT NULL AND CASE WHEN is_geo THEN len(f) >= 7 AND lon IS NOT NULL AND lat IS NOT NULL
                                             ELSE len(f) >= 5 END, false) AS valid,
+         -- as valid, but the coordinates may be anything
+         event_type IS NOT NULL AND len(f) >= CASE WHEN is_geo THEN 7 ELSE 5 END AS complete,
          CASE WHEN NOT is_geo THEN f[5] END AS province
   FROM act_typed
 )"""

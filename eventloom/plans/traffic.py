@@ -149,6 +149,19 @@ def sensor_event_sliding(spark: SparkSession, folder: str) -> DataFrame:
     return kept_window_totals(cls)
 
 
+def rank_sensors(totals: DataFrame, most: int = 3) -> DataFrame:
+    """The sensors with the highest ``total`` of each window, ties by sensor."""
+    order = Window.partitionBy("window_start", "window_end").orderBy(F.desc("total"), "sensor")
+    return (totals.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= most)
+            .select("window_start", "window_end", "rank", "sensor", "total"))
+
+
+def busiest_sensors_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The three busiest sensors of the last 10 s, every 5 s of event time, under a 2 s watermark delay."""
+    cls = classified(spark, folder, 10 * SECOND_MS, 2 * SECOND_MS, 0, 5 * SECOND_MS).filter(F.col("status") == "on_time")
+    return rank_sensors(kept_window_totals(cls))
+
+
 def sensor_minute_stream_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per-sensor 1 min event-time totals under a 10 s watermark delay; late readings dropped."""
     cls = classified(spark, folder, 60 * SECOND_MS, 10 * SECOND_MS, 0).filter(F.col("status") == "on_time")
@@ -308,6 +321,14 @@ w AS (SELECT *, ts_ms - (ts_ms % 2000) + CASE WHEN ts_ms % 2000 < 0 THEN -2000 E
 SELECT sensor, {ms_ts_sql('ws')} AS window_start, {ms_ts_sql('ws + 6000')} AS window_end, sum(car_count)::BIGINT AS total
 FROM w WHERE ts_ms < ws + 6000 AND (prev_max IS NULL OR ws + 6000 - 1 > prev_max) GROUP BY sensor, ws"""
 
+BUSIEST_SENSORS_SQL = f"""WITH {TRAFFIC_PARSED_CTE},
+m AS (SELECT *, max(ts_ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 2000 AS wm FROM tr3),
+w AS (SELECT *, ts_ms - (ts_ms % 5000) + CASE WHEN ts_ms % 5000 < 0 THEN -5000 ELSE 0 END - k * 5000 AS ws
+      FROM m, range(2) t(k)),
+s AS (SELECT sensor, ws, sum(car_count)::BIGINT AS total FROM w WHERE wm IS NULL OR wm < ws + 10000 - 1 GROUP BY sensor, ws),
+r AS (SELECT *, row_number() OVER (PARTITION BY ws ORDER BY total DESC, sensor) AS rank FROM s)
+SELECT {ms_ts_sql('ws')} AS window_start, {ms_ts_sql('ws + 10000')} AS window_end, rank, sensor, total FROM r WHERE rank <= 3"""
+
 DROP_LATE_SQL = f"""WITH {TRAFFIC_PARSED_CTE}, {_lateness_cte(5000, 2000, 0)}
 SELECT seq, sensor, car_count, {ms_ts_sql('ts_ms')} AS event_ts FROM cls WHERE status = 'on_time'"""
 

@@ -192,7 +192,7 @@ def user_name_stream(log: DataFrame, users, out_path: str, checkpoint: str,
     load = parquet_table_loader(users) if isinstance(users, str) else users
 
     def lookup(batch: DataFrame, batch_id: int) -> None:
-        recs = records.valid_activity(batch, records.ACTIVITY_TOPICS, columns=["uid"])
+        recs = records.valid_activity(batch, records.ACTIVITY_TOPICS, columns=["uid"], require_point=False)
         users = load(batch.sparkSession)
         named = enrich.lookup_join(recs, users, "uid", {"name": "user_name"})
         (named.select(*RECORD_KEY, "uid", "user_name").withColumn("batch_id", F.lit(int(batch_id)))

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from eventloom.plans import activity, counters, text, traffic
+from eventloom.plans import activity, behaviour, counters, text, traffic
 
 from .compare import assert_same, duck
 
@@ -36,6 +36,12 @@ CASES = [
     (activity, "broker_topic_read", "TOPIC_READ_SQL"),
     (activity, "activity_late_hourly_counts", "LATE_HOURLY_COUNTS_SQL"),
     (activity, "geocode_agreement", "GEOCODE_AGREEMENT_SQL"),
+    (behaviour, "activity_conversion_funnel", "CONVERSION_FUNNEL_SQL"),
+    (behaviour, "activity_retention", "RETENTION_SQL"),
+    (behaviour, "activity_version_usage", "VERSION_USAGE_SQL"),
+    (behaviour, "geocode_retry_list", "GEOCODE_RETRY_SQL"),
+    (behaviour, "user_flood_watch", "FLOOD_WATCH_SQL"),
+    (traffic, "busiest_sensors_stream", "BUSIEST_SENSORS_SQL"),
     (traffic, "parse_traffic_records", "PARSE_TRAFFIC_SQL"),
     (traffic, "group_sum", "GROUP_SUM_SQL"),
     (traffic, "global_reduce", "GLOBAL_REDUCE_SQL"),

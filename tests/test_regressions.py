@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from eventloom.functions.text import split_fields
 from eventloom.operators.enrich import reply_outcome
-from eventloom.plans import traffic
+from eventloom.plans import activity, behaviour, traffic
 from eventloom.sources import files
 from eventloom.streaming.sinks import KeyedStore
 
@@ -78,3 +78,18 @@ def test_a_new_run_replaces_values_of_the_runs_before(spark, scratch):
         first.write_batch(spark.createDataFrame([("a", n)], "k string, n int"), batch)
     KeyedStore(path, ["k"]).write_batch(spark.createDataFrame([("a", 4)], "k string, n int"), 0)
     assert [tuple(r) for r in first.read(spark).select("k", "n").collect()] == [("a", 4)]
+
+
+def test_jobs_that_read_no_coordinates_keep_records_with_unusable_ones(spark, tmp_path):
+    # Messages made up for the test: the second one has no number as longitude.
+    rows = [("act.geo", 0, 0, "u1,A1,2026-03-02 10:00:00,1,,12.5,30.5"), ("act.geo", 0, 1, "u2,A1,2026-03-02 10:30:00,2,,abc,30.5"),
+            ("act.prov", 0, 0, "u1,A1,2026-03-02 10:45:00,2,P"), ("act.geo", 0, 2, "u1,A1,2026-03-02 10:50:00,1,P")]
+    log = spark.createDataFrame(rows, "topic string, kpartition int, koffset long, line string").selectExpr(
+        "topic", "kpartition", "koffset", "timestamp_seconds(1772449200 + koffset) AS kts", "'' AS msg_key", "line")
+    log.write.parquet(str(tmp_path / "activity_log.parquet"))
+    hourly = activity.hourly_activity_counts(spark, str(tmp_path)).groupBy("event_type").sum("counts").collect()
+    assert {tuple(r) for r in hourly} == {(1, 1), (2, 2)}
+    assert [tuple(r) for r in activity.approx_unique_users_per_activity(spark, str(tmp_path)).collect()] == [("A1", 2.0)]
+    funnel = behaviour.activity_conversion_funnel(spark, str(tmp_path)).collect()
+    assert [tuple(r) for r in funnel] == [("A1", 1, 1, 0, 0)]
+    assert activity.activity_type_counts_upsert(spark, str(tmp_path)).count() == 1
