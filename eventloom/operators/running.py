@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 # Target rows per order bucket; a key's rows are cut into pieces of about this size.
 ROWS_PER_BUCKET = 1_000_000
+# Ranges of equally many rows that buckets are laid out in.
+RANGES = 64
 
 _AGG = {
     "sum": (F.sum, F.sum),
@@ -34,23 +36,35 @@ def add_order_bucket(df: DataFrame, lead: str, rows_per_bucket: int = ROWS_PER_B
                      out: str = "_bucket", range_source: DataFrame | None = None) -> DataFrame:
     """Add a bucket number that never decreases as ``lead`` increases.
 
-    Buckets are equal-width ranges of ``lead`` sized from one small aggregate
-    (min, max, count), so every bucket holds about ``rows_per_bucket`` rows when
-    values are spread evenly. Only monotonicity matters for correctness, so the
-    range may come from ``range_source``, any superset of the rows (such as the
-    raw table's column, a one-column scan), instead of the derived rows.
+    Approximate quantiles from one small aggregate cut the values into ranges of equally
+    many rows, and each range is cut into buckets of equal width, so a few far-off values
+    do not push all others into one bucket. Only monotonicity matters for correctness, so
+    the quantiles may come from ``range_source``, any table with the same column and a
+    like spread (such as the raw table, a one-column scan), instead of the derived rows.
     """
     kind = "timestamp" if df.schema[lead].dataType.typeName() in ("timestamp", "timestamp_ntz") else "long"
     value = _lead_value(F.col(lead), kind)
     source = range_source.select(lead) if range_source is not None else df
-    stats = source.agg(F.min(value).alias("lo"), F.max(value).alias("hi"),
-                       F.count(F.lit(1)).alias("n")).first()
-    if not stats or not stats["n"] or stats["lo"] is None:
+    stats = source.agg(F.min(value).alias("lo"), F.max(value).alias("hi"), F.count(value).alias("n"),
+                       F.percentile_approx(value, [i / RANGES for i in range(1, RANGES)]).alias("cuts")).first()
+    buckets = math.ceil(stats["n"] / max(1, rows_per_bucket))
+    if buckets <= 1:
         return df.withColumn(out, F.lit(0).cast("long"))
-    buckets = max(1, math.ceil(stats["n"] / max(1, rows_per_bucket)))
-    width = max(1, math.ceil((stats["hi"] - stats["lo"] + 1) / buckets))
-    return df.withColumn(
-        out, F.expr(f"cast((({_sql_value(lead, kind)}) - ({stats['lo']}L)) div {width}L as bigint)"))
+    parts = min(RANGES, buckets)
+    inner = [stats["cuts"][i * RANGES // parts - 1] for i in range(1, parts)]
+    edges = sorted({stats["lo"], *inner, stats["hi"] + 1})
+    each = math.ceil(buckets / parts)
+    ranges = [(low, max(1, math.ceil((high - low) / each)), i * each) for i, (low, high) in enumerate(zip(edges, edges[1:]))]
+    return df.withColumn(out, F.expr(_bucket_sql(_sql_value(lead, kind), ranges)))
+
+
+def _bucket_sql(value: str, ranges: list[tuple[int, int, int]]) -> str:
+    """Bucket of ``value`` by ranges ``(low, width, first bucket)``, found by halving."""
+    if len(ranges) == 1:
+        low, width, first = ranges[0]
+        return f"({first}L + ({value} - ({low}L)) div {width}L)"
+    half = len(ranges) // 2
+    return f"if({value} < {ranges[half][0]}L, {_bucket_sql(value, ranges[:half])}, {_bucket_sql(value, ranges[half:])})"
 
 
 def _sql_value(name: str, kind: str) -> str:

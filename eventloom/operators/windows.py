@@ -30,20 +30,22 @@ def windowed_sum(df: DataFrame, keys: list[str], ts: str, value: str, size: str,
 
 
 def sessionize(df: DataFrame, keys: list[str], ts: str, gap_us: int,
-               cell_us: int | None = 3_600_000_000, rows_per_cell: int = ROWS_PER_BUCKET) -> DataFrame:
+               cell_us: int | None = None, rows_per_cell: int = ROWS_PER_BUCKET,
+               range_source: DataFrame | None = None) -> DataFrame:
     """Add ``session_start``: the first timestamp of each row's session.
 
     A session of a key ends when the next row is more than ``gap_us`` later. Rows
     are scanned per (key, time cell), so a key with a large share of the rows
     is split by time; sessions that run across cell borders are stitched through
-    a per-(key, cell) summary that has one row per cell. With ``cell_us=None`` the
-    cells are sized from the data (about ``rows_per_cell`` rows of all keys per
-    cell, one small aggregate), for inputs where fixed cells would be too large.
+    a per-(key, cell) summary that has one row per cell. Cells are sized from the
+    data, about ``rows_per_cell`` rows of all keys each, by the times in column ``ts`` of
+    ``range_source`` or of the rows themselves; ``cell_us`` sets a fixed length instead.
     """
     t = F.unix_micros(F.col(ts))
     rows = df.withColumn("_t", t)
     if cell_us is None:
-        rows = add_order_bucket(rows, "_t", rows_per_cell, out="_cell")
+        times = range_source.select(t.alias("_t")) if range_source is not None else None
+        rows = add_order_bucket(rows, "_t", rows_per_cell, out="_cell", range_source=times)
     else:
         rows = rows.withColumn("_cell", F.floor(F.col("_t") / F.lit(cell_us)).cast("long"))
     rows, keys = normalized_keys(rows, keys)
@@ -77,9 +79,10 @@ def sessionize(df: DataFrame, keys: list[str], ts: str, gap_us: int,
 
 
 def session_summary(df: DataFrame, keys: list[str], ts: str, gap_us: int, aggs: list[Column],
-                    cell_us: int | None = 3_600_000_000, rows_per_cell: int = ROWS_PER_BUCKET) -> DataFrame:
+                    cell_us: int | None = None, rows_per_cell: int = ROWS_PER_BUCKET,
+               range_source: DataFrame | None = None) -> DataFrame:
     """One row per session: keys, session_start, session_end (last + gap) and ``aggs``."""
-    tagged = sessionize(df, keys, ts, gap_us, cell_us, rows_per_cell)
+    tagged = sessionize(df, keys, ts, gap_us, cell_us, rows_per_cell, range_source)
     return (tagged.groupBy(*keys, "session_start")
             .agg(F.timestamp_micros(F.max(F.unix_micros(F.col(ts))) + F.lit(gap_us)).alias("session_end"),
                  *aggs))

@@ -359,7 +359,8 @@ def user_activity_sessions(spark: SparkSession, folder: str, gap_us: int = 30 *
     recs = both_records(_log(spark, folder), ["uid", "aid", "event_time"], require_time=True)
     return windows.session_summary(
         recs, ["uid"], "event_time", gap_us,
-        [F.count(F.lit(1)).alias("records"), F.count_distinct("aid").alias("activities")]) \
+        [F.count(F.lit(1)).alias("records"), F.count_distinct("aid").alias("activities")],
+        range_source=_log(spark, folder).select(F.col("kts").alias("event_time"))) \
         .select("uid", "session_start", "session_end", "records", "activities")
 
 

@@ -114,7 +114,7 @@ def sensor_processing_sessions(spark: SparkSession, folder: str, gap_us: int = 5
     return windows.session_summary(
         r, ["sensor"], "arrival_ts", gap_us,
         [F.sum(F.col("car_count").cast("long")).alias("total"), F.count(F.lit(1)).alias("lines")],
-        cell_us=60_000_000).select("sensor", "session_start", "session_end", "total", "lines")
+        range_source=_lines(spark, folder)).select("sensor", "session_start", "session_end", "total", "lines")
 
 
 # --- event-time windows with watermark lateness ------------------------------------
@@ -236,7 +236,7 @@ def sensor_event_sessions(spark: SparkSession, folder: str, gap_ms: int = 5 * SE
     return windows.session_summary(
         kept, ["sensor"], "event_ts", gap_ms * 1000,
         [F.sum(F.col("car_count").cast("long")).alias("total"), F.count(F.lit(1)).alias("lines")],
-        cell_us=60_000_000).select("sensor", "session_start", "session_end", "total", "lines")
+        range_source=_lines(spark, folder).select(F.col("arrival_ts").alias("event_ts"))).select("sensor", "session_start", "session_end", "total", "lines")
 
 
 # --- reference SQL -----------------------------------------------------------------

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from eventloom.functions.text import split_fields
 from eventloom.operators.enrich import reply_outcome
+from eventloom.operators.running import add_order_bucket
 from eventloom.plans import activity, behaviour, traffic
 from eventloom.sources import files
 from eventloom.streaming.sinks import KeyedStore
@@ -93,3 +94,10 @@ def test_jobs_that_read_no_coordinates_keep_records_with_unusable_ones(spark, tm
     funnel = behaviour.activity_conversion_funnel(spark, str(tmp_path)).collect()
     assert [tuple(r) for r in funnel] == [("A1", 1, 1, 0, 0)]
     assert activity.activity_type_counts_upsert(spark, str(tmp_path)).count() == 1
+
+
+def test_far_off_values_do_not_crowd_all_rows_into_one_bucket(spark):
+    far = spark.range(10_000).selectExpr("if(id = 0, 1000000000000, id) AS t")
+    counts = add_order_bucket(far, "t", 100).groupBy("_bucket").agg(F.count("t").alias("n"), F.min("t"), F.max("t")).orderBy("_bucket").collect()
+    assert max(r.n for r in counts) <= 400
+    assert all(a[3] < b[2] for a, b in zip(counts, counts[1:]))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from eventloom.plans import activity, counters
+from eventloom.plans import activity, behaviour, counters, traffic
 from eventloom.sources.broker import landed_stream
 from eventloom.sources.tables import read_table
 from eventloom.streaming import jobs
@@ -399,3 +399,34 @@ def test_processing_window_streams_equal_batch(spark, small, work):
                                                       size, slide))
         want = batch(spark, small)
         assert rows(store.read(spark).select(*want.columns)) == rows(want)
+
+
+def test_user_flood_stream_equals_batch_across_restart(spark, small, work):
+    log = activity.both_records(read_table(spark, small, "activity_log"), ["uid", "aid", "kts"])
+    staged, landing = os.path.join(work, "staged"), os.path.join(work, "landing")
+    land_in_slices(log, staged, F.struct("kts", "topic", "kpartition", "koffset"), 4)
+    os.makedirs(landing)
+    out = os.path.join(work, "runs")
+    parts = landed_slices(spark, staged)
+    for seen in (parts[:1], parts[1:2], parts[2:]):
+        for part in seen:
+            os.rename(part, os.path.join(landing, os.path.basename(part)))
+        recs = landed_stream(spark, landing + "/*", log.schema)
+        jobs.run_to_end(jobs.user_flood_stream(recs, out, os.path.join(work, "check")))
+    assert rows(spark.read.parquet(out)) == rows(behaviour.user_flood_watch(spark, small).select(
+        "uid", "run_no", "first_kts", "last_kts", "activities"))
+
+
+def test_sensor_ranking_stream_writes_each_closed_window_once(spark, work):
+    from eventloom.operators import records
+    # Readings made up for the test, in time order: one each half second from four sensors.
+    lines = spark.range(1, 81).selectExpr("id AS seq", "timestamp_seconds(id) AS arrival_ts",
+                                          "concat('s', id * id % 4 + id % 3, ' ', id * 7 % 10, ' ', id * 500) AS line")
+    lines.write.parquet(os.path.join(work, "traffic_lines.parquet"))
+    staged = os.path.join(work, "staged")
+    land_in_slices(lines, staged, "seq", 4)
+    out = os.path.join(work, "ranks")
+    readings = records.valid_traffic(landed_stream(spark, staged + "/*", lines.schema, max_files_per_trigger=1), 3)
+    jobs.run_to_end(jobs.sensor_ranking_stream(readings, out, os.path.join(work, "check")))
+    whole = traffic.busiest_sensors_stream(spark, work).filter(F.unix_seconds("window_end") <= 38)
+    assert rows(spark.read.parquet(out).select(whole.columns)) == rows(whole) != []
