@@ -228,6 +228,19 @@ def token_count_stream(lines: DataFrame, text_col: str, sep: str, store: KeyedSt
     return _start(writer, checkpoint, available_now)
 
 
+def whole_line_count_stream(lines: DataFrame, store: KeyedStore, quarantine_path: str, checkpoint: str,
+                            available_now: bool = True) -> tuple[StreamingQuery, StreamingQuery]:
+    """Running counts of identical whole lines in a keyed store, and the rejected marker lines in a table.
+
+    Returns both queries; each continues from its own folder under ``checkpoint``.
+    """
+    marked = lines.withColumn("_counted", ~F.col("line").startswith(records.REJECT_MARKER))
+    counts = marked.filter("_counted").groupBy("line").agg(F.count(F.lit(1)).alias("counts"))
+    counting = _start(counts.writeStream.outputMode("update").foreachBatch(store.foreach_batch()),
+                      f"{checkpoint}/counts", available_now)
+    return counting, quarantine_query(marked, "_counted", quarantine_path, f"{checkpoint}/quarantine", available_now, lines.columns)
+
+
 def running_trace_state(key: str, value: str | None, how: str):
     """State function for ``applyInPandasWithState``: one output row per input row.
 
@@ -266,8 +279,8 @@ def changelog_stream(lines: DataFrame, table: ChangelogTable, checkpoint: str,
 
 
 def minute_totals_stream(readings: DataFrame, path: str, checkpoint: str, delay: str = "10 seconds",
-                         size: str = "1 minute", available_now: bool = True) -> StreamingQuery:
-    """Per-sensor event-time window totals appended once each window closes.
+                         size: str = "1 minute", available_now: bool = True, slide: str | None = None) -> StreamingQuery:
+    """Per-sensor event-time window totals appended once each window closes; windows overlap with ``slide``.
 
     Uses Spark's watermark (``withWatermark``): a window is written when the
     watermark passes its end and late rows for closed windows are dropped. Spark
@@ -275,7 +288,7 @@ def minute_totals_stream(readings: DataFrame, path: str, checkpoint: str, delay:
     depends on batch boundaries; the batch job applies the exact per-row rule.
     """
     timed = readings.withWatermark("event_ts", delay)
-    totals = timed.groupBy("sensor", F.window("event_ts", size)).agg(
+    totals = timed.groupBy("sensor", F.window("event_ts", size, slide)).agg(
         F.sum(F.col("car_count").cast("long")).alias("total"), F.count(F.lit(1)).alias("readings"))
     out = totals.select("sensor", F.col("window.start").alias("window_start"),
                         F.col("window.end").alias("window_end"), "total", "readings")

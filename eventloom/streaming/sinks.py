@@ -15,6 +15,8 @@ adds only rows whose key no earlier batch holds.
 
 from __future__ import annotations
 
+from itertools import islice
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -175,6 +177,36 @@ def hash_client_writer(client_factory, hash_col: str = "hash", field_col: str =
     return write
 
 
+def sql_upsert_writer(connection_factory, table: str, key: list[str], values: list[str],
+                      placeholder: str = "?", rows_per_call: int = 1000):
+    """``foreachBatch`` function that inserts rows into a database table or replaces those with the same key.
+
+    ``connection_factory()`` is called once per partition on the executors and returns a
+    DB-API connection; ``placeholder`` is its driver's parameter mark. The statement is
+    ``INSERT ... ON CONFLICT ... DO UPDATE``, so ``key`` needs a unique index. Each partition
+    commits once. Values are absolute, so replaying a batch leaves the table unchanged.
+    """
+    columns = [*key, *values]
+    statement = (f"INSERT INTO {table} ({', '.join(columns)}) VALUES ({', '.join([placeholder] * len(columns))}) "
+                 f"ON CONFLICT ({', '.join(key)}) DO UPDATE SET {', '.join(f'{c} = excluded.{c}' for c in values)}")
+
+    def write_partition(rows):
+        connection = connection_factory()
+        try:
+            cursor = connection.cursor()
+            rows = iter(rows)
+            while part := [tuple(row) for row in islice(rows, rows_per_call)]:
+                cursor.executemany(statement, part)
+            connection.commit()
+        finally:
+            connection.close()
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.select(*columns).foreachPartition(write_partition)
+
+    return write
+
+
 def write_split(parsed: DataFrame, valid: str, good_cols: list[str], bad_cols: list[str],
                 good_path: str, bad_path: str) -> None:
     """Write accepted rows and quarantined raw rows of one parsed input to two tables.

@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from eventloom.operators import records
 from eventloom.plans import activity, behaviour, counters, traffic
 from eventloom.sources.broker import landed_stream
 from eventloom.sources.tables import read_table
 from eventloom.streaming import jobs
-from eventloom.streaming.sinks import ChangelogTable, KeyedStore, MergeTable
+from eventloom.streaming.sinks import ChangelogTable, KeyedStore, MergeTable, sql_upsert_writer
 
 from .compare import normalize_rows
 
@@ -188,7 +189,6 @@ def test_live_geocoding_looks_up_each_point_once_and_keeps_replies(spark, small,
 
 
 def test_running_trace_stream_matches_batch_max(spark, small, work):
-    from eventloom.operators import records
     lines = read_table(spark, small, "counter_lines")
     staged = os.path.join(work, "staged")
     land_in_slices(lines, staged, "seq", 3)
@@ -287,7 +287,6 @@ def test_type_counts_and_enriched_merge_streams_equal_batch(spark, small, work):
 
 
 def test_line_stream_token_counts_and_quarantine(spark, small, work):
-    from eventloom.operators import records
     from eventloom.sources.literal import line_stream
     landing = os.path.join(work, "lines")
     os.makedirs(landing)
@@ -311,7 +310,6 @@ def test_line_stream_token_counts_and_quarantine(spark, small, work):
 
 
 def test_native_watermark_stream_appends_closed_windows_once(spark, small, work):
-    from eventloom.operators import records
     lines = read_table(spark, small, "traffic_lines")
     staged = os.path.join(work, "staged")
     land_in_slices(lines, staged, "seq", 3)
@@ -359,7 +357,6 @@ def first_spelling_fold(state, row):
 
 
 def test_user_fold_stream_reproduces_running_reduce(spark, small, work):
-    from eventloom.operators import records
     lines = read_table(spark, small, "counter_lines")
     staged = os.path.join(work, "staged")
     land_in_slices(lines, staged, "seq", 3)
@@ -373,7 +370,6 @@ def test_user_fold_stream_reproduces_running_reduce(spark, small, work):
 
 
 def test_event_session_stream_appends_each_closed_session_once(spark, small, work):
-    from eventloom.operators import records
     lines = read_table(spark, small, "traffic_lines")
     staged = os.path.join(work, "staged")
     land_in_slices(lines, staged, "seq", 3)
@@ -386,7 +382,6 @@ def test_event_session_stream_appends_each_closed_session_once(spark, small, wor
 
 
 def test_processing_window_streams_equal_batch(spark, small, work):
-    from eventloom.operators import records
     from eventloom.plans import traffic
     lines = read_table(spark, small, "traffic_lines")
     staged = os.path.join(work, "staged")
@@ -418,7 +413,6 @@ def test_user_flood_stream_equals_batch_across_restart(spark, small, work):
 
 
 def test_sensor_ranking_stream_writes_each_closed_window_once(spark, work):
-    from eventloom.operators import records
     # Readings made up for the test, in time order: one each half second from four sensors.
     lines = spark.range(1, 81).selectExpr("id AS seq", "timestamp_seconds(id) AS arrival_ts",
                                           "concat('s', id * id % 4 + id % 3, ' ', id * 7 % 10, ' ', id * 500) AS line")
@@ -430,3 +424,52 @@ def test_sensor_ranking_stream_writes_each_closed_window_once(spark, work):
     jobs.run_to_end(jobs.sensor_ranking_stream(readings, out, os.path.join(work, "check")))
     whole = traffic.busiest_sensors_stream(spark, work).filter(F.unix_seconds("window_end") <= 38)
     assert rows(spark.read.parquet(out).select(whole.columns)) == rows(whole) != []
+
+
+def test_whole_line_stream_counts_across_restart_and_quarantines_markers(spark, small, work):
+    lines = read_table(spark, small, "counter_lines")
+    staged, landing = os.path.join(work, "staged"), os.path.join(work, "landing")
+    land_in_slices(lines, staged, "seq", 3)
+    os.makedirs(landing)
+    store, bad = KeyedStore(os.path.join(work, "store"), ["line"]), os.path.join(work, "bad")
+    parts = landed_slices(spark, staged)
+    for seen in (parts[:1], parts[1:]):
+        for part in seen:
+            os.rename(part, os.path.join(landing, os.path.basename(part)))
+        stream = landed_stream(spark, landing + "/*", lines.schema)
+        for query in jobs.whole_line_count_stream(stream, store, bad, os.path.join(work, "check")):
+            jobs.run_to_end(query)
+    assert rows(store.read(spark).select("line", "counts")) == rows(counters.whole_line_counts(spark, small))
+    rejected = lines.filter(F.col("line").startswith(records.REJECT_MARKER))
+    assert rows(spark.read.parquet(bad).select("seq")) == rows(rejected.select("seq"))
+
+
+class RecordingConnection:
+    """Stands for a database connection and writes what it is told to a file of its own."""
+
+    def __init__(self, folder):
+        self.path, self.told = os.path.join(folder, uuid.uuid4().hex), []
+
+    def cursor(self):
+        return self
+
+    def executemany(self, statement, rows):
+        self.told += [f"{statement}|{row}" for row in rows]
+
+    def commit(self):
+        with open(self.path, "w") as out:
+            out.write("\n".join(self.told))
+
+    def close(self):
+        pass
+
+
+def test_sql_upsert_writer_sends_every_row_once(spark, work):
+    folder = os.path.join(work, "db")
+    os.makedirs(folder)
+    counts = spark.createDataFrame([(f"A{i}", i % 4, i) for i in range(25)], "aid string, event_type int, counts long")
+    sql_upsert_writer(lambda: RecordingConnection(folder), "act", ["aid", "event_type"], ["counts"], rows_per_call=4)(counts.repartition(3), 0)
+    told = sorted(line for name in os.listdir(folder) for line in open(os.path.join(folder, name)).read().splitlines())
+    statement = ("INSERT INTO act (aid, event_type, counts) VALUES (?, ?, ?) "
+                 "ON CONFLICT (aid, event_type) DO UPDATE SET counts = excluded.counts")
+    assert told == sorted(f"{statement}|{(f'A{i}', i % 4, i)}" for i in range(25))
