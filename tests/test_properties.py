@@ -89,8 +89,7 @@ def test_estimates_stay_within_their_bounds(spark, data_root):
     for name in ("sf0.01", "odd"):
         folder = os.path.join(data_root, name)
         log = spark.read.parquet(os.path.join(folder, "activity_log.parquet"))
-        exact = dict(records.parse_activity(log, records.ACTIVITY_TOPICS).filter("valid")
-                     .groupBy("aid").agg(F.count_distinct("uid")).collect())
+        exact = dict(activity.both_records(log, ["aid", "uid"]).groupBy("aid").agg(F.count_distinct("uid")).collect())
         got = {r.aid: r.users_est for r in activity.approx_unique_users_per_activity(spark, folder).collect()}
         assert set(got) == set(exact)
         assert all(abs(got[a] - exact[a]) <= 0.05 * exact[a] for a in exact)
