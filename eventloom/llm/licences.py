@@ -1,4 +1,4 @@
-"""Licence notices in documents, found by voting on the diagonals of word-gram matches."""
+"""Licence notices in documents, found by votes on the diagonals of word-gram matches and verified word by word."""
 
 from __future__ import annotations
 
@@ -25,10 +25,18 @@ TEMPLATES = (
     ("apache-2", "you may not use this file except in compliance with the License. You may obtain a copy of the "
                  "License at"),
     ("gpl-3", "This work is licensed under the GNU General Public License, version 3."),
+    ("gpl-2", "This work is licensed under the GNU General Public License, version 2."),
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
             "General Public License as published by the Free Software Foundation"),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0."),
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("cc-by-nd", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License"),
+    ("cc-by-nc-sa", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International "
+                    "License"),
+    ("cc-by-nc-nd", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International "
+                    "License"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
             "that the following conditions are met"),
     ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
@@ -40,6 +48,8 @@ LICENCE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 GRAM = 3
 NEAR = 2
 MIN_COVER = 0.75
+# Words that turn a licence into another one, as they read without the gaps between words.
+QUALIFIERS = "noncommercial|noderiv|sharealike|(?:lesser|library|affero)general"
 
 
 def phrase_places(lowered: Column, phrase: str, label: str) -> Column:
@@ -69,41 +79,79 @@ def lowered_words(lowered: Column) -> Column:
     return F.array_remove(F.split(lowered, SEPARATORS, -1), "")
 
 
+def qualifiers(words: Column) -> Column:
+    """The different ``QUALIFIERS`` among the words, in order of the alphabet."""
+    return F.array_sort(F.array_distinct(F.regexp_extract_all(F.array_join(words, ""), F.lit(QUALIFIERS), F.lit(0))))
+
+
+def version(words: Column) -> Column:
+    """The first number among the words, as in ``version 3``, ``v3`` or ``gplv3``; empty if there is none."""
+    return F.regexp_extract(F.array_join(words, " "), r"(?:^|\x20)[a-z]*([0-9]+)", 1)
+
+
 def template_grams(spark: SparkSession, templates: tuple[tuple[str, str], ...] = TEMPLATES) -> DataFrame:
-    """``(gram, template, label, at, grams)``: where each word gram of each template stands."""
+    """``(gram, template, label, at, grams, qualifiers, version)``: where each word gram of each template stands.
+
+    ``version`` is null where the label names none, so that any version will do.
+    """
     rows = F.array(*[F.struct(F.lit(i).alias("template"), F.lit(label).alias("label"), F.lit(text.lower()).alias("text"))
                      for i, (label, text) in enumerate(templates)])
-    return (spark.range(1).select(F.inline(rows)).select("template", "label", grams(lowered_words(F.col("text"))).alias("g"))
-            .select("template", "label", F.size("g").alias("grams"), F.posexplode("g").alias("at", "gram")))
+    words = lowered_words(F.col("text"))
+    number = F.when(F.col("label").rlike("[0-9]$") & (version(words) != ""), version(words))
+    return (spark.range(1).select(F.inline(rows))
+            .select("template", "label", grams(words).alias("g"), qualifiers(words).alias("qualifiers"), number.alias("version"))
+            .select("template", "label", F.size("g").alias("grams"), "qualifiers", "version", F.posexplode("g").alias("at", "gram")))
+
+
+def template_hits(docs: DataFrame, templates: DataFrame) -> DataFrame:
+    """``(key, at, gram, said)``: word grams of the texts that stand in a template, with the words from there on.
+
+    ``said`` reaches to the end of the longest template, so spans are verified without
+    reading the texts again. The templates are a fixed list, so their grams go to every task.
+    """
+    fixed = templates.select("gram", "grams").collect()
+    known = list({r.gram for r in fixed})
+    reach = max(r.grams for r in fixed) + GRAM + 3 * NEAR
+    worded = once(docs.select("doc_id", "text"), {"key": row_key(F.col("doc_id"), F.col("text")),
+                                                  "words": lowered_words(F.lower("text"))})
+    places = F.filter(F.transform("grams", lambda g, i: F.when(g.isin(known), i)), lambda i: i.isNotNull())
+    return once(worded, {"grams": grams(F.col("words"))}).select("key", F.inline(F.transform(places, lambda i: F.struct(
+        i.alias("at"), F.get("grams", i).alias("gram"),
+        F.transform(F.sequence(i, i + reach), lambda k: F.get("words", k)).alias("said")))))
 
 
-def vote_diagonals(grams_of_rows: DataFrame, templates: DataFrame, min_cover: float = MIN_COVER) -> DataFrame:
-    """Licence notices from ``(key, at, gram)`` rows: ``(key, label, cover, start, end)``, one row per span.
+def vote_diagonals(hits: DataFrame, templates: DataFrame, min_cover: float = MIN_COVER) -> DataFrame:
+    """Licence notices from ``template_hits``: ``(key, label, cover, start, end)``, one row per span.
 
     Matches of one notice share the difference between text and template position.
     Each match also votes for the ``NEAR`` diagonals on either side, so a few added or
     missing words do not split a notice. A diagonal's span counts when its votes cover
-    ``min_cover`` of the template.
+    ``min_cover`` of the template and its words name the same licence: they hold the
+    template's qualifiers and no others, and the version that the label names.
     """
-    hits = grams_of_rows.join(F.broadcast(templates.select("gram", "template", "label", "grams", F.col("at").alias("_t"))), "gram")
-    votes = hits.select("key", "template", "label", "grams", "at", "_t", F.explode(
-        F.sequence(F.col("at") - F.col("_t") - NEAR, F.col("at") - F.col("_t") + NEAR)).alias("diagonal"))
-    merged = votes.groupBy("key", "template", "label", "grams", "diagonal").agg(
-        F.size(F.collect_set("_t")).alias("covered"), F.min("at").alias("start"), F.max("at").alias("end"))
-    return (merged.withColumn("cover", F.col("covered") / F.col("grams")).where(F.col("cover") >= min_cover)
-            .select("key", "label", "cover", "start", (F.col("end") + GRAM).alias("end")))
+    placed = hits.join(F.broadcast(templates.withColumnRenamed("at", "_t")), "gram")
+    votes = placed.withColumn("diagonal", F.explode(
+        F.sequence(F.col("at") - F.col("_t") - NEAR, F.col("at") - F.col("_t") + NEAR)))
+    merged = votes.groupBy("key", "template", "label", "grams", "qualifiers", "version", "diagonal").agg(
+        F.size(F.collect_set("_t")).alias("covered"), F.min("at").alias("start"), (F.max("at") + GRAM).alias("end"),
+        F.max_by("_t", "at").alias("_t"), F.min_by("said", "at").alias("said"))
+    # Where the template's last words are not matched, the words in their place belong to the notice.
+    rest = F.col("grams") - 1 - F.col("_t")
+    size = F.col("end") - F.col("start") + F.when(rest > 0, rest + NEAR).otherwise(0)
+    spans = merged.withColumn("cover", F.col("covered") / F.col("grams")).where(F.col("cover") >= min_cover)
+    read = once(spans, {"words": F.filter(F.slice("said", F.lit(1), size), lambda w: w.isNotNull())})
+    same = (qualifiers(F.col("words")) == F.col("qualifiers")) & (F.col("version").isNull() | (version(F.col("words")) == F.col("version")))
+    return read.where(same).select("key", "label", "cover", "start", "end")
 
 
 def scan_licences(docs: DataFrame, min_cover: float = MIN_COVER) -> DataFrame:
     """``(key, labels, cover)`` of every row in which a notice is found; keys come from ``row_key``.
 
-    All word grams of all texts are joined with the template grams, a fixed list that
-    is small enough to broadcast. Null and empty texts, and texts of fewer than three
-    words, hold no notice. Repeated rows share a key and give one row.
+    Null and empty texts, and texts of fewer than three words, hold no notice. Repeated
+    rows share a key and give one row.
     """
-    keyed = once(docs.select("doc_id", "text"), {"key": row_key(F.col("doc_id"), F.col("text")),
-                                                 "grams": grams(lowered_words(F.lower("text")))})
-    spans = vote_diagonals(keyed.select("key", F.posexplode("grams").alias("at", "gram")), template_grams(docs.sparkSession), min_cover)
+    templates = template_grams(docs.sparkSession)
+    spans = vote_diagonals(template_hits(docs, templates), templates, min_cover)
     return spans.groupBy("key").agg(F.collect_set("label").alias("labels"), F.max("cover").alias("cover"))
 
 

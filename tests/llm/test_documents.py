@@ -10,6 +10,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from eventloom.llm import decontaminate, fingerprints, language, licences, mixing, quality, rules, threads
+from eventloom.llm.common import row_key
 from eventloom.llm.components import connected
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -111,6 +112,22 @@ def test_licence_phrases_and_notices(spark, docs):
     assert {r.doc_id for r in places if r.p} == {11}
 
 
+def test_notices_that_differ_in_a_deciding_word(spark):
+    cc, gpl = "This work is licensed under a Creative Commons Attribution{} International License.", "This work is licensed under the GNU {}"
+    notices = {cc.format(" 4.0"): "cc-by", cc.format("-NonCommercial 4.0"): "cc-by-nc", cc.format("-Non-Commercial 4.0"): "cc-by-nc",
+               cc.format("-ShareAlike 4.0"): "cc-by-sa", cc.format("-NoDerivatives 4.0"): "cc-by-nd",
+               cc.format("-NonCommercial-ShareAlike 4.0"): "cc-by-nc-sa", cc.format("-NonCommercial-NoDerivatives 4.0"): "cc-by-nc-nd",
+               gpl.format("General Public License, version 2"): "gpl-2", gpl.format("General Public License, version 3"): "gpl-3",
+               gpl.format("General Public License (GPL) v3.0 only"): "gpl-3", gpl.format("General Public License, version 1"): None,
+               gpl.format("Affero General Public License, version 3"): None,
+               "This Source Code Form is subject to the terms of the Mozilla Public License, v. 1.1.": None}
+    rows = [(i, f"In 2019 we wrote: {n} 7 more words") for i, n in enumerate(notices)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    keys = docs.select("doc_id", row_key(F.col("doc_id"), F.col("text")).alias("key"))
+    found = {r.doc_id: r.labels for r in keys.join(licences.scan_licences(docs), "key").collect()}
+    assert {n: found.get(i) for i, n in enumerate(notices)} == {n: label and [label] for n, label in notices.items()}
+
+
 def test_languages_of_held_out_texts(spark):
     words = {"en": "the house and river with those things that were there".split(),
              "de": "das haus und der fluss mit jenen dingen die dort waren".split(),
