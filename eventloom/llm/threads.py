@@ -31,27 +31,52 @@ def parse_lines(messages: DataFrame) -> DataFrame:
 
 
 def passages(parsed: DataFrame) -> DataFrame:
-    """``(message_id, sent_at, level, hash, size)`` of every line long enough to identify its message."""
-    long_enough = F.filter("lines", lambda x: F.length(x["norm"]) >= MIN_PASSAGE)
-    hashed = F.transform(long_enough, lambda x: F.struct(
-        x["level"].alias("level"), F.md5(x["norm"]).alias("hash"), F.length(x["norm"]).alias("size")))
-    return parsed.select("message_id", "sent_at", F.inline(hashed))
+    """``(message_id, sent_at, level, hash, size, paired)`` of the passages that can identify a message.
+
+    These are every line of some length and, ``paired``, passages with the quote that they
+    answer: the first line below a deeper quote with that quote's last line, and all text
+    of a level with all text one level deeper, which is empty in a message without quotes.
+    A message's own text with its first-level quote is, in a reply that quotes both, the
+    first level with the second.
+    """
+    def passage(level: Column, key: Column, size: Column, paired: bool) -> Column:
+        return F.struct(level.cast("int").alias("level"), F.md5(key).alias("hash"), size.cast("int").alias("size"),
+                        F.lit(paired).alias("paired"))
+
+    def pair(level: Column, text: Column, quote: Column) -> Column:
+        return passage(level, F.concat_ws("|", text, quote), F.length(text), True)
+
+    def block(level: int) -> Column:
+        return F.array_join(F.transform(F.filter("said", lambda x: x["level"] == level), lambda x: x["norm"]), "/")
+
+    said = once(parsed.select("message_id", "sent_at", "lines"), {"said": F.filter("lines", lambda x: x["norm"] != "")})
+    blocks = once(said, {f"block{level}": block(level) for level in range(3)})
+    lines = F.transform(F.filter("said", lambda x: F.length(x["norm"]) >= MIN_PASSAGE),
+                        lambda x: passage(x["level"], x["norm"], F.length(x["norm"]), False))
+    answers = F.filter(F.zip_with("said", F.slice("said", 2, F.greatest(F.size("said"), F.lit(1))), lambda quote, x: F.when(
+        (quote["level"] == x["level"] + 1) & (F.length(x["norm"]) >= MIN_PASSAGE), pair(x["level"], x["norm"], quote["norm"]))),
+        lambda x: x.isNotNull())
+    whole = F.filter(F.array(*[F.when(F.length(f"block{level}") >= MIN_PASSAGE, pair(
+        F.lit(level), F.col(f"block{level}"), F.concat(F.lit("|"), f"block{level + 1}"))) for level in range(2)]), lambda x: x.isNotNull())
+    return blocks.select("message_id", "sent_at", F.inline(F.concat(lines, answers, whole)))
 
 
 def link_replies(parsed: DataFrame) -> DataFrame:
     """``(message_id, parent_id)``: each reply with the message that its first-level quote comes from.
 
-    A quoted passage belongs to the earliest message that wrote it, so a passage that
-    thousands share still gives one link. Among a reply's passages the one written by the
-    fewest messages decides, then the longest. A message never replies to a later one.
+    A passage belongs to the earliest message that wrote it, so a passage that thousands
+    share still gives one link. Among a reply's passages the one written by the fewest
+    messages decides, then one paired with the quote it answers, then the longest: text
+    that several messages wrote leads to the one that wrote it below the same quote.
+    A message never replies to a later one.
     """
     found = materialise(passages(parsed))
     written = found.where("level = 0").groupBy("hash").agg(
         F.min(F.struct("sent_at", "message_id")).alias("origin"), F.count(F.lit(1)).alias("writers"))
-    quoted = found.where("level = 1").select("message_id", "sent_at", "hash", "size")
+    quoted = found.where("level = 1").select("message_id", "sent_at", "hash", "size", "paired")
     hits = quoted.join(written, "hash").where(F.struct("sent_at", "message_id") > F.col("origin"))
     return hits.groupBy("message_id").agg(
-        F.min_by("origin.message_id", F.struct("writers", -F.col("size"), "hash")).alias("parent_id"))
+        F.min_by("origin.message_id", F.struct("writers", ~F.col("paired"), -F.col("size"), "hash")).alias("parent_id"))
 
 
 def thread_positions(ids: DataFrame, replies: DataFrame) -> DataFrame:

@@ -167,6 +167,15 @@ def test_threads_from_nested_quotes(spark):
                                        5: (5, 0, ""), None: (None, 0, "no id")}
 
 
+def test_common_replies_stay_in_their_conversation(spark):
+    # Made-up chat turns.
+    one, two, same = "Can you send me the harbour plan?", "Is the engine repaired by now?", "Yes, of course, right away."
+    rows = [(1, 1, one), (2, 2, f"> {one}\n{same}"), (3, 3, f"> > {one}\n> {same}\nThanks for the plan."),
+            (11, 11, two), (12, 12, f"> {two}\n{same}"), (13, 13, f"> > {two}\n> {same}\nGood to hear that.")]
+    found = threads.build_conversations(spark.createDataFrame(rows, "message_id long, sent_at long, text string")).collect()
+    assert {r.message_id: r.parent_id for r in found} == {1: None, 2: 1, 3: 2, 11: None, 12: 11, 13: 12}
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert fingerprints.group_near_copies(empty).count() == 0
