@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventloom.llm.common import materialise, once
 
 QUOTE = r"^(?:\s?>)+"
-# Shorter passages, such as greetings, say too little about where they come from.
+# Shorter passages, such as greetings, say too little on their own about where they come from.
 MIN_PASSAGE = 12
 
 
@@ -31,20 +31,21 @@ def parse_lines(messages: DataFrame) -> DataFrame:
 
 
 def passages(parsed: DataFrame) -> DataFrame:
-    """``(message_id, sent_at, level, hash, size, paired)`` of the passages that can identify a message.
+    """``(message_id, sent_at, level, hash, size, paired, sure)`` of the passages that can identify a message.
 
-    These are every line of some length and, ``paired``, passages with the quote that they
+    These are every line of some length, all text of a level and, ``paired``, passages with the quote that they
     answer: the first line below a deeper quote with that quote's last line, and all text
     of a level with all text one level deeper, which is empty in a message without quotes.
     A message's own text with its first-level quote is, in a reply that quotes both, the
-    first level with the second.
+    first level with the second. Short text counts with the quote that it answers; alone
+    it is not ``sure``, and identifies a message only if no other wrote the same.
     """
-    def passage(level: Column, key: Column, size: Column, paired: bool) -> Column:
-        return F.struct(level.cast("int").alias("level"), F.md5(key).alias("hash"), size.cast("int").alias("size"),
-                        F.lit(paired).alias("paired"))
+    def passage(level: Column, key: Column, text: Column, paired: bool, sure: Column) -> Column:
+        return F.struct(level.cast("int").alias("level"), F.md5(key).alias("hash"), F.length(text).alias("size"),
+                        F.lit(paired).alias("paired"), sure.alias("sure"))
 
     def pair(level: Column, text: Column, quote: Column) -> Column:
-        return passage(level, F.concat_ws("|", text, quote), F.length(text), True)
+        return passage(level, F.concat_ws("|", text, quote), text, True, F.lit(True))
 
     def block(level: int) -> Column:
         return F.array_join(F.transform(F.filter("said", lambda x: x["level"] == level), lambda x: x["norm"]), "/")
@@ -52,12 +53,17 @@ def passages(parsed: DataFrame) -> DataFrame:
     said = once(parsed.select("message_id", "sent_at", "lines"), {"said": F.filter("lines", lambda x: x["norm"] != "")})
     blocks = once(said, {f"block{level}": block(level) for level in range(3)})
     lines = F.transform(F.filter("said", lambda x: F.length(x["norm"]) >= MIN_PASSAGE),
-                        lambda x: passage(x["level"], x["norm"], F.length(x["norm"]), False))
+                        lambda x: passage(x["level"], x["norm"], x["norm"], False, F.lit(True)))
     answers = F.filter(F.zip_with("said", F.slice("said", 2, F.greatest(F.size("said"), F.lit(1))), lambda quote, x: F.when(
-        (quote["level"] == x["level"] + 1) & (F.length(x["norm"]) >= MIN_PASSAGE), pair(x["level"], x["norm"], quote["norm"]))),
+        quote["level"] == x["level"] + 1, pair(x["level"], x["norm"], quote["norm"]))),
         lambda x: x.isNotNull())
-    whole = F.filter(F.array(*[F.when(F.length(f"block{level}") >= MIN_PASSAGE, pair(
-        F.lit(level), F.col(f"block{level}"), F.concat(F.lit("|"), f"block{level + 1}"))) for level in range(2)]), lambda x: x.isNotNull())
+    whole = []
+    for level in range(2):
+        text, quote = F.col(f"block{level}"), F.col(f"block{level + 1}")
+        long = F.length(text) >= MIN_PASSAGE
+        whole += [F.when(text != "", passage(F.lit(level), F.concat(F.lit("//"), text), text, False, long)),
+                  F.when(long | (quote != ""), pair(F.lit(level), text, F.concat(F.lit("|"), quote)))]
+    whole = F.filter(F.array(*whole), lambda x: x.isNotNull())
     return blocks.select("message_id", "sent_at", F.inline(F.concat(lines, answers, whole)))
 
 
@@ -72,9 +78,10 @@ def link_replies(parsed: DataFrame) -> DataFrame:
     """
     found = materialise(passages(parsed))
     written = found.where("level = 0").groupBy("hash").agg(
-        F.min(F.struct("sent_at", "message_id")).alias("origin"), F.count(F.lit(1)).alias("writers"))
-    quoted = found.where("level = 1").select("message_id", "sent_at", "hash", "size", "paired")
-    hits = quoted.join(written, "hash").where(F.struct("sent_at", "message_id") > F.col("origin"))
+        F.min(F.struct("sent_at", "message_id")).alias("origin"), F.count(F.lit(1)).alias("writers"),
+        (F.min("message_id") == F.max("message_id")).alias("only"))
+    quoted = found.where("level = 1").select("message_id", "sent_at", "hash", "size", "paired", "sure")
+    hits = quoted.join(written, "hash").where((F.struct("sent_at", "message_id") > F.col("origin")) & (F.col("sure") | F.col("only")))
     return hits.groupBy("message_id").agg(
         F.min_by("origin.message_id", F.struct("writers", ~F.col("paired"), -F.col("size"), "hash")).alias("parent_id"))
 

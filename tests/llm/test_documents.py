@@ -176,6 +176,16 @@ def test_common_replies_stay_in_their_conversation(spark):
     assert {r.message_id: r.parent_id for r in found} == {1: None, 2: 1, 3: 2, 11: None, 12: 11, 13: 12}
 
 
+def test_short_answers_have_replies(spark):
+    # Made-up chat turns.
+    one, two = "Can you send me the harbour plan?", "Is the engine repaired by now?"
+    rows = [(1, 1, one), (2, 2, f"> {one}\nYes."), (3, 3, f"> > {one}\n> Yes.\nThanks for the plan."),
+            (11, 11, two), (12, 12, f"> {two}\nYes."), (13, 13, f"> > {two}\n> Yes.\nGood to hear that."),
+            (21, 21, "Ahoy!"), (22, 22, "> Ahoy!\nWho is there?"), (23, 23, "> Yes.\nWhich of them is meant?")]
+    found = threads.build_conversations(spark.createDataFrame(rows, "message_id long, sent_at long, text string")).collect()
+    assert {r.message_id: r.parent_id for r in found} == {1: None, 2: 1, 3: 2, 11: None, 12: 11, 13: 12, 21: None, 22: 21, 23: None}
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert fingerprints.group_near_copies(empty).count() == 0
