@@ -16,8 +16,11 @@ CARD = r"[0-9](?:[\x20-]?[0-9]){11,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 KINDS = ("email", "ip", "card", "phone")
 
-# Tokens that may be identifiers: they hold a digit or an at sign.
-MENTION = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
+# Tokens that may be identifiers: they hold a digit or an at sign. Groups of digits joined by
+# spaces, brackets, dots or hyphens are one token; an IPv4 address is never part of a longer one.
+DIGITS = r"(?![0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]))[0-9][0-9().-]*+"
+MENTION = (rf"(?<!\S)(?:[+(]*+{DIGITS}\x20++(?:[().-]++\x20++)?+(?=\(?{DIGITS}[,;:!?]*+(?!\S)))*+"
+           r"[^\s0-9@]*+[0-9@]\S*+")
 CONTEXT_CHARS = 80
 ROUNDS = 3
 # A pattern is trusted from this share of known identifiers and this many different ones.
