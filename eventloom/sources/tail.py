@@ -4,8 +4,8 @@ Spark's file source reads a file once and ignores later appends, so files that
 keep growing (logs written by other programs) need a source of their own. Its
 offset is, per file, the size seen when the micro-batch was planned (listing
 metadata only; the driver reads no file content). Each micro-batch reads the
-newly appended byte range of each file as one input partition on an executor
-and delivers the lines whose newline falls in that range; a line that started
+newly appended bytes of each file in ranges of up to ``RANGE`` bytes, each an input
+partition of its own, and delivers the lines whose newline falls in that range; a line that started
 in an earlier range is read back from its start. Offsets live in the query
 checkpoint, so a restarted query resumes every file exactly where the previous
 run stopped, and every line is delivered once, tagged with its byte offset
@@ -34,6 +34,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 COMPLETE_MARKER = "_COMPLETE"
 # Bytes read at a time when searching appended bytes for line ends.
 CHUNK = 1 << 20
+# Most appended bytes that one task reads.
+RANGE = 1 << 25
 
 SCHEMA = StructType([
     StructField("folder", StringType()),
@@ -114,7 +116,9 @@ class GrowingTextReader(DataSourceStreamReader):
             if end_bytes < start_bytes:
                 raise RuntimeError(f"file {rel} was truncated below its checkpointed offset")
             if end_bytes > start_bytes or (end_complete and not start_complete):
-                parts.append(FileRange(rel, start_bytes, end_bytes, bool(end_complete)))
+                for at in range(start_bytes, max(end_bytes, start_bytes + 1), RANGE):
+                    stop = min(at + RANGE, end_bytes)
+                    parts.append(FileRange(rel, at, stop, bool(end_complete) and stop == end_bytes))
         return parts
 
     def read(self, partition: FileRange):
@@ -122,8 +126,12 @@ class GrowingTextReader(DataSourceStreamReader):
         folder, name = posixpath.split(partition.rel)
         shard = name[: -len(self.suffix)] if name.endswith(self.suffix) else name
         with filesystem.open_input_file(base + "/" + partition.rel) as f:
-            begin = _line_start(f, partition.start) if partition.start > 0 else 0
-            data = f.read_at(partition.end - begin, begin)
+            data = f.read_at(partition.end - partition.start, partition.start)
+            if b"\n" not in data and not partition.emit_tail:
+                return
+            begin = _line_start(f, partition.start)
+            if begin < partition.start:
+                data = f.read_at(partition.start - begin, begin) + data
         pos = 0
         while True:
             nl = data.find(b"\n", pos)

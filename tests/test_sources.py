@@ -8,6 +8,7 @@ import pytest
 
 from eventloom.operators.records import number_file_lines
 from eventloom.sources.files import scan_gzip, scan_tree
+from eventloom.sources import tail
 from eventloom.sources.tail import COMPLETE_MARKER, register_growing_text
 from eventloom.streaming.jobs import run_to_end
 
@@ -84,3 +85,19 @@ def test_tree_scan_reads_every_depth(spark, folder):
     for rel in ("a.txt", "x/b.log", "x/y/z/c.txt"):
         append(os.path.join(folder, rel), f"{rel}\n".encode("utf-8"))
     assert sorted(r.value for r in scan_tree(spark, folder).collect()) == ["a.txt", "x/b.log", "x/y/z/c.txt"]
+
+
+@pytest.mark.parametrize("complete", [0, 1])
+def test_growing_file_is_read_in_ranges(tmp_path, monkeypatch, complete):
+    monkeypatch.setattr(tail, "RANGE", 5)
+    body = "a\n\nlonger than two ranges é\nfour\nfive5\nno line end".encode("utf-8")
+    (tmp_path / "0.txt").write_bytes(body)
+    reader = tail.GrowingTextReader({"path": str(tmp_path)})
+    parts = reader.partitions({}, {"0.txt": [len(body), complete]})
+    assert len(parts) == -(-len(body) // 5) and max(p.end - p.start for p in parts) == 5
+    rows = [row for p in parts for row in reader.read(p)]
+    lines = body.decode("utf-8").split("\n")
+    assert [r[3] for r in rows] == (lines if complete else lines[:-1])
+    assert all(body[r[2]:].startswith(r[3].encode("utf-8")) for r in rows)
+    late = reader.partitions({"0.txt": [len(body), 0]}, {"0.txt": [len(body), 1]})
+    assert [row[3] for p in late for row in reader.read(p)] == ["no line end"]
