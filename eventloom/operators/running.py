@@ -128,3 +128,19 @@ def number_rows(df: DataFrame, keys: list[str], order: list[str], out: str = "rn
                 rows_per_bucket: int = ROWS_PER_BUCKET, range_source: DataFrame | None = None) -> DataFrame:
     """1-based position of each row among the rows of its ``keys`` in ``order``."""
     return running_aggregate(df, keys, order, None, "count", out, True, rows_per_bucket, range_source)
+
+
+def previous_row(df: DataFrame, keys: list[str], order: list[str], columns: list[str], out: str,
+                 rows_per_bucket: int = ROWS_PER_BUCKET, range_source: DataFrame | None = None) -> DataFrame:
+    """Add ``out``: a struct of ``columns`` of the row before each row among its ``keys`` in ``order``; null for the first.
+
+    As in ``running_aggregate``, only the last row of each (key, bucket) is carried forward.
+    """
+    rows = add_order_bucket(df, order[0], rows_per_bucket, range_source=range_source)
+    rows, norm = normalized_keys(rows, keys)
+    part = norm + ["_bucket"]
+    rows = rows.withColumn("_local", F.lag(F.struct(*columns)).over(Window.partitionBy(*part).orderBy(*order)))
+    lasts = rows.groupBy(*part).agg(F.max_by(F.struct(*columns), F.struct(*order)).alias("_last"))
+    before = F.lag("_last").over((Window.partitionBy(*norm) if norm else Window).orderBy("_bucket"))
+    joined = rows.join(lasts.select(*part, before.alias("_carried")), part, "left")
+    return joined.withColumn(out, F.coalesce("_local", "_carried")).drop("_bucket", "_local", "_carried", *norm)

@@ -13,7 +13,7 @@ from eventloom.functions.timefmt import utc_date
 from eventloom.operators import enrich, records
 from eventloom.operators.running import ROWS_PER_BUCKET, number_rows
 from eventloom.plans.activity import both_records
-from eventloom.plans.sqlparts import ACTIVITY_PARSED_CTE, REPLIES_RESOLVED_CTE
+from eventloom.plans.sqlparts import ACTIVITY_PARSED_CTE, REPLIES_RESOLVED_CTE, USER_RECORDS_CTE
 from eventloom.sources.tables import read_table
 
 # Event types of the conversion steps, in order.
@@ -127,12 +127,7 @@ def user_flood_watch(spark: SparkSession, folder: str, rows_per_bucket: int = RO
 
 # --- reference SQL -----------------------------------------------------------------------
 
-# Distinct records of both line forms.
-_USER_RECORDS_CTE = ACTIVITY_PARSED_CTE + """,
-u AS (SELECT topic, kpartition, koffset, kts, uid, aid, event_type, event_time FROM act
-      WHERE topic IN ('act.geo', 'act.prov') AND complete)"""
-
-CONVERSION_FUNNEL_SQL = "WITH " + _USER_RECORDS_CTE + """,
+CONVERSION_FUNNEL_SQL = "WITH " + USER_RECORDS_CTE + """,
 e AS (SELECT uid, aid, event_type, event_time FROM u WHERE event_time IS NOT NULL),
 a AS (SELECT uid, aid, min(event_time) FILTER (WHERE event_type = 1) AS t FROM e GROUP BY ALL),
 b AS (SELECT a.uid, a.aid, a.t AS t1, min(e.event_time) AS t FROM a LEFT JOIN e
@@ -143,14 +138,14 @@ d AS (SELECT c.uid, c.aid, t1, t2, c.t AS t3, min(e.event_time) AS t4 FROM c LEF
       ON e.uid = c.uid AND e.aid = c.aid AND e.event_type = 4 AND e.event_time >= c.t GROUP BY ALL)
 SELECT aid, count(t1) AS step1, count(t2) AS step2, count(t3) AS step3, count(t4) AS step4 FROM d GROUP BY aid"""
 
-RETENTION_SQL = "WITH " + _USER_RECORDS_CTE + """,
+RETENTION_SQL = "WITH " + USER_RECORDS_CTE + """,
 d AS (SELECT DISTINCT uid, CAST(timezone('UTC', event_time) AS DATE) AS day FROM u WHERE event_time IS NOT NULL),
 c AS (SELECT uid, min(day) AS cohort_date FROM d GROUP BY uid),
 n AS (SELECT cohort_date, count(*) AS cohort_users FROM c GROUP BY cohort_date)
 SELECT cohort_date, CAST(day - cohort_date AS INTEGER) AS days_later, cohort_users, count(*) AS users
 FROM d JOIN c USING (uid) JOIN n USING (cohort_date) GROUP BY ALL"""
 
-VERSION_USAGE_SQL = "WITH " + _USER_RECORDS_CTE + """,
+VERSION_USAGE_SQL = "WITH " + USER_RECORDS_CTE + """,
 v AS (SELECT u.*, (SELECT max(version) FROM activities a WHERE a.aid = u.aid AND a.updated_at <= u.kts) AS version FROM u),
 names AS (SELECT DISTINCT aid, version, name FROM activities)
 SELECT v.aid, v.version, n.name, count(*) AS records, count(DISTINCT uid) AS users
@@ -164,7 +159,7 @@ WHERE a.valid AND a.topic = 'act.geo' AND abs(a.lon) <= 180 AND abs(a.lat) <= 90
   AND (r.outcome IS NULL OR r.outcome NOT IN ('province', 'empty'))
 GROUP BY a.lon, a.lat"""
 
-FLOOD_WATCH_SQL = "WITH " + _USER_RECORDS_CTE + """,
+FLOOD_WATCH_SQL = "WITH " + USER_RECORDS_CTE + """,
 n AS (SELECT *, row_number() OVER (PARTITION BY uid ORDER BY kts, topic, kpartition, koffset) - 1 AS i FROM u)
 SELECT uid, i // 5 AS run_no, min(kts) AS first_kts, max(kts) AS last_kts, count(DISTINCT aid) AS activities
 FROM n GROUP BY uid, i // 5 HAVING count(*) = 5"""

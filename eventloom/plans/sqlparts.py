@@ -45,6 +45,11 @@ act_raw AS (
   FROM act_typed
 )"""
 
+# Distinct records of both line forms for jobs that read no coordinates.
+USER_RECORDS_CTE = ACTIVITY_PARSED_CTE + """,
+u AS (SELECT topic, kpartition, koffset, kts, uid, aid, event_type, event_time FROM act
+      WHERE topic IN ('act.geo', 'act.prov') AND complete)"""
+
 # Latest geocoding reply per coordinate pair, classified.
 REPLIES_RESOLVED_CTE = """
 rep_ranked AS (

@@ -27,13 +27,17 @@ def readings(spark: SparkSession, folder: str, fields_required: int = 3) -> Data
     return records.valid_traffic(_lines(spark, folder), fields_required)
 
 
-def timed_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid readings whose event time lies in the years 1 to 9999.
+def in_calendar(timed: DataFrame) -> DataFrame:
+    """Readings whose event time lies in the years 1 to 9999.
 
     A reading outside them has no window, and counting its time would close every
     other window for good.
     """
-    return readings(spark, folder, 3).filter(F.col("ts_ms").between(-62_135_596_800_000, 253_402_300_799_999))
+    return timed.filter(F.col("ts_ms").between(-62_135_596_800_000, 253_402_300_799_999))
+
+
+def timed_readings(spark: SparkSession, folder: str) -> DataFrame:
+    return in_calendar(readings(spark, folder, 3))
 
 
 def _ts(col: str) -> F.Column:

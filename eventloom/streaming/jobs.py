@@ -20,9 +20,7 @@ from eventloom.functions.timefmt import utc_date
 from eventloom.operators import enrich, records
 from eventloom.operators.records import GEO_TOPIC, PROV_TOPIC, RECORD_KEY
 from eventloom.plans.activity import ACTIVITY_COUNT_HASH, enriched_records, hash_entries
-from eventloom.plans.behaviour import FLOOD_RUN
 from eventloom.plans.counters import WORD_TOTAL_HASH
-from eventloom.plans.traffic import rank_sensors
 from eventloom.streaming.sinks import ChangelogTable, KeyedStore, MergeTable, stored_table, writer_name
 
 
@@ -182,21 +180,19 @@ def enriched_table_stream(log: DataFrame, activities: DataFrame, boxes: DataFram
 
 def user_name_stream(log: DataFrame, users, out_path: str, checkpoint: str,
                      available_now: bool = True) -> StreamingQuery:
-    """Valid activity records with the user's name, the user table read fresh in every batch.
+    """Valid activity records with the user's name, looked up anew in every batch.
 
-    ``users`` is a parquet path or a loader function ``spark -> DataFrame`` (for
-    example ``eventloom.sources.jdbc.jdbc_table_loader`` for a database table).
-    A stream-static join would keep the user table as it was when the query
-    started; reading it inside each micro-batch picks up profile changes.
+    ``users`` is the path of a parquet table ``(uid, name)`` or a function that finds the rows
+    of the given uids, such as ``eventloom.sources.jdbc.database_key_lookup``. It is asked only for users
+    of the batch. A stream-static join would keep the names as they were when the query started.
     """
-    from eventloom.sources.jdbc import parquet_table_loader
+    from eventloom.sources.jdbc import table_key_lookup
 
-    load = parquet_table_loader(users) if isinstance(users, str) else users
+    find = table_key_lookup(users, "uid", ["name"]) if isinstance(users, str) else users
 
     def lookup(batch: DataFrame, batch_id: int) -> None:
         recs = records.valid_activity(batch, records.ACTIVITY_TOPICS, columns=["uid"], require_point=False)
-        users = load(batch.sparkSession)
-        named = enrich.lookup_join(recs, users, "uid", {"name": "user_name"})
+        named = enrich.lookup_join(recs, find(recs.select("uid")), "uid", {"name": "user_name"})
         (named.select(*RECORD_KEY, "uid", "user_name").withColumn("batch_id", F.lit(int(batch_id)))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(out_path))
@@ -296,23 +292,6 @@ def minute_totals_stream(readings: DataFrame, path: str, checkpoint: str, delay:
                   checkpoint, available_now)
 
 
-def running_trace_stream(msgs: DataFrame, key: str, value: str | None, how: str, path: str, checkpoint: str,
-                         available_now: bool = True) -> StreamingQuery:
-    """Per-key running aggregate (sum, count or max), one output row per input row.
-
-    ``msgs`` needs ``seq`` (arrival order, rising per key across micro-batches),
-    ``key`` and ``value`` (ignored for ``count``). State is one number per key;
-    rows of a micro-batch are folded in ``seq`` order. Output rows
-    (seq, key, value) are appended to parquet at ``path`` exactly once.
-    """
-    cols = ["seq", key] + ([value] if value else [])
-    traced = msgs.select(*cols).groupBy(key).applyInPandasWithState(
-        running_trace_state(key, value, how), f"seq long, {key} string, value long", "agg long",
-        "append", GroupStateTimeout.NoTimeout)
-    return _start(traced.writeStream.format("parquet").option("path", path).outputMode("append"),
-                  checkpoint, available_now)
-
-
 def map_state_sum_stream(lines: DataFrame, store: KeyedStore, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
     """Totals of word numbers per (topic, word), kept current in a keyed store."""
@@ -377,46 +356,3 @@ def processing_window_stream(readings: DataFrame, keys: list[str], store: KeyedS
     totals = readings.groupBy(*keys, w.alias("w")).agg(F.sum(F.col("car_count").cast("long")).alias("total"))
     out = totals.select(*keys, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "total")
     return _start(out.writeStream.outputMode("update").foreachBatch(store.foreach_batch()), checkpoint, available_now)
-
-
-def sensor_ranking_stream(readings: DataFrame, path: str, checkpoint: str, size: str = "10 seconds",
-                          slide: str = "5 seconds", delay: str = "2 seconds", available_now: bool = True) -> StreamingQuery:
-    """The three busiest sensors of each event-time window, written once when the window closes.
-
-    The watermark closes a window for all its sensors in the same micro-batch, so the batch
-    holds the whole ranking. A retried batch replaces its own folder under ``path``.
-    """
-    totals = (readings.withWatermark("event_ts", delay).groupBy("sensor", F.window("event_ts", size, slide))
-              .agg(F.sum(F.col("car_count").cast("long")).alias("total")))
-    closed = totals.select("sensor", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "total")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rank_sensors(batch).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-
-    return _start(closed.writeStream.outputMode("append").foreachBatch(write), checkpoint, available_now)
-
-
-def user_flood_stream(recs: DataFrame, path: str, checkpoint: str, n: int = FLOOD_RUN,
-                      available_now: bool = True) -> StreamingQuery:
-    """Every run of ``n`` consecutive records of a user, appended once when it is full.
-
-    ``recs`` holds each record (uid, aid, kts and record key) once and arrives in the order
-    of ``kts, topic, kpartition, koffset``. State is a user's unfinished run. A user's rows of
-    one micro-batch are sorted in memory, so bound the batch at the source.
-    """
-    def close(keys, batches, state: GroupState):
-        frame = pd.concat(list(batches), ignore_index=True).sort_values(["us", "topic", "kpartition", "koffset"])
-        done, times, aids = state.get if state.exists else (0, [], [])
-        times, aids = [*times, *frame["us"].tolist()], [*aids, *frame["aid"]]
-        full = len(times) // n
-        end = full * n
-        state.update((done + full, times[end:], aids[end:]))
-        yield pd.DataFrame({"uid": [keys[0]] * full, "run_no": range(done, done + full), "first_us": times[:end:n],
-                            "last_us": times[n - 1:end:n], "activities": [len(set(aids[i:i + n])) for i in range(0, end, n)]})
-
-    runs = recs.select(*RECORD_KEY, F.unix_micros("kts").alias("us"), "uid", "aid").groupBy("uid").applyInPandasWithState(
-        close, "uid string, run_no long, first_us long, last_us long, activities long",
-        "done long, times array<long>, aids array<string>", "append", GroupStateTimeout.NoTimeout)
-    out = runs.select("uid", "run_no", F.timestamp_micros("first_us").alias("first_kts"),
-                      F.timestamp_micros("last_us").alias("last_kts"), "activities")
-    return _start(out.writeStream.format("parquet").option("path", path).outputMode("append"), checkpoint, available_now)

@@ -177,18 +177,27 @@ def hash_client_writer(client_factory, hash_col: str = "hash", field_col: str =
     return write
 
 
+# What each kind of database does with a row whose key is there already.
+UPSERTS = {
+    "mysql": lambda key, values: "ON DUPLICATE KEY UPDATE " + ", ".join(f"{c} = VALUES({c})" for c in values or key[:1]),
+    "postgresql": lambda key, values: f"ON CONFLICT ({', '.join(key)}) " + (
+        "DO UPDATE SET " + ", ".join(f"{c} = excluded.{c}" for c in values) if values else "DO NOTHING"),
+}
+UPSERTS["sqlite"] = UPSERTS["postgresql"]
+
+
 def sql_upsert_writer(connection_factory, table: str, key: list[str], values: list[str],
-                      placeholder: str = "?", rows_per_call: int = 1000):
+                      placeholder: str = "?", rows_per_call: int = 1000, dialect: str = "postgresql"):
     """``foreachBatch`` function that inserts rows into a database table or replaces those with the same key.
 
     ``connection_factory()`` is called once per partition on the executors and returns a
-    DB-API connection; ``placeholder`` is its driver's parameter mark. The statement is
-    ``INSERT ... ON CONFLICT ... DO UPDATE``, so ``key`` needs a unique index. Each partition
+    DB-API connection; ``placeholder`` is its driver's parameter mark (``%s`` for most MySQL
+    drivers) and ``dialect`` one of ``UPSERTS``. ``key`` needs a unique index. Each partition
     commits once. Values are absolute, so replaying a batch leaves the table unchanged.
     """
     columns = [*key, *values]
     statement = (f"INSERT INTO {table} ({', '.join(columns)}) VALUES ({', '.join([placeholder] * len(columns))}) "
-                 f"ON CONFLICT ({', '.join(key)}) DO UPDATE SET {', '.join(f'{c} = excluded.{c}' for c in values)}")
+                 f"{UPSERTS[dialect](key, values)}")
 
     def write_partition(rows):
         connection = connection_factory()

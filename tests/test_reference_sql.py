@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from eventloom.plans import activity, behaviour, counters, text, traffic
+from eventloom.plans import activity, behaviour, counters, crowds, live, text, traffic, upkeep
 
 from .compare import assert_same, duck
 
@@ -42,6 +42,13 @@ CASES = [
     (behaviour, "geocode_retry_list", "GEOCODE_RETRY_SQL"),
     (behaviour, "user_flood_watch", "FLOOD_WATCH_SQL"),
     (traffic, "busiest_sensors_stream", "BUSIEST_SENSORS_SQL"),
+    (crowds, "related_activities", "RELATED_SQL"),
+    (crowds, "activity_transitions", "TRANSITIONS_SQL"),
+    (crowds, "activity_peak_users", "PEAK_USERS_SQL"),
+    (upkeep, "missing_names_report", "MISSING_NAMES_SQL"),
+    (upkeep, "daily_counts_restated", "DAILY_COUNTS_SQL"),
+    (live, "user_participation_trace", "PARTICIPATION_SQL"),
+    (live, "sensor_silence_alerts", "SILENCE_SQL"),
     (traffic, "parse_traffic_records", "PARSE_TRAFFIC_SQL"),
     (traffic, "group_sum", "GROUP_SUM_SQL"),
     (traffic, "global_reduce", "GLOBAL_REDUCE_SQL"),

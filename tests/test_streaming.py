@@ -8,10 +8,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from eventloom.operators import records
-from eventloom.plans import activity, behaviour, counters, traffic
+from eventloom.plans import activity, counters, traffic
 from eventloom.sources.broker import landed_stream
 from eventloom.sources.tables import read_table
-from eventloom.streaming import jobs
+from eventloom.streaming import jobs, traces
 from eventloom.streaming.sinks import ChangelogTable, KeyedStore, MergeTable, sql_upsert_writer
 
 from .compare import normalize_rows
@@ -194,7 +194,7 @@ def test_running_trace_stream_matches_batch_max(spark, small, work):
     land_in_slices(lines, staged, "seq", 3)
     stream = landed_stream(spark, staged + "/*", lines.schema, max_files_per_trigger=1)
     out = os.path.join(work, "trace")
-    jobs.run_to_end(jobs.running_trace_stream(records.valid_counter(stream), "word", "n", "max", out,
+    jobs.run_to_end(traces.running_trace_stream(records.valid_counter(stream), "word", "n", "max", out,
                                               os.path.join(work, "check")))
     got = spark.read.parquet(out).select("seq", "word", F.col("value").cast("int").alias("running_max"))
     want = counters.running_max_trace(spark, small).select("seq", "word", "running_max")
@@ -396,36 +396,6 @@ def test_processing_window_streams_equal_batch(spark, small, work):
         assert rows(store.read(spark).select(*want.columns)) == rows(want)
 
 
-def test_user_flood_stream_equals_batch_across_restart(spark, small, work):
-    log = activity.both_records(read_table(spark, small, "activity_log"), ["uid", "aid", "kts"])
-    staged, landing = os.path.join(work, "staged"), os.path.join(work, "landing")
-    land_in_slices(log, staged, F.struct("kts", "topic", "kpartition", "koffset"), 4)
-    os.makedirs(landing)
-    out = os.path.join(work, "runs")
-    parts = landed_slices(spark, staged)
-    for seen in (parts[:1], parts[1:2], parts[2:]):
-        for part in seen:
-            os.rename(part, os.path.join(landing, os.path.basename(part)))
-        recs = landed_stream(spark, landing + "/*", log.schema)
-        jobs.run_to_end(jobs.user_flood_stream(recs, out, os.path.join(work, "check")))
-    assert rows(spark.read.parquet(out)) == rows(behaviour.user_flood_watch(spark, small).select(
-        "uid", "run_no", "first_kts", "last_kts", "activities"))
-
-
-def test_sensor_ranking_stream_writes_each_closed_window_once(spark, work):
-    # Readings made up for the test, in time order: one each half second from four sensors.
-    lines = spark.range(1, 81).selectExpr("id AS seq", "timestamp_seconds(id) AS arrival_ts",
-                                          "concat('s', id * id % 4 + id % 3, ' ', id * 7 % 10, ' ', id * 500) AS line")
-    lines.write.parquet(os.path.join(work, "traffic_lines.parquet"))
-    staged = os.path.join(work, "staged")
-    land_in_slices(lines, staged, "seq", 4)
-    out = os.path.join(work, "ranks")
-    readings = records.valid_traffic(landed_stream(spark, staged + "/*", lines.schema, max_files_per_trigger=1), 3)
-    jobs.run_to_end(jobs.sensor_ranking_stream(readings, out, os.path.join(work, "check")))
-    whole = traffic.busiest_sensors_stream(spark, work).filter(F.unix_seconds("window_end") <= 38)
-    assert rows(spark.read.parquet(out).select(whole.columns)) == rows(whole) != []
-
-
 def test_whole_line_stream_counts_across_restart_and_quarantines_markers(spark, small, work):
     lines = read_table(spark, small, "counter_lines")
     staged, landing = os.path.join(work, "staged"), os.path.join(work, "landing")
@@ -464,12 +434,15 @@ class RecordingConnection:
         pass
 
 
-def test_sql_upsert_writer_sends_every_row_once(spark, work):
+@pytest.mark.parametrize("dialect, clause", [
+    ("postgresql", "ON CONFLICT (aid, event_type) DO UPDATE SET counts = excluded.counts"),
+    ("mysql", "ON DUPLICATE KEY UPDATE counts = VALUES(counts)")])
+def test_sql_upsert_writer_sends_every_row_once(spark, work, dialect, clause):
     folder = os.path.join(work, "db")
     os.makedirs(folder)
     counts = spark.createDataFrame([(f"A{i}", i % 4, i) for i in range(25)], "aid string, event_type int, counts long")
-    sql_upsert_writer(lambda: RecordingConnection(folder), "act", ["aid", "event_type"], ["counts"], rows_per_call=4)(counts.repartition(3), 0)
+    sql_upsert_writer(lambda: RecordingConnection(folder), "act", ["aid", "event_type"], ["counts"], rows_per_call=4,
+                      dialect=dialect)(counts.repartition(3), 0)
     told = sorted(line for name in os.listdir(folder) for line in open(os.path.join(folder, name)).read().splitlines())
-    statement = ("INSERT INTO act (aid, event_type, counts) VALUES (?, ?, ?) "
-                 "ON CONFLICT (aid, event_type) DO UPDATE SET counts = excluded.counts")
+    statement = ("INSERT INTO act (aid, event_type, counts) VALUES (?, ?, ?) " + clause)
     assert told == sorted(f"{statement}|{(f'A{i}', i % 4, i)}" for i in range(25))
