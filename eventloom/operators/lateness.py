@@ -14,7 +14,9 @@ row, in arrival order, whose event time reaches a grid threshold: the minimum
 order over rows in all threshold cells from that index up. The minimum per cell
 comes from an aggregate with one row per time cell, a suffix minimum over that
 small table answers every threshold, and an equi-join brings it back to rows.
-No step orders the rows themselves across the whole input.
+The table is written before the join, so the planner knows its size: it is broadcast
+while it is small, and rows are shuffled by time only beyond that. No step orders
+the rows themselves across the whole input, and no task holds the whole table.
 """
 
 from __future__ import annotations
@@ -22,6 +24,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventloom.session import materialise
+
+# Time cells whose suffix minimum one task computes.
+RANGE = 65_536
+
+
+def earliest_from(cells: DataFrame, groups: list[str]) -> DataFrame:
+    """``(*groups, _k, _reach)``: the least ``_first`` of all cells of the group from ``_k`` up.
+
+    Ranges of cells are scanned on their own; only one minimum per range is carried down.
+    """
+    ranged = cells.withColumn("_range", F.floor(F.col("_k") / RANGE))
+    down = Window.partitionBy(*groups, "_range").orderBy(F.desc("_k"))
+    later = (Window.partitionBy(*groups) if groups else Window).orderBy(F.desc("_range")).rowsBetween(Window.unboundedPreceding, -1)
+    above = ranged.groupBy(*groups, "_range").agg(F.min("_first").alias("_least")).select(
+        *groups, "_range", F.min("_least").over(later).alias("_above"))
+    own = ranged.withColumn("_own", F.min("_first").over(down.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return own.join(above, [*groups, "_range"]).select(*groups, "_k", F.least("_own", "_above").alias("_reach"))
+
 
 def _index(t: Column, step: int, offset: int) -> Column:
     """floor((t - offset) / step) for integer t, exact for negative values too."""
@@ -38,8 +59,7 @@ def first_reaching(rows: DataFrame, t: str, order: Column, step: int, offset: in
     cells = rows.select(_index(F.col(t), step, offset).alias("_k"), order.alias("_first"))
     asked = queries.select(F.col("_j").alias("_k"), F.lit(None).cast(ord_type).alias("_first"))
     table = cells.unionByName(asked).groupBy("_k").agg(F.min("_first").alias("_first"))
-    suffix = Window.orderBy(F.desc("_k")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    reach = table.select(F.col("_k").alias("_j"), F.min("_first").over(suffix).alias("_reach"))
+    reach = earliest_from(table, []).withColumnRenamed("_k", "_j")
     return queries.join(reach, "_j", "left")
 
 
@@ -90,9 +110,7 @@ def classify(rows: DataFrame, t: str, order: Column, size: int, delay: int, late
                    piece(1, F.col("_j"), nothing)]
     cells = (win.select(F.explode(F.array(*pieces)).alias("_c")).select("_c.*")
              .groupBy("_kind", "_k").agg(F.min("_first").alias("_first")))
-    suffix = Window.partitionBy("_kind").orderBy(F.desc("_k")) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    reach = cells.select("_kind", "_k", F.min("_first").over(suffix).alias("_reach"))
+    reach = materialise(earliest_from(cells, ["_kind"]))
 
     on = reach.filter(F.col("_kind") == 0).select(F.col("_k").alias("_on_k"), F.col("_reach").alias("_reach_on"))
     out = win.join(on, win["_j"] == on["_on_k"], "left")

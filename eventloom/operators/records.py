@@ -51,6 +51,11 @@ def with_fields(df: DataFrame, text_col: str, sep: str, out: str = "_f") -> Data
     return df.select("*", F.explode(F.array(split_fields(text_col, sep))).alias(out))
 
 
+def computed(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add ``columns`` as real columns, each computed once per row for all later filters and projections."""
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
+
+
 def parse_activity(log: DataFrame, topics: tuple[str, ...] | None = ACTIVITY_TOPICS,
                    require_time: bool = False, require_point: bool = True) -> DataFrame:
     """Parse activity messages into typed columns plus a ``valid`` flag.
@@ -64,22 +69,23 @@ def parse_activity(log: DataFrame, topics: tuple[str, ...] | None = ACTIVITY_TOP
     """
     if topics is not None:
         log = log.filter(F.col("topic").isin(list(topics)))
-    log = with_fields(log, "line", ",")
     f = F.col("_f")
+    typed = {"_type": strict_int(field(f, 4)), "_lon": to_double(field(f, 6)), "_lat": to_double(field(f, 7)),
+             "_time": parse_datetime(field(f, 3))}
+    # Fields that decide validity are read once; the others stay expressions, which cost nothing where nobody asks for them.
+    checked = ["_type"] + ["_lon", "_lat"] * require_point + ["_time"] * require_time
+    read = computed(with_fields(log, "line", ","), {name: typed[name] for name in checked})
+    event_type, lon, lat, event_time = (F.col(name) if name in checked else column for name, column in typed.items())
     n = F.size(f)
     is_geo = ((F.col("topic") == GEO_TOPIC)
               | ((F.col("topic") == AUDIT_TOPIC) & (n >= GEO_FIELDS)))
-    event_type = strict_int(field(f, 4))
-    lon = to_double(field(f, 6))
-    lat = to_double(field(f, 7))
-    event_time = parse_datetime(field(f, 3))
     placed = lon.isNotNull() & lat.isNotNull() if require_point else F.lit(True)
     valid = (F.when(is_geo, (n >= GEO_FIELDS) & placed)
              .otherwise(n >= PROV_FIELDS)) & event_type.isNotNull()
     if require_time:
         valid = valid & event_time.isNotNull()
-    return log.select(
-        *[c for c in log.columns if c != "_f"],
+    return read.select(
+        *log.columns,
         F.when(is_geo, F.lit("geo")).otherwise(F.lit("prov")).alias("form"),
         F.coalesce(valid, F.lit(False)).alias("valid"),
         field(f, 1).alias("uid"),
@@ -114,21 +120,19 @@ def parse_traffic(lines: DataFrame, fields_required: int = 3) -> DataFrame:
     integers of an optional sign and digits. With ``fields_required=2`` the time
     field is optional and ignored for validity.
     """
-    lines = with_fields(lines, "line", " ")
     f = F.col("_f")
-    n = F.size(f)
-    car = strict_int(java_trim(field(f, 2)))
-    ts_ms = strict_long(java_trim(field(f, 3)))
-    valid = (n >= 2) & car.isNotNull()
+    read = computed(with_fields(lines, "line", " "), {
+        "_car": strict_int(java_trim(field(f, 2))), "_ts": strict_long(java_trim(field(f, 3)))})
+    # A field that is read stands in the line, so the line is long enough.
+    valid = F.col("_car").isNotNull()
     if fields_required >= 3:
-        valid = valid & (n >= 3) & ts_ms.isNotNull()
-    valid = F.coalesce(valid, F.lit(False))
-    return lines.select(
-        *[c for c in lines.columns if c != "_f"],
+        valid = valid & F.col("_ts").isNotNull()
+    return read.select(
+        *lines.columns,
         valid.alias("valid"),
         F.when(valid, field(f, 1)).alias("sensor"),
-        F.when(valid, car).alias("car_count"),
-        F.when(valid, ts_ms).alias("ts_ms"),
+        F.when(valid, F.col("_car")).alias("car_count"),
+        F.when(valid, F.col("_ts")).alias("ts_ms"),
     )
 
 
@@ -147,21 +151,19 @@ def parse_counter(lines: DataFrame, reject_marker: str | None = None) -> DataFra
     it is rejected first. Adds ``status`` (accepted or rejected), ``reason``
     (marker or format), ``word`` and ``n``.
     """
-    lines = with_fields(lines, "line", " ")
     f = F.col("_f")
-    n = strict_int(field(f, 2))
-    ok = F.coalesce((F.size(f) >= 2) & n.isNotNull(), F.lit(False))
-    reason = F.when(~ok, F.lit("format"))
+    read = computed(with_fields(lines, "line", " "), {"_n": strict_int(field(f, 2))})
+    reason = F.when(F.col("_n").isNull(), F.lit("format"))
     if reject_marker is not None:
         marked = F.col("line").startswith(reject_marker)
         reason = F.when(marked, F.lit("marker")).otherwise(reason)
     accepted = reason.isNull()
-    return lines.select(
-        *[c for c in lines.columns if c != "_f"],
+    return read.select(
+        *lines.columns,
         F.when(accepted, F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
         reason.alias("reason"),
         F.when(accepted, field(f, 1)).alias("word"),
-        F.when(accepted, n).alias("n"),
+        F.when(accepted, F.col("_n")).alias("n"),
     )
 
 

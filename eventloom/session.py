@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import re
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job here relies on: UTC for all timestamp arithmetic, adaptive
 # execution for runtime re-planning (partition coalescing, skewed joins).
@@ -66,6 +67,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def materialise(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the cluster's shared checkpoint folder and read it back.
+
+    Cuts lineage without depending on any executor staying alive, stops expensive
+    scans from running again for each use, and gives the planner the true
+    size of the table, so that it broadcasts only what is small.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/eventloom-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ship_by_value(*modules) -> None:
     """Pickle the given modules' functions and classes by value.
 
