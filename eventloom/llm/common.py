@@ -1,31 +1,18 @@
-"""Helpers shared by the corpus operators: match positions, row keys and shared-folder tables."""
+"""Helpers shared by the corpus operators: match positions, row keys and shared tables."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventloom.session import checkpoint_root
+from eventloom.session import materialise
 
 # Words of a text where only ASCII white space separates them.
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def materialise(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the cluster's shared checkpoint folder and read it back.
-
-    Cuts lineage without depending on any executor staying alive, stops expensive
-    text scans from running again for each use, and gives the planner the true
-    size of the table, so that it broadcasts only what is small.
-    """
-    path = f"{checkpoint_root(df.sparkSession)}/eventloom-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once per row and use it several times in ``body``."""
     return F.get(F.transform(F.array(value), body), 0)
@@ -54,7 +41,7 @@ def once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
 
 def row_key(doc_id: Column, text: Column) -> Column:
     """Key of a row's content: rows that agree in id and text share it, also where the id is null."""
-    return F.md5(F.concat_ws("|", doc_id.cast("string"), text))
+    return F.md5(F.concat(F.coalesce(doc_id.cast("string"), F.lit("-")), F.lit("|"), F.coalesce(text, F.lit(""))))
 
 
 def _last(values: Column) -> Column:

@@ -24,7 +24,7 @@ BLOCKS = 7
 # Reference fingerprints whose distances stand in the pivot table.
 PIVOTS = np.array([xxhash.xxh64_intdigest(str(i), SEED) for i in range(12)], dtype=np.uint64)
 # Fingerprints of one block value that are compared in one piece.
-PIECE = 1 << 20
+PIECE = 1 << 14
 
 
 def simhash(text: bytes | None, shingle: int = SHINGLE) -> int:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import sys
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -17,7 +16,6 @@ from eventloom.session import ship_by_value
 
 BUCKETS = 8192
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 # Documents that the language profiles are counted on.
 TRAIN_ROWS = 20_000
 
@@ -96,7 +94,7 @@ def train_languages(labelled: DataFrame, rows: int = TRAIN_ROWS) -> LanguageMode
 
 def decode(model: LanguageModel, text: str | None, ambiguous_below: float) -> tuple[str, float, bool]:
     """Language, its share of the decoding weights, and whether a second language comes close."""
-    if not model.languages or not text or not LETTER.search(text):
+    if not model.languages or not text or not any(map(str.isalpha, text)):
         return UNKNOWN, 0.0, True
     buckets = gram_buckets(text if len(text) > 2 else f" {text} ")
     bits = np.bincount(buckets, minlength=BUCKETS).astype(np.float32) @ model.weights

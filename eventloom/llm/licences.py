@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventloom.llm.common import documents, let, materialise, once, row_key
+from eventloom.llm.common import documents, let, materialise, once, row_key, running_sums
 
 # Phrases that name a licence on their own, with their labels.
 PHRASES = {
@@ -60,9 +60,9 @@ def phrase_places(lowered: Column, phrase: str, label: str) -> Column:
 
     def places(gaps: Column) -> Column:
         # A word position is the number of words before it: those in the gaps and in earlier phrases.
-        return F.transform(F.sequence(F.lit(1), F.size(gaps) - 1), lambda k: F.struct(
-            (F.aggregate(F.slice(gaps, 1, k), F.lit(0).cast("long"), lambda n, g: n + F.regexp_count(g, F.lit(LICENCE_WORD)))
-             + (k - 1) * len(words)).cast("long").alias("at"), F.lit(label).alias("label")))
+        between = F.transform(F.slice(gaps, 1, F.size(gaps) - 1), lambda g: F.regexp_count(g, F.lit(LICENCE_WORD)).cast("long"))
+        return F.transform(running_sums(between), lambda n, k: F.struct(
+            (n + k * len(words)).cast("long").alias("at"), F.lit(label).alias("label")))
 
     none = F.array().cast("array<struct<at:bigint,label:string>>")
     return F.when(lowered.rlike(run), let(F.split(lowered, whole, -1), lambda gaps: F.when(

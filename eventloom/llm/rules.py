@@ -31,12 +31,10 @@ class Rule(NamedTuple):
 RULES = (
     Rule("word_length", 1.5, 20.0),       # mean code points of a word
     Rule("symbols_per_word", 0.0, 0.1),
-    Rule("stop_words", 0.02, 1.0),        # share of words
+    Rule("stop_words", 0.02, 1.0),        # share of words, with one more than there are, as a short text may have none
     Rule("repeated_lines", 0.0, 0.3),     # share of lines with a word
     Rule("repeated_words", 0.0, 0.2),     # share of words in repeated five-word windows
 )
-# Below this many words, the share of stop words says little.
-STOP_WORDS_FROM = 30
 
 
 def repeated_words(words: Column) -> Column:
@@ -100,7 +98,7 @@ def apply_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "t
         *docs.columns, "_w.n_words", "_w.word_chars", F.col("_n_symbols").alias("n_symbols"),
         F.col("_lines.dup").alias("n_dup_lines"), "_w.n_repeat_words",
         (F.col("_w.word_chars") / words).alias("word_length"), (F.col("_n_symbols") / words).alias("symbols_per_word"),
-        F.when(F.col("_w.n_words") < STOP_WORDS_FROM, 1.0).otherwise(F.col("_w.n_stop_words") / words).alias("stop_words"),
+        F.least((F.col("_w.n_stop_words") + 1) / words, F.lit(1.0)).alias("stop_words"),
         (F.col("_lines.dup") / lines).alias("repeated_lines"), (F.col("_w.n_repeat_words") / words).alias("repeated_words"))
     return ratios.withColumn("passed", passes(rules))
 

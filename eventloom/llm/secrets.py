@@ -33,17 +33,26 @@ def fixed_formats(text: Column) -> Column:
 def labelled_strings(docs: DataFrame, rows: int = 1000, seed: int = 7) -> DataFrame:
     """Labelled strings ``(value, random)`` to train on, made from about ``rows`` documents.
 
-    Ordinary: identifiers joined from neighbouring words of the documents.
-    Random: digests of the documents' ids written in hexadecimal, base 64 and capitals.
+    Ordinary: identifiers, paths, dated names and ruled lines joined from neighbouring words of the documents.
+    Random: digests of the documents' ids in hexadecimal, base 64 and capitals, equally many characters of each.
     """
     sample = hashed_sample(docs.select("doc_id", F.col("text")), rows, seed)
     words = F.regexp_extract_all("text", F.lit("[A-Za-z]{2,}"), F.lit(0))
-    named = let(words, lambda ws: F.transform(ws, lambda w, i: F.concat_ws("_", w, F.get(ws, i + 1))))
-    ordinary = sample.select(F.explode(named).alias("value"), F.lit(False).alias("random"))
+
+    def named(word: Column, after: Column, i: Column) -> Column:
+        low, day = F.lower(word), F.concat_ws("-", (1990 + i % 45).cast("string"), F.lpad((i % 12 + 1).cast("string"), 2, "0"),
+                                              F.lpad((i % 28 + 1).cast("string"), 2, "0"))
+        return F.array(F.concat_ws("_", word, after), F.concat(low, F.initcap(after), F.initcap(word)), F.concat_ws("/", low, after, low),
+                       F.concat_ws("-", low, after, day), F.concat_ws("/", after, F.replace(day, F.lit("-"), F.lit("/"))),
+                       F.upper(F.concat_ws("_", after, word)), F.concat(after, (i % 20).cast("string")),
+                       F.concat(low, *[F.repeat(F.lit(line), F.lit(10)) for line in "-=_"]))
+
+    ordinary = sample.select(F.explode(F.flatten(let(words, lambda ws: F.transform(ws, lambda w, i: named(
+        w, F.coalesce(F.get(ws, i + 1), w), i))))).alias("value"), F.lit(False).alias("random"))
     digests = F.transform(F.sequence(F.lit(1), F.lit(20)),
                           lambda i: F.sha2(F.concat_ws(":", i, F.col("doc_id").cast("string")), 256))
     encoded = F.transform(digests, lambda d: F.rtrim(F.base64(F.unhex(d)), F.lit("=")))
-    random = (sample.select(digests.alias("hex"), encoded.alias("b64"))
+    random = (sample.select(F.transform(digests, lambda d: F.left(d, F.lit(43))).alias("hex"), encoded.alias("b64"))
               .select(F.explode(F.concat("hex", "b64", F.transform("b64", F.upper))).alias("value"),
                       F.lit(True).alias("random")))
     return ordinary.unionByName(random)
@@ -79,7 +88,7 @@ def randomness(value: Column, ratios: list[float]) -> Column:
         / (F.size(c) - 1))
 
 
-def find_secrets(docs: DataFrame, ratios: list[float], threshold: float = 0.3, text: str = "text") -> DataFrame:
+def find_secrets(docs: DataFrame, ratios: list[float], threshold: float = 1.0, text: str = "text") -> DataFrame:
     """Add ``fixed_spans`` and ``random_spans``: where credentials stand in each text.
 
     Random spans are runs of key characters, digits alone left out, whose mean

@@ -74,14 +74,19 @@ def link_replies(parsed: DataFrame) -> DataFrame:
     share still gives one link. Among a reply's passages the one written by the fewest
     messages decides, then one paired with the quote it answers, then the longest: text
     that several messages wrote leads to the one that wrote it below the same quote.
-    A message never replies to a later one.
+    A message never replies to a later one, nor to itself; where rows share an id, the
+    earliest of them dates the message, so replies never run in a circle.
     """
     found = materialise(passages(parsed))
     written = found.where("level = 0").groupBy("hash").agg(
         F.min(F.struct("sent_at", "message_id")).alias("origin"), F.count(F.lit(1)).alias("writers"),
         (F.min("message_id") == F.max("message_id")).alias("only"))
     quoted = found.where("level = 1").select("message_id", "sent_at", "hash", "size", "paired", "sure")
-    hits = quoted.join(written, "hash").where((F.struct("sent_at", "message_id") > F.col("origin")) & (F.col("sure") | F.col("only")))
+    dated = found.groupBy("message_id").agg(F.min("sent_at").alias("since"))
+    hits = (quoted.join(written, "hash").where((F.struct("sent_at", "message_id") > F.col("origin")) & (F.col("sure") | F.col("only")))
+            .join(dated, "message_id").join(dated.select(F.col("message_id").alias("_parent"), F.col("since").alias("_since")),
+                                            F.col("_parent") == F.col("origin.message_id"))
+            .where(F.struct("since", "message_id") > F.struct("_since", "_parent")))
     return hits.groupBy("message_id").agg(
         F.min_by("origin.message_id", F.struct("writers", ~F.col("paired"), -F.col("size"), "hash")).alias("parent_id"))
 

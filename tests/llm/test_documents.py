@@ -27,7 +27,9 @@ def docs(spark):
              "x " * 3000, "same line here\nsame line here\n\nother", "under the MIT License. " + sentence(3),
              "Apache-License, version 2 cc by-nc " + sentence(4), "under the mit licenses", sentence(5, 20_000)]
     rows = [(i, t, "en", ("b", "a", None)[i % 3], 0) for i, t in enumerate(texts)]
-    return spark.createDataFrame(rows + [rows[5], rows[0], (None, sentence(6), None, "c", None)], SCHEMA).persist()
+    made = spark.createDataFrame(rows + [rows[5], rows[0], (None, sentence(6), None, "c", None)], SCHEMA).persist()
+    yield made
+    made.unpersist()
 
 
 def test_rules_count_like_plain_python(docs):
@@ -195,3 +197,25 @@ def test_empty_tables(spark):
     assert empty.select(language.predict_language(F.col("text"), language.train_languages(empty))).count() == 0
     labels = spark.createDataFrame([], "doc_id long, quality int")
     assert quality.train_quality(empty, labels) is None
+
+
+def test_threads_end_where_ids_repeat_or_messages_quote_in_a_circle(spark):
+    first, second = "the harbour signal was copper all along", "no window in that garden was ever open"
+    rows = [(1, 1, first), (1, 5, f"> {first}\nyes indeed it was, I saw it"), (2, 2, f"> {first}\n{second}"),
+            (1, 6, f"> {second}\nfair enough, it was closed"), (3, 3, "> " + second + "\n" + second), (4, None, "> " + first)]
+    built = threads.build_conversations(spark.createDataFrame(rows, "message_id long, sent_at long, text string")).collect()
+    assert len(built) == len(rows)
+    parents = {r.message_id: r.parent_id for r in built}
+    assert parents[1] is None and parents[2] == 1 and parents[3] == 2
+    assert {r.message_id: r.thread_id for r in built if r.message_id < 4} == {1: 1, 2: 1, 3: 1}
+
+
+@pytest.mark.parametrize("text", ["½ ²", "① ②", "12 + 3", "", None])
+def test_texts_without_letters_have_no_language(spark, text):
+    model = language.train_languages(spark.createDataFrame([(1, "en", "the old harbour"), (2, "de", "der alte Hafen")], "doc_id long, lang string, text string"))
+    assert language.decode(model, text, 0.2)[0] == "und"
+
+
+def test_row_keys_tell_missing_ids_from_text(spark):
+    rows = spark.createDataFrame([(5, "abc"), (None, "5|abc"), (None, "abc")], "doc_id long, text string")
+    assert rows.select(row_key(F.col("doc_id"), F.col("text"))).distinct().count() == 3
