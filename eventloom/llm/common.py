@@ -68,6 +68,19 @@ def running_sums(values: Column) -> Column:
     return let(values, lambda v: F.when(F.size(v) == 0, v).otherwise(blocked(v)))
 
 
+def in_blocks(values: Column) -> Column:
+    """The entries of an array in order, in about as many arrays as each of them has entries."""
+    return let(values, lambda v: let(F.greatest(F.ceil(F.sqrt(F.size(v))).cast("int"), F.lit(1)), lambda width: F.filter(F.transform(
+        F.sequence(F.lit(0), F.floor(F.size(v) / width).cast("int")), lambda b: F.slice(v, b * width + 1, width)), lambda b: F.size(b) > 0)))
+
+
+def match_starts(gaps: Column, found: Column) -> Column:
+    """Code-point positions of the matches ``found``, given the text between them."""
+    return running_sums(F.zip_with(
+        F.slice(gaps, 1, F.size(found)), F.concat(F.array(F.lit("")), F.slice(found, 1, F.size(found) - 1)),
+        lambda gap, before: (F.length(gap) + F.length(before)).cast("long")))
+
+
 SPAN_TYPE = "array<struct<start:bigint,rank:int,end:bigint,kind:string,value:string>>"
 
 
@@ -84,11 +97,7 @@ def find_spans(text: Column, pattern: str, kind: str, rank: int,
     ``hint`` is a cheaper pattern that every text with a match also matches.
     """
     def located(found: Column) -> Column:
-        gaps = F.split(text, pattern, -1)
-        steps = F.zip_with(F.slice(gaps, 1, F.size(found)),
-                           F.concat(F.array(F.lit("")), F.slice(found, 1, F.size(found) - 1)),
-                           lambda gap, before: (F.length(gap) + F.length(before)).cast("long"))
-        return F.zip_with(running_sums(steps), found, lambda start, value: F.struct(
+        return F.zip_with(match_starts(F.split(text, pattern, -1), found), found, lambda start, value: F.struct(
             start.alias("start"), F.lit(rank).alias("rank"), (start + F.length(value)).alias("end"),
             F.lit(kind).alias("kind"), value.alias("value")))
 
