@@ -94,19 +94,22 @@ def link_replies(parsed: DataFrame) -> DataFrame:
 def thread_positions(ids: DataFrame, replies: DataFrame) -> DataFrame:
     """``(message_id, parent_id, thread_id, turn)``: first message of the thread and replies since it.
 
-    Every round doubles the distance that each message has looked back, so a thread of n
-    replies takes about log2(n) rounds, and no thread is gathered in one task.
+    Every round doubles the distance that a message has looked back, so a thread of n
+    replies takes about log2(n) rounds, and no thread is gathered in one task. Messages that
+    have reached their thread's first one are settled and only looked up from then on.
     """
-    start = ids.join(replies, "message_id", "left")
-    state = materialise(start.select("message_id", "parent_id", F.coalesce("parent_id", "message_id").alias("up"),
-                                     F.when(F.col("parent_id").isNull(), 0).otherwise(1).cast("long").alias("turn")))
-    while True:
-        above = state.where("turn > 0").select(F.col("message_id").alias("up"), F.col("up").alias("_up"), F.col("turn").alias("_turn"))
-        if not state.join(above, "up", "left_semi").limit(1).count():
-            return state.select("message_id", "parent_id", F.col("up").alias("thread_id"), "turn")
-        state = materialise(state.join(above, "up", "left").select(
+    start = materialise(ids.join(replies, "message_id", "left").select(
+        "message_id", "parent_id", F.coalesce("parent_id", "message_id").alias("up"),
+        F.when(F.col("parent_id").isNull(), 0).otherwise(1).cast("long").alias("turn")))
+    first, settled, climbing = start.where("turn = 0"), start.limit(0), start.where("turn > 0")
+    while climbing.limit(1).count():
+        above = settled.unionByName(climbing).select(F.col("message_id").alias("up"), F.col("up").alias("_up"), F.col("turn").alias("_turn"))
+        stepped = materialise(climbing.join(above, "up", "left").select(
             "message_id", "parent_id", F.coalesce("_up", "up").alias("up"),
-            (F.col("turn") + F.coalesce("_turn", F.lit(0))).alias("turn")))
+            (F.col("turn") + F.coalesce("_turn", F.lit(0))).alias("turn"), F.col("_up").isNull().alias("there")))
+        settled = settled.unionByName(stepped.where("there").drop("there"))
+        climbing = stepped.where("not there").drop("there")
+    return first.unionByName(settled).select("message_id", "parent_id", F.col("up").alias("thread_id"), "turn")
 
 
 def build_conversations(messages: DataFrame) -> DataFrame:
