@@ -27,10 +27,10 @@ def lowered(texts: pa.Array) -> list[bytes | None]:
     return pc.utf8_lower(texts).cast(pa.large_binary()).to_pylist()
 
 
-def shingles(text: bytes | None) -> zip:
-    """Runs of five words of a lower-case text, regardless of punctuation; none for shorter texts."""
+def shingles(text: bytes | None, size: int = SHINGLE) -> zip:
+    """Runs of ``size`` words of a lower-case text, regardless of punctuation; none for shorter texts."""
     words = (text or b"").translate(FOLD).split()
-    return zip(*(words[i:] for i in range(SHINGLE)))
+    return zip(*(words[i:] for i in range(size)))
 
 
 def index_items(items: list[tuple[int, str | None]]) -> dict:
@@ -38,7 +38,8 @@ def index_items(items: list[tuple[int, str | None]]) -> dict:
 
     Items are partitioned by size: those of up to 1, 2, 4, 8, ... shingles. All items of a
     partition take as many minima as its largest item may miss and one more, so an
-    item contained to ``CONTAINED`` always has a probe in the document.
+    item contained to ``CONTAINED`` always has a probe in the document. Items of fewer
+    words than a shingle are looked up as a whole, by their number of words.
     """
     texts = lowered(pa.array([text for _, text in items], pa.large_string()))
     kept = [(item, own) for (item, _), text in zip(items, texts) if (own := frozenset(shingles(text)))]
@@ -48,18 +49,25 @@ def index_items(items: list[tuple[int, str | None]]) -> dict:
         minima = sorted(own, key=lambda s: (xxhash.xxh64_intdigest(b" ".join(s)), s))
         for probe in minima[:math.floor((1 - CONTAINED) * largest + 1e-9) + 1]:
             probes.setdefault(probe, []).append(place)
-    return {"items": kept, "probes": probes, "keys": frozenset(probes)}
+    short: dict[int, dict[tuple, list[int]]] = {}
+    for (item, _), text in zip(items, texts):
+        words = tuple((text or b"").translate(FOLD).split())
+        if 0 < len(words) < SHINGLE:
+            short.setdefault(len(words), {}).setdefault(words, []).append(item)
+    return {"items": kept, "probes": probes, "keys": frozenset(probes), "short": short}
 
 
 def items_in(index: dict, text: bytes | None) -> list[tuple[int, float]]:
     """Items contained in a text with the share of their shingles that it holds."""
+    whole = [(item, 1.0) for size, wanted in index["short"].items()
+             for words in sorted(wanted.keys() & set(shingles(text, size))) for item in wanted[words]]
     hits = index["keys"].intersection(shingles(text))
     if not hits:
-        return []
+        return whole
     every = set(shingles(text))
     near = [index["items"][place] for place in sorted({p for probe in hits for p in index["probes"][probe]})]
     shares = [(item, len(own & every) / len(own)) for item, own in near]
-    return [(item, share) for item, share in shares if share >= CONTAINED]
+    return whole + [(item, share) for item, share in shares if share >= CONTAINED]
 
 
 def contained(index: Broadcast):
@@ -78,8 +86,8 @@ def find_items(docs: DataFrame, benchmark: DataFrame, pass_chars: int = PASS_CHA
     """``(doc_id, item_id, contained)``: test items of which a document holds 80% of the shingles or more.
 
     Each pass over the documents takes a slice of the benchmark of bounded size, so the
-    benchmark may be of any size. Items of fewer than five words, null and empty texts
-    match nothing. Repeated rows and items give repeated results.
+    benchmark may be of any size. Items of fewer than five words match where they stand
+    word for word; null and empty texts match nothing. Repeated rows and items give repeated results.
     """
     ship_by_value(sys.modules[__name__])
     spark = docs.sparkSession

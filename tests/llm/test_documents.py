@@ -219,3 +219,10 @@ def test_texts_without_letters_have_no_language(spark, text):
 def test_row_keys_tell_missing_ids_from_text(spark):
     rows = spark.createDataFrame([(5, "abc"), (None, "5|abc"), (None, "abc")], "doc_id long, text string")
     assert rows.select(row_key(F.col("doc_id"), F.col("text"))).distinct().count() == 3
+
+
+def test_short_benchmark_items_are_found_whole(spark):
+    docs = spark.createDataFrame([(1, "We asked: who wrote Hamlet? Nobody knew."), (2, "who knows what Hamlet wrote"), (3, None), (4, "Osmium!")],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([(1, "Who wrote Hamlet?"), (2, "osmium"), (3, " ?"), (4, None), (5, "who wrote hamlet")], "item_id long, text string")
+    assert sorted(tuple(r) for r in decontaminate.find_items(docs, items).collect()) == [(1, 1, 1.0), (1, 5, 1.0), (4, 2, 1.0)]
