@@ -12,8 +12,7 @@ from eventloom.llm.common import materialise
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     model = quality.train_quality(docs, quality.labelled(spark, sf_dir))
-    scored = docs.withColumn("_score", quality.quality_score(F.col("text"), model))
-    return scored.where(F.col("_score") >= quality.ACCEPT).drop("_score")
+    return docs.where(quality.quality_score(F.col("text"), model) >= quality.ACCEPT)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
