@@ -134,11 +134,13 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     Contexts that nearly always surround identifiers of one kind mark further tokens of
     at least four digits or with an at sign as identifiers of that kind, named
-    ``like_<kind>``. A null text counts as empty; every row stays, repeated ones too.
+    ``like_<kind>``. A null text counts as empty; every row stays, repeated ones too. Columns
+    of ``docs`` with the names of the new ones are replaced.
     """
+    docs = docs.drop("fixed_spans", "found_spans")
     body = F.coalesce(F.col("text"), F.lit(""))
-    marked = once(docs, {"fixed_spans": fixed_formats(body), "_key": row_key(F.col("doc_id"), F.col("text"))})
-    found = materialise(mentions(marked.select(F.col("_key").alias("key"), "text", "fixed_spans")))
+    marked = once(docs, {"fixed_spans": fixed_formats(body), "_row_key": row_key(F.col("doc_id"), F.col("text"))})
+    found = materialise(mentions(marked.select(F.col("_row_key").alias("key"), "text", "fixed_spans")))
     patterns = trusted_patterns(found)
     # Rows of equal content share a key, so each place is kept once.
     places = (found.where(F.col("kind").isNull() & may_identify(F.col("token")))
@@ -146,8 +148,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
               .groupBy("key", "start", "end", "token").agg(F.max_by("kind", F.struct("confidence", "kind")).alias("like")))
     span = F.struct("start", F.lit(len(KINDS)).alias("rank"), "end", F.concat(F.lit("like_"), "like").alias("kind"),
                     F.col("token").alias("value"))
-    more = materialise(places.groupBy(F.col("key").alias("_key")).agg(F.collect_list(span).cast(SPAN_TYPE).alias("found_spans")))
-    joined = marked.join(more, "_key", "left")
+    more = materialise(places.groupBy(F.col("key").alias("_row_key")).agg(F.collect_list(span).cast(SPAN_TYPE).alias("found_spans")))
+    joined = marked.join(more, "_row_key", "left")
     return joined.select(*docs.columns, "fixed_spans", F.coalesce("found_spans", no_spans()).alias("found_spans"))
 
 

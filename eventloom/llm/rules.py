@@ -90,16 +90,18 @@ def apply_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "t
     """Add counts, ratios and ``passed`` to every document, in one projection without user functions.
 
     Texts without words have ratios of 0 and so fail the rule on word length. No
-    row is dropped; repeated rows get the same result.
+    row is dropped; repeated rows get the same result. Columns of ``docs`` with the names of
+    the new ones are replaced.
     """
-    measured = once(docs, {f"_{k}": c for k, c in measures(F.col(text)).items()})
-    words, lines = F.greatest(F.col("_w.n_words"), F.lit(1)), F.greatest(F.col("_lines.n"), F.lit(1))
+    docs = docs.drop("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "passed", *[rule.ratio for rule in RULES])
+    measured = once(docs, {f"_measured_{k}": c for k, c in measures(F.col(text)).items()})
+    words, lines = F.greatest(F.col("_measured_w.n_words"), F.lit(1)), F.greatest(F.col("_measured_lines.n"), F.lit(1))
     ratios = measured.select(
-        *docs.columns, "_w.n_words", "_w.word_chars", F.col("_n_symbols").alias("n_symbols"),
-        F.col("_lines.dup").alias("n_dup_lines"), "_w.n_repeat_words",
-        (F.col("_w.word_chars") / words).alias("word_length"), (F.col("_n_symbols") / words).alias("symbols_per_word"),
-        F.least((F.col("_w.n_stop_words") + 1) / words, F.lit(1.0)).alias("stop_words"),
-        (F.col("_lines.dup") / lines).alias("repeated_lines"), (F.col("_w.n_repeat_words") / words).alias("repeated_words"))
+        *docs.columns, "_measured_w.n_words", "_measured_w.word_chars", F.col("_measured_n_symbols").alias("n_symbols"),
+        F.col("_measured_lines.dup").alias("n_dup_lines"), "_measured_w.n_repeat_words",
+        (F.col("_measured_w.word_chars") / words).alias("word_length"), (F.col("_measured_n_symbols") / words).alias("symbols_per_word"),
+        F.least((F.col("_measured_w.n_stop_words") + 1) / words, F.lit(1.0)).alias("stop_words"),
+        (F.col("_measured_lines.dup") / lines).alias("repeated_lines"), (F.col("_measured_w.n_repeat_words") / words).alias("repeated_words"))
     return ratios.withColumn("passed", passes(rules))
 
 

@@ -93,14 +93,16 @@ def find_secrets(docs: DataFrame, ratios: list[float], threshold: float = 1.0, t
 
     Random spans are runs of key characters, digits alone left out, whose mean
     log-likelihood ratio reaches ``threshold`` and which overlap no fixed format. A
-    null text counts as empty and has no spans; every row stays, repeated ones too.
+    null text counts as empty and has no spans; every row stays, repeated ones too. Columns
+    of ``docs`` with the names of the new ones are replaced.
     """
+    docs = docs.drop("fixed_spans", "random_spans")
     body = F.coalesce(F.col(text), F.lit(""))
     likely = find_spans(body, CANDIDATE, "random", 3,
                         lambda v: v.rlike("[A-Za-z]") & (randomness(v, ratios) >= threshold))
-    found = once(docs, {"fixed_spans": fixed_formats(body), "_likely": likely})
-    free = F.when(F.size("_likely") > 0, outside(F.col("_likely"), F.col("fixed_spans"))).otherwise(no_spans())
-    return found.withColumn("random_spans", free).drop("_likely")
+    found = once(docs, {"fixed_spans": fixed_formats(body), "_random_before": likely})
+    free = F.when(F.size("_random_before") > 0, outside(F.col("_random_before"), F.col("fixed_spans"))).otherwise(no_spans())
+    return found.withColumn("random_spans", free).drop("_random_before")
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

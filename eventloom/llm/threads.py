@@ -118,8 +118,10 @@ def build_conversations(messages: DataFrame) -> DataFrame:
     Adds ``thread_id`` (its first message), ``turn`` (replies since that one), ``parent_id``
     and ``own_text``; ordered by thread, turn and time they read as conversations. Messages
     that quote nothing known begin a thread; null texts count as empty. Rows with a null
-    id are kept as threads of their own with a null ``thread_id``. Repeated rows stay.
+    id are kept as threads of their own with a null ``thread_id``. Repeated rows stay. Other
+    columns stay too, but for those with the names of the new ones, which are replaced.
     """
+    messages = messages.drop("lines", "own_text", "thread_id", "turn", "parent_id")
     parsed = parse_lines(messages)
     ids = messages.select("message_id").where("message_id is not null").distinct()
     placed = thread_positions(ids, link_replies(parsed.where("message_id is not null")))

@@ -9,7 +9,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from eventloom.llm import decontaminate, fingerprints, language, licences, mixing, quality, rules, threads
+from eventloom.llm import decontaminate, fingerprints, language, licences, mixing, personal, quality, rules, secrets, threads
 from eventloom.llm.common import row_key
 from eventloom.llm.components import connected
 
@@ -226,3 +226,16 @@ def test_short_benchmark_items_are_found_whole(spark):
                                  "doc_id long, text string")
     items = spark.createDataFrame([(1, "Who wrote Hamlet?"), (2, "osmium"), (3, " ?"), (4, None), (5, "who wrote hamlet")], "item_id long, text string")
     assert sorted(tuple(r) for r in decontaminate.find_items(docs, items).collect()) == [(1, 1, 1.0), (1, 5, 1.0), (4, 2, 1.0)]
+
+
+def test_columns_with_the_names_of_results_are_replaced(spark):
+    docs = spark.createDataFrame([(1, "call the harbour now", 7)], "doc_id long, text string, mine int")
+    taken = ["fixed_spans", "random_spans", "found_spans", "n_words", "stop_words", "passed", "lines", "turn", "_w", "_key", "key"]
+    clashing = docs.select("*", *[F.lit("taken").alias(c) for c in taken])
+    for found, made in ((secrets.find_secrets(clashing, [0.0] * 128 * 128), ["fixed_spans", "random_spans"]),
+                        (personal.find_personal_data(clashing), ["fixed_spans", "found_spans"]),
+                        (rules.apply_rules(clashing), ["n_words", "stop_words", "passed"]),
+                        (threads.build_conversations(clashing.withColumnRenamed("doc_id", "message_id").withColumn("sent_at", F.lit(1))), ["turn"])):
+        row = found.first().asDict()
+        assert len(row) == len(found.columns) and row["mine"] == 7 and row["_key"] == "taken"
+        assert all(row[c] != "taken" for c in made)
