@@ -1,13 +1,26 @@
-"""Per-partition transforms with one setup and one teardown per partition."""
+"""Per-partition transforms with one setup and one teardown per partition, and partitions that do not grow with the input."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager
 
 import pandas as pd
 from pyspark.sql import DataFrame
 
+# Rows that one task groups or sorts; what it holds in memory follows from them.
+ROWS_PER_TASK = 500_000
+
+
+def spread(df: DataFrame, rows: int, keys: list[str]) -> DataFrame:
+    """Deal ``df``, of about ``rows`` rows, out by ``keys`` for a grouping or window on these keys or more.
+
+    The number of tasks grows with the rows, so that the memory of each does not. A small table is
+    returned as it is: Spark then deals it out itself.
+    """
+    tasks = math.ceil(rows / ROWS_PER_TASK)
+    return df if tasks <= df.sparkSession.sparkContext.defaultParallelism else df.repartition(tasks, *keys)
 
 
 class NoResource:

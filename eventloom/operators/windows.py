@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventloom.operators.partitions import spread
 from eventloom.operators.running import ROWS_PER_BUCKET, add_order_bucket, normalized_keys, number_rows
 
 
@@ -78,10 +79,37 @@ def sessionize(df: DataFrame, keys: list[str], ts: str, gap_us: int,
                  .drop("_t", "_cell", "_prev", "_new", "_island", "_first", "_carried_in", *keys)
 
 
+def session_bounds(df: DataFrame, keys: list[str], ts: str, gap_us: int, rows: int | None = None) -> DataFrame:
+    """One row per session: keys, session_start and session_end (last + gap).
+
+    Rows less than a gap apart are in one session, so of all rows of a key in a span as long as the
+    gap only the first and last time count. A key's spans are then scanned in order; they
+    are as many as its time range has, however many rows it holds. ``rows`` is the size of ``df``, where known.
+    """
+    t = F.unix_micros(F.col(ts))
+    timed = df.select(*keys, t.alias("_t"), (t - F.pmod(t, F.lit(max(gap_us, 1)))).alias("_span"))
+    spans = (spread(timed, rows or 0, [*keys, "_span"]).groupBy(*keys, "_span")
+             .agg(F.min("_t").alias("_first"), F.max("_t").alias("_last")))
+    w = Window.partitionBy(*keys).orderBy("_span")
+    near = spread(spans, rows or 0, keys) if keys else spans
+    seen = near.select(*keys, "_span", "_first", "_last", F.lag("_last").over(w).alias("_before"), F.lead("_first").over(w).alias("_after"))
+    opens = ~F.coalesce(F.col("_first") - F.col("_before") <= gap_us, F.lit(False))
+    closes = ~F.coalesce(F.col("_after") - F.col("_last") <= gap_us, F.lit(False))
+    start = F.max(F.when(opens, F.col("_first"))).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (seen.select(*keys, F.timestamp_micros(start).alias("session_start"),
+                        F.timestamp_micros(F.col("_last") + F.lit(gap_us)).alias("session_end"), closes.alias("_closes"))
+            .filter("_closes").drop("_closes"))
+
+
 def session_summary(df: DataFrame, keys: list[str], ts: str, gap_us: int, aggs: list[Column],
                     cell_us: int | None = None, rows_per_cell: int = ROWS_PER_BUCKET,
                range_source: DataFrame | None = None) -> DataFrame:
-    """One row per session: keys, session_start, session_end (last + gap) and ``aggs``."""
+    """One row per session: keys, session_start, session_end (last + gap) and ``aggs``.
+
+    Without ``aggs`` no row has to be told its session, and the bounds are found without cells.
+    """
+    if not aggs:
+        return session_bounds(df, keys, ts, gap_us, range_source.count() if range_source is not None else None)
     tagged = sessionize(df, keys, ts, gap_us, cell_us, rows_per_cell, range_source)
     return (tagged.groupBy(*keys, "session_start")
             .agg(F.timestamp_micros(F.max(F.unix_micros(F.col(ts))) + F.lit(gap_us)).alias("session_end"),

@@ -12,6 +12,7 @@ from eventloom.operators.running import ROWS_PER_BUCKET, previous_row, running_a
 from eventloom.operators.windows import session_summary
 from eventloom.plans.activity import both_records
 from eventloom.plans.sqlparts import USER_RECORDS_CTE
+from eventloom.session import materialise
 from eventloom.sources.tables import read_table
 
 # A user who is silent for longer has left.
@@ -56,12 +57,14 @@ def activity_peak_users(spark: SparkSession, folder: str, rows_per_bucket: int =
     A record keeps its user present for 30 minutes. Stays become arrivals and departures, which
     are summed up in order of time.
     """
-    recs = both_records(read_table(spark, folder, "activity_log"), ["uid", "aid", "event_time"], True, False)
-    stays = session_summary(recs, ["uid", "aid"], "event_time", STAY_US, [], rows_per_cell=rows_per_bucket)
+    log = read_table(spark, folder, "activity_log")
+    recs = both_records(log, ["uid", "aid", "event_time"], True, False)
+    stays = session_summary(recs, ["uid", "aid"], "event_time", STAY_US, [], range_source=log)
     turns = stays.select("aid", F.inline(F.array(
         F.struct(F.col("session_start").alias("at"), F.lit(1).alias("change")),
         F.struct(F.col("session_end").alias("at"), F.lit(-1).alias("change")))))
-    changes = turns.groupBy("aid", "at").agg(F.sum("change").alias("change"))
+    # The running sum reads its rows several times; written down, they are worked out once.
+    changes = materialise(turns.groupBy("aid", "at").agg(F.sum("change").alias("change")))
     present = running_aggregate(changes, ["aid"], ["at"], "change", "sum", "users", rows_per_bucket=rows_per_bucket)
     best = present.groupBy("aid").agg(F.min(F.struct((-F.col("users")).alias("fewest"), "at")).alias("best"))
     return best.select("aid", (-F.col("best.fewest")).alias("peak_users"), F.col("best.at").alias("peak_at"))
