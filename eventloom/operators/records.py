@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from eventloom.functions.text import field, java_trim, split_fields, strict_int, strict_long, to_double
 from eventloom.functions.timefmt import epoch_millis_to_ts, parse_datetime
+from eventloom.operators.partitions import spread
 
 # Broker topics of activity messages: coordinate form, province form, and an
 # audit topic that carries either form.
@@ -31,14 +32,15 @@ GEO_FIELDS = 7
 REJECT_MARKER = "abort"
 
 
-def distinct_records(df: DataFrame) -> DataFrame:
+def distinct_records(df: DataFrame, rows: int | None = None) -> DataFrame:
     """One row per broker record; replayed copies of a record are identical.
 
     Because copies are identical in every column, a hash ``distinct`` over the
     projected columns (which include the record key) is the same as keeping one
-    row per key, and it aggregates map-side without sorting.
+    row per key, and it aggregates map-side without sorting. Where the number of
+    ``rows`` is known, a large table is spread over as many tasks as it needs.
     """
-    return df.distinct()
+    return (df if rows is None else spread(df, rows, RECORD_KEY)).distinct()
 
 
 def with_fields(df: DataFrame, text_col: str, sep: str, out: str = "_f") -> DataFrame:
@@ -101,16 +103,17 @@ def parse_activity(log: DataFrame, topics: tuple[str, ...] | None = ACTIVITY_TOP
 
 def valid_activity(log: DataFrame, topics: tuple[str, ...] | None = ACTIVITY_TOPICS,
                    require_time: bool = False, columns: list[str] | None = None,
-                   dedupe: bool = True, require_point: bool = True) -> DataFrame:
+                   dedupe: bool = True, require_point: bool = True, rows: int | None = None) -> DataFrame:
     """Valid activity records, one per broker record, projected to ``columns``.
 
     The projection happens before deduplication so the shuffle carries only the
     columns the caller needs; copies are identical, so filtering first is safe.
+    ``rows`` is the size of the log, where known.
     """
     parsed = parse_activity(log, topics, require_time, require_point).filter("valid")
     cols = RECORD_KEY + [c for c in (columns or []) if c not in RECORD_KEY]
     out = parsed.select(*cols)
-    return distinct_records(out) if dedupe else out
+    return distinct_records(out, rows) if dedupe else out
 
 
 def parse_traffic(lines: DataFrame, fields_required: int = 3) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from eventloom.functions.timefmt import utc_date
 from eventloom.operators import enrich, lateness, records, windows
+from eventloom.operators.partitions import spread
 from eventloom.operators.records import GEO_TOPIC, PROV_TOPIC, RECORD_KEY
 from eventloom.operators.running import ROWS_PER_BUCKET, running_aggregate
 from eventloom.plans.sqlparts import (
@@ -29,16 +30,17 @@ def _log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def geo_records(log: DataFrame, columns: list[str], require_time: bool = False) -> DataFrame:
-    return records.valid_activity(log, (GEO_TOPIC,), require_time, columns)
+    return records.valid_activity(log, (GEO_TOPIC,), require_time, columns, rows=log.count())
 
 
 def prov_records(log: DataFrame, columns: list[str], require_time: bool = False) -> DataFrame:
-    return records.valid_activity(log, (PROV_TOPIC,), require_time, columns)
+    return records.valid_activity(log, (PROV_TOPIC,), require_time, columns, rows=log.count())
 
 
 def both_records(log: DataFrame, columns: list[str], require_time: bool = False, dedupe: bool = True) -> DataFrame:
     """Valid records of both line forms for jobs that read no coordinates, which may then be anything."""
-    return records.valid_activity(log, records.ACTIVITY_TOPICS, require_time, columns, dedupe, require_point=False)
+    return records.valid_activity(log, records.ACTIVITY_TOPICS, require_time, columns, dedupe, require_point=False,
+                                  rows=log.count() if dedupe else None)
 
 
 # --- counts ------------------------------------------------------------------------
@@ -289,10 +291,12 @@ def hourly_activity_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def activity_type_sliding_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Records and distinct users per (event_type, 6 h window sliding by 2 h)."""
-    recs = both_records(_log(spark, folder), ["uid", "event_type", "event_time"], require_time=True)
-    return (windows.with_window(recs, "event_time", "6 hours", "2 hours")
-            .groupBy("event_type", "window_start", "window_end")
-            .agg(F.count(F.lit(1)).alias("counts"), F.count_distinct("uid").alias("users")))
+    log = _log(spark, folder)
+    placed = windows.with_window(both_records(log, ["uid", "event_type", "event_time"], require_time=True), "event_time", "6 hours", "2 hours")
+    # Each record lies in three windows.
+    users = (spread(placed, 3 * log.count(), ["event_type", "window_start", "uid"])
+             .groupBy("event_type", "window_start", "window_end", "uid").agg(F.count(F.lit(1)).alias("n")))
+    return users.groupBy("event_type", "window_start", "window_end").agg(F.sum("n").alias("counts"), F.count("uid").alias("users"))
 
 
 def province_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
