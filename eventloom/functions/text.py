@@ -20,6 +20,9 @@ def _col(c: ColumnOrName) -> Column:
 
 
 def _quote(sep: str) -> str:
+    """Pattern for the separator itself. For one character in this form, a text is split without compiling a pattern for each row."""
+    if len(sep) == 1:
+        return sep if sep.isalnum() else "\\" + sep
     return r"\Q" + sep + r"\E"
 
 

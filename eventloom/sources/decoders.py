@@ -29,7 +29,10 @@ def text_fields(separator: str) -> Decoder:
 
 def _up_to_last(values: list[Column]) -> Column:
     """The values up to the last one that is there; null if none is."""
-    last = F.greatest(*[F.when(v.isNotNull(), i + 1) for i, v in enumerate(values)], F.lit(None).cast("int"))
+    # Asked from the end, most records answer at once.
+    last = F.lit(None).cast("int")
+    for i, v in enumerate(values):
+        last = F.when(v.isNotNull(), i + 1).otherwise(last)
     return F.slice(F.array(*values), F.lit(1), last)
 
 
